@@ -49,16 +49,34 @@ def shard_from_path(path: str, root: str = DEFAULT_FRAMES_ROOT) -> F.Column:
                   F.split(F.substring(F.col(path), len(prefix) + 1, 1 << 30), "/").getItem(0))
 
 
+def _json_path_of_jpg() -> F.Column:
+    return F.concat(F.expr("substring(path, 1, length(path) - 4)"), F.lit(".json"))
+
+
+def jpg_listing(images: DataFrame, *columns: str) -> DataFrame:
+    """Distinct '.jpg' files keyed by the sidecar path they pair with.
+
+    The sidecar path is a one-to-one function of the image path, so removing
+    repeated listings on it is the same as on the path, and the join that
+    follows reuses the same hash partitioning instead of shuffling again.
+    """
+    return images.filter(F.col("path").endswith(".jpg")).select(
+        F.col("path").alias("image_path"), _json_path_of_jpg().alias("json_path"),
+        *columns).dropDuplicates(["json_path"])
+
+
+def sidecar_listing(sidecars: DataFrame, *columns: str) -> DataFrame:
+    return sidecars.select(F.col("path").alias("json_path"), *columns).dropDuplicates(
+        ["json_path"])
+
+
 def pair_images_metadata(sidecars: DataFrame, images: DataFrame) -> DataFrame:
     """Each '.jpg' image with the sidecar of the same folder and stem.
 
     Other extensions ('.JPG', '.jpeg') never pair; unpaired files give no row.
     """
-    img = distinct_listing(images).filter(F.col("path").endswith(".jpg")).select(
-        F.col("path").alias("image_path"),
-        F.concat(F.expr("substring(path, 1, length(path) - 4)"), F.lit(".json")).alias("json_path"))
-    meta = distinct_listing(sidecars).select(F.col("path").alias("json_path"))
-    return img.join(meta, "json_path", "inner").select(
+    pairs = jpg_listing(images).join(sidecar_listing(sidecars), "json_path", "inner")
+    return pairs.select(
         "json_path", "image_path",
         _directory("json_path").alias("directory"), _stem("json_path").alias("stem"))
 
@@ -66,34 +84,43 @@ def pair_images_metadata(sidecars: DataFrame, images: DataFrame) -> DataFrame:
 def orphan_files(sidecars: DataFrame, images: DataFrame) -> DataFrame:
     """Files that cannot be paired: sidecars without a '.jpg', '.jpg' files without a
     sidecar, and images with any other extension."""
-    side = distinct_listing(sidecars).select("path")
-    img = distinct_listing(images).select("path")
-    jpg = img.filter(F.col("path").endswith(".jpg")).withColumn(
-        "json_path", F.concat(F.expr("substring(path, 1, length(path) - 4)"), F.lit(".json")))
-    no_image = side.join(jpg.select(F.col("json_path").alias("path")), "path", "left_anti").select(
-        "path", F.lit("json").alias("kind"), F.lit("no_image").alias("reason"))
-    no_sidecar = jpg.join(side.select(F.col("path").alias("json_path")), "json_path",
-                          "left_anti").select(
-        "path", F.lit("image").alias("kind"), F.lit("no_sidecar").alias("reason"))
-    other = img.filter(~F.col("path").endswith(".jpg")).select(
+    side = sidecar_listing(sidecars)
+    jpg = jpg_listing(images)
+    no_image = side.join(jpg, "json_path", "left_anti").select(
+        F.col("json_path").alias("path"), F.lit("json").alias("kind"),
+        F.lit("no_image").alias("reason"))
+    no_sidecar = jpg.join(side, "json_path", "left_anti").select(
+        F.col("image_path").alias("path"), F.lit("image").alias("kind"),
+        F.lit("no_sidecar").alias("reason"))
+    other = images.filter(~F.col("path").endswith(".jpg")).select("path").distinct().select(
         "path", F.lit("image").alias("kind"), F.lit("other_extension").alias("reason"))
     return no_image.unionByName(no_sidecar).unionByName(other)
 
 
-def parse_sidecars(sidecars: DataFrame) -> DataFrame:
-    """Distinct sidecars with their JSON fields, ``parsed`` and ``pose_reason``."""
-    parsed = distinct_listing(sidecars).withColumn(
-        "_j", F.from_json("body", SIDECAR_JSON_SCHEMA,
-                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                           "allowNonNumericNumbers": "true"}))
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                "allowNonNumericNumbers": "true"}
+
+
+def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the sidecar's JSON fields, ``parsed`` and ``pose_reason``.
+
+    The body is parsed once with a declared schema; a body that is not a JSON
+    object sets ``parsed`` to false instead of failing the job.
+    """
+    parsed = df.withColumn("_j", F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS))
     cols = parsed.select(
         "*",
         (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("parsed"),
         *[F.col(f"_j.{c}").alias(c) for c in ("id", "lat", "lon", "geohash", "pose", "intrinsics")],
-    ).drop("_j")
+    ).drop("_j", body)
     return P.with_pose_check(cols, "pose", "pose_reason")
 
 
+def parse_sidecars(sidecars: DataFrame) -> DataFrame:
+    """Distinct sidecars (keyed ``json_path``) with their JSON fields and pose check."""
+    return parse_bodies(sidecar_listing(sidecars, "body"))
+
+
 def _fields_present() -> F.Column:
     return (F.col("id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
             & F.col("geohash").isNotNull() & F.col("pose").isNotNull())
@@ -106,7 +133,7 @@ def _position_bad() -> F.Column:
 def validate_poses(sidecars: DataFrame) -> DataFrame:
     """Per distinct sidecar that parses: is its pose rigid, and if not, why."""
     p = parse_sidecars(sidecars).filter("parsed")
-    return p.select(F.col("path"), F.col("pose_reason").isNull().alias("valid"),
+    return p.select(F.col("json_path").alias("path"), F.col("pose_reason").isNull().alias("valid"),
                     F.col("pose_reason").alias("reason"))
 
 
@@ -119,30 +146,31 @@ def sidecar_validation(sidecars: DataFrame, root: str = DEFAULT_FRAMES_ROOT,
         .when(~_fields_present(), F.lit("missing_field"))
         .when(_position_bad(), F.lit("bad_position"))
         .when(F.col("pose_reason").isNotNull(), F.lit("bad_pose"))
-        .when(F.col("id") != _stem("path"), F.lit("id_mismatch"))
+        .when(F.col("id") != _stem("json_path"), F.lit("id_mismatch"))
         .when(~F.col("geohash").eqNullSafe(F.col("_expected_geohash")), F.lit("geohash_mismatch"))
-        .when(~shard_from_path("path", root).eqNullSafe(F.substring("geohash", 1, prefix_length)),
-              F.lit("shard_mismatch"))
+        .when(~shard_from_path("json_path", root).eqNullSafe(
+            F.substring("geohash", 1, prefix_length)), F.lit("shard_mismatch"))
         .otherwise(F.lit("ok"))
     )
-    return p.select("path", status.alias("status"))
+    return p.select(F.col("json_path").alias("path"), status.alias("status"))
 
 
 def classify_file_pairs(sidecars: DataFrame, images: DataFrame,
                         root: str = DEFAULT_FRAMES_ROOT) -> DataFrame:
     """Every pair as a frame record plus ``outcome``: 'accepted' or the first of
     'bad_json' (no parse or a missing id, lat, lon, geohash or pose), 'bad_position',
-    'bad_pose' and 'empty_image'."""
-    pairs = pair_images_metadata(sidecars, images)
-    side = parse_sidecars(sidecars).withColumnRenamed("path", "json_path")
-    img = distinct_listing(images).select(F.col("path").alias("image_path"),
-                                          F.col("content").alias("image"))
-    joined = pairs.join(side, "json_path").join(img, "image_path")
+    'bad_pose' and 'empty_image'.
+
+    Emptiness is judged from the listed file size, so jobs that drop the
+    ``image`` column never read image bytes.
+    """
+    img = jpg_listing(images, "length", F.col("content").alias("image"))
+    joined = parse_sidecars(sidecars).join(img, "json_path")
     outcome = (
         F.when(~F.col("parsed") | ~_fields_present(), F.lit("bad_json"))
         .when(_position_bad(), F.lit("bad_position"))
         .when(F.col("pose_reason").isNotNull(), F.lit("bad_pose"))
-        .when(F.coalesce(F.length("image"), F.lit(0)) == 0, F.lit("empty_image"))
+        .when(F.coalesce(F.col("length"), F.lit(0)) == 0, F.lit("empty_image"))
         .otherwise(F.lit("accepted"))
     )
     return joined.select(
@@ -155,6 +183,12 @@ def accepted_file_frames(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
 
 
+FILE_FRAME_COLUMNS_DDL = (
+    "json_path string, id string, lat double, lon double, geohash string, shard string, "
+    "pose array<array<double>>, intrinsics array<array<double>>, image binary"
+)
+
+
 def frames_in_bbox(frames: DataFrame, lat_min: float, lat_max: float,
                    lon_min: float, lon_max: float) -> DataFrame:
     """Frame records whose position lies in the box, bounds inclusive."""
@@ -164,6 +198,12 @@ def frames_in_bbox(frames: DataFrame, lat_min: float, lat_max: float,
 
 
 def one_row_per_frame_id(frames: DataFrame) -> DataFrame:
-    """The frame record with the smallest json_path for each id."""
-    picked = frames.groupBy("id").agg(F.min("json_path").alias("json_path"))
-    return frames.join(picked, ["id", "json_path"], "left_semi")
+    """The frame record with the smallest json_path for each id.
+
+    ``min_by`` over a struct is a partial aggregate, so repeated ids collapse
+    before the shuffle and no join back to the input is needed.
+    """
+    cols = [c for c in frames.columns if c != "id"]
+    picked = frames.groupBy("id").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("json_path")).alias("_r"))
+    return picked.select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistagrid.functions.geo import EARTH_RADIUS_M
+from vistagrid.session import cut_lineage
 
 DEFAULT_BLOCK_SIZE = 1024
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
@@ -57,17 +58,21 @@ def _haversine(q: np.ndarray, c: np.ndarray, radius: float = EARTH_RADIUS_M) ->
     return 2.0 * radius * np.arcsin(np.minimum(1.0, np.sqrt(a)))
 
 
+def _haversine_pairs(a: np.ndarray, b: np.ndarray, radius: float = EARTH_RADIUS_M) -> np.ndarray:
+    """Ground distance between row i of ``a`` and row i of ``b``."""
+    lat1, lon1 = np.radians(a[:, 0]), np.radians(a[:, 1])
+    lat2, lon2 = np.radians(b[:, 0]), np.radians(b[:, 1])
+    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    return 2.0 * radius * np.arcsin(np.minimum(1.0, np.sqrt(h)))
+
+
 def _exact(metric: str, q: np.ndarray, c: np.ndarray, rows: np.ndarray,
            cols: np.ndarray) -> np.ndarray:
     if metric == "l2":
         return ((q[rows] - c[cols]) ** 2).sum(axis=1)
     if metric == "dot":
         return (q[rows] * c[cols]).sum(axis=1)
-    qa, ca = q[rows], c[cols]
-    out = np.empty(len(rows))
-    for i in range(len(rows)):
-        out[i] = _haversine(qa[i:i + 1], ca[i:i + 1])[0, 0]
-    return out
+    return _haversine_pairs(q[rows], c[cols])
 
 
 def _approx(metric: str, q: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -83,27 +88,41 @@ def _select(metric: str, approx: np.ndarray, kq: np.ndarray):
     n, m = approx.shape
     largest = metric == "dot"
     score = -approx if largest else approx
+    if m == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     kmax = int(min(kq.max(), m))
     if kmax >= m:
-        rows, cols = np.nonzero(np.ones((n, m), dtype=bool))
+        rows, cols = np.nonzero(np.isfinite(score))
         return rows, cols
     kth = np.partition(score, kmax - 1, axis=1)[:, kmax - 1]
-    slack = 1e-9 * (1.0 + np.abs(kth))
-    rows, cols = np.nonzero(score <= (kth + slack)[:, None])
+    slack = np.where(np.isfinite(kth), 1e-9 * (1.0 + np.abs(kth)), 0.0)
+    rows, cols = np.nonzero((score <= (kth + slack)[:, None]) & np.isfinite(score))
     return rows, cols
 
 
-def _search_one(metric, mode, eps, q, c, kq, q_ids, c_ids):
+def _search_one(metric, mode, eps, q, c, kq, q_ids, c_ids, geo=None):
+    """Top k (or all within ``eps``) candidates per query of one group.
+
+    ``geo`` is ``(query positions, candidate positions, max metres)``: pairs
+    farther apart on the ground are excluded before ranking.
+    """
     n, m = len(q_ids), len(c_ids)
     if n == 0 or m == 0:
         return None
     approx = _approx(metric, q, c)
+    if geo is not None:
+        qp, cp, max_m = geo
+        near = _haversine(qp, cp) <= max_m * (1 + 1e-9) + 1e-6
+        approx = np.where(near, approx, -np.inf if metric == "dot" else np.inf)
     if mode == "range":
         rows, cols = np.nonzero(approx <= eps + 1e-9 * (1.0 + abs(eps)))
         dist = _exact(metric, q, c, rows, cols)
         keep = dist <= eps
         return rows[keep], cols[keep], dist[keep]
     rows, cols = _select(metric, approx, kq)
+    if geo is not None:
+        ok = _haversine_pairs(geo[0][rows], geo[1][cols]) <= geo[2]
+        rows, cols = rows[ok], cols[ok]
     dist = _exact(metric, q, c, rows, cols)
     id_rank = np.empty(m, dtype=np.int64)
     id_rank[np.argsort(c_ids, kind="stable")] = np.arange(m)
@@ -116,7 +135,19 @@ def _search_one(metric, mode, eps, q, c, kq, q_ids, c_ids):
     return rows[keep], cols[keep], dist[keep]
 
 
-def _make_kernel(metric: str, mode: str, eps: float, out_schema: pa.Schema):
+def _groups(keys: np.ndarray) -> dict:
+    """Row positions of each distinct key, found with one sort."""
+    if len(keys) == 0:
+        return {}
+    order = np.argsort(keys, kind="stable")
+    sorted_keys = keys[order]
+    starts = np.nonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])[0]
+    ends = np.r_[starts[1:], len(keys)]
+    return {sorted_keys[s]: order[s:e] for s, e in zip(starts, ends)}
+
+
+def _make_kernel(metric: str, mode: str, eps: float, out_schema: pa.Schema,
+                 max_metres: float | None):
     def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
         if left.num_rows == 0 or right.num_rows == 0:
             return out_schema.empty_table()
@@ -127,14 +158,19 @@ def _make_kernel(metric: str, mode: str, eps: float, out_schema: pa.Schema):
         q_ids_all = np.asarray(left.column("_qid").to_pylist(), dtype=object)
         c_ids_all = np.asarray(right.column("_cid").to_pylist(), dtype=object)
         k_all = left.column("_k").to_numpy(zero_copy_only=False).astype(np.int64)
-        out_key, out_q, out_c, out_d, out_k = [], [], [], [], []
-        for key in np.unique(lkey):
-            qi = np.nonzero(lkey == key)[0]
-            ci = np.nonzero(rkey == key)[0]
-            if len(ci) == 0:
+        geo = max_metres is not None
+        if geo:
+            qp_all = _vec_matrix(left.column("_qpos"), left.num_rows)
+            cp_all = _vec_matrix(right.column("_cpos"), right.num_rows)
+        out_key, out_q, out_c, out_d, out_k, out_m = [], [], [], [], [], []
+        c_groups = _groups(rkey)
+        for key, qi in _groups(lkey).items():
+            ci = c_groups.get(key)
+            if ci is None:
                 continue
+            geo_args = (qp_all[qi], cp_all[ci], max_metres) if geo else None
             found = _search_one(metric, mode, eps, q_all[qi], c_all[ci], k_all[qi],
-                                q_ids_all[qi], c_ids_all[ci])
+                                q_ids_all[qi], c_ids_all[ci], geo_args)
             if found is None:
                 continue
             rows, cols, dist = found
@@ -143,14 +179,18 @@ def _make_kernel(metric: str, mode: str, eps: float, out_schema: pa.Schema):
             out_c.append(c_ids_all[ci][cols])
             out_d.append(dist)
             out_k.append(k_all[qi][rows])
+            out_m.append(_haversine_pairs(qp_all[qi][rows], cp_all[ci][cols]) if geo
+                         else np.full(len(rows), np.nan))
         if not out_key:
             return out_schema.empty_table()
+        metres = np.concatenate(out_m)
         return pa.Table.from_arrays(
             [pa.array(np.concatenate(out_key).tolist(), out_schema.field("_key").type),
              pa.array(np.concatenate(out_q).tolist(), out_schema.field("query_id").type),
              pa.array(np.concatenate(out_c).tolist(), out_schema.field("id").type),
              pa.array(np.concatenate(out_d), pa.float64()),
-             pa.array(np.concatenate(out_k).astype(np.int32), pa.int32())],
+             pa.array(np.concatenate(out_k).astype(np.int32), pa.int32()),
+             pa.array(metres, pa.float64(), mask=np.isnan(metres) if not geo else None)],
             schema=out_schema)
     return kernel
 
@@ -158,21 +198,26 @@ def _make_kernel(metric: str, mode: str, eps: float, out_schema: pa.Schema):
 def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | None = 10,
                  metric: str = "l2", mode: str = "topk", eps: float = 0.0,
                  query_id_type: str = "string", id_type: str = "string",
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                 block_size: int = DEFAULT_BLOCK_SIZE,
+                 max_metres: float | None = None) -> DataFrame:
     """Per-block search results before the final merge.
 
     ``queries`` has columns ``_key, _qid, _qvec`` (and ``_k`` when ``k`` is a
-    column name); ``candidates`` has ``_key, _cid, _cvec``. Returns
-    ``_key, query_id, id, distance, _k`` with at most k rows per query and
-    candidate block (all matches within ``eps`` for ``mode='range'``).
+    column name); ``candidates`` has ``_key, _cid, _cvec``. With
+    ``max_metres``, both sides also carry ``[lat, lon]`` in ``_qpos`` and
+    ``_cpos`` and only pairs at most that far apart on the ground are ranked.
+    Returns ``_key, query_id, id, distance, _k, metres`` with at most k rows
+    per query and candidate block (all matches within ``eps`` for
+    ``mode='range'``).
     """
     spark = queries.sparkSession
     if isinstance(k, str):
         q = queries.withColumn("_k", F.col(k).cast("int"))
     else:
         q = queries.withColumn("_k", F.lit(int(k or 0)).cast("int"))
-    q = q.select("_key", "_qid", "_qvec", "_k")
-    c = candidates.select("_key", "_cid", "_cvec")
+    geo = max_metres is not None
+    q = q.select("_key", "_qid", "_qvec", "_k", *(["_qpos"] if geo else []))
+    c = candidates.select("_key", "_cid", "_cvec", *(["_cpos"] if geo else []))
 
     q_counts = q.groupBy("_key").agg(F.count("*").alias("_nq"))
     c_counts = c.groupBy("_key").agg(F.count("*").alias("_nc"))
@@ -181,6 +226,7 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
         F.ceil(F.col("_nq") / block_size).cast("int").alias("_bq"),
         F.ceil(F.col("_nc") / block_size).cast("int").alias("_bc"),
         (F.col("_nq") + F.col("_nc")).alias("_rows"))
+    sizes = cut_lineage(sizes)
     small_rows = sizes.filter((F.col("_bq") == 1) & (F.col("_bc") == 1)).agg(
         F.sum("_rows")).first()[0] or 0
     n_packs = max(1, int(math.ceil(small_rows / (2 * block_size))))
@@ -192,11 +238,13 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
 
     big_key = F.when(F.col("_pack") < 0, F.col("_key").cast("string"))
     q_side = q.join(plan, "_key").select(
-        "_key", "_qid", "_qvec", "_k", "_pack", big_key.alias("_gkey"),
+        "_key", "_qid", "_qvec", "_k", *(["_qpos"] if geo else []), "_pack",
+        big_key.alias("_gkey"),
         F.pmod(F.xxhash64("_qid"), F.col("_bq")).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.col("_bc") - 1)).alias("_cb"))
-    c_side = c.join(plan, "_key").select(
-        "_key", "_cid", "_cvec", "_pack", big_key.alias("_gkey"),
+    plan_c = plan.select(*[F.col(n).alias(n) for n in plan.columns])
+    c_side = c.join(plan_c, "_key").select(
+        "_key", "_cid", "_cvec", *(["_cpos"] if geo else []), "_pack", big_key.alias("_gkey"),
         F.pmod(F.xxhash64("_cid"), F.col("_bc")).cast("int").alias("_cb"),
         F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)).alias("_qb"))
 
@@ -207,10 +255,12 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
         pa.field("id", _ARROW_TYPES[id_type]),
         pa.field("distance", pa.float64()),
         pa.field("_k", pa.int32()),
+        pa.field("metres", pa.float64()),
     ])
-    ddl = f"_key {key_type}, query_id {query_id_type}, id {id_type}, distance double, _k int"
+    ddl = (f"_key {key_type}, query_id {query_id_type}, id {id_type}, distance double, _k int, "
+           "metres double")
     group = ["_pack", "_gkey", "_qb", "_cb"]
-    kernel = _make_kernel(metric, mode, eps, out_schema)
+    kernel = _make_kernel(metric, mode, eps, out_schema, max_metres)
     return q_side.groupBy(*group).cogroup(c_side.groupBy(*group)).applyInArrow(kernel, ddl)
 
 

@@ -91,6 +91,13 @@ def pose_to_gps(frames: DataFrame) -> DataFrame:
         P.gps_lat("vehicle_pose").alias("lat"), P.gps_lon("vehicle_pose").alias("lon"))
 
 
+FRAME_COLUMNS_DDL = (
+    "id string, segment string, frame_no bigint, timestamp_micros bigint, lat double, "
+    "lon double, geohash string, shard string, pose array<array<double>>, "
+    "intrinsics array<array<double>>, image binary"
+)
+
+
 def classify_segment_frames(frames: DataFrame, camera: str = DEFAULT_CAMERA,
                             limit: int | None = None,
                             prefix_length: int = DEFAULT_PREFIX_LENGTH) -> DataFrame:
@@ -100,11 +107,16 @@ def classify_segment_frames(frames: DataFrame, camera: str = DEFAULT_CAMERA,
     camera, or a vehicle pose that is not 16 values), 'bad_pose' (the camera
     pose is not rigid) or 'bad_position' (NaN position), tested in that order.
     The per-segment ``limit`` counts frames that passed the camera test.
+
+    Only the chosen camera's entries are kept before repeated frames are
+    removed, so the deduplicating shuffle moves one image per frame, not all.
     """
     base = (
-        distinct_frames(frames)
-        .withColumn("_img", first_named("images", camera))
-        .withColumn("_cal", first_named("calibrations", camera))
+        frames.select(
+            "segment", "frame_no", "timestamp_micros", "vehicle_pose",
+            first_named("images", camera).alias("_img"),
+            first_named("calibrations", camera).alias("_cal"))
+        .dropDuplicates(["segment", "frame_no"])
         .withColumn("_has_camera", F.col("_img").isNotNull() & F.col("_cal").isNotNull()
                     & F.coalesce(F.size("vehicle_pose") == 16, F.lit(False)))
     )
@@ -143,30 +155,37 @@ def accepted_frames(classified: DataFrame) -> DataFrame:
 
 
 def camera_coverage(frames: DataFrame) -> DataFrame:
-    """Per camera name: frames with its image, its calibration, both, or repeated images."""
-    f = distinct_frames(frames).select("segment", "frame_no", "images", "calibrations")
-    imgs = f.select("segment", "frame_no", F.explode("images").alias("e")).groupBy(
-        "segment", "frame_no", F.col("e.name").alias("camera")).agg(F.count("*").alias("n_img"))
-    cals = f.select("segment", "frame_no", F.explode("calibrations").alias("e")).select(
-        "segment", "frame_no", F.col("e.name").alias("camera")).distinct().withColumn(
-        "has_cal", F.lit(True))
-    both = imgs.join(cals, ["segment", "frame_no", "camera"], "full_outer").filter(
-        F.col("camera").isNotNull())
-    return both.groupBy("camera").agg(
-        F.count_if(F.col("n_img").isNotNull()).cast("long").alias("with_image"),
-        F.count_if(F.col("has_cal").isNotNull()).cast("long").alias("with_calibration"),
-        F.count_if(F.col("n_img").isNotNull() & F.col("has_cal").isNotNull()).cast("long")
-        .alias("with_both"),
-        F.count_if(F.col("n_img") > 1).cast("long").alias("repeated"),
+    """Per camera name: frames with its image, its calibration, both, or repeated images.
+
+    Each frame is first reduced to one small struct per camera name it
+    mentions, so removing repeated frames shuffles names and flags, not images.
+    """
+    names = F.array_distinct(F.filter(F.concat(
+        F.transform("images", lambda x: x["name"]),
+        F.transform("calibrations", lambda x: x["name"])), lambda n: n.isNotNull()))
+    per_camera = F.transform(names, lambda n: F.struct(
+        n.alias("camera"),
+        F.exists("images", lambda x: x["name"] == n).alias("img"),
+        F.exists("calibrations", lambda x: x["name"] == n).alias("cal"),
+        (F.size(F.filter("images", lambda x: x["name"] == n)) > 1).alias("rep")))
+    flags = frames.select("segment", "frame_no", per_camera.alias("_c")).dropDuplicates(
+        ["segment", "frame_no"])
+    rows = flags.select(F.explode("_c").alias("c")).select("c.*")
+    return rows.groupBy("camera").agg(
+        F.count_if("img").cast("long").alias("with_image"),
+        F.count_if("cal").cast("long").alias("with_calibration"),
+        F.count_if(F.col("img") & F.col("cal")).cast("long").alias("with_both"),
+        F.count_if("rep").cast("long").alias("repeated"),
     )
 
 
 def vehicle_trajectory(frames: DataFrame) -> DataFrame:
     """Time step, planar distance and speed since the previous valid frame of a segment."""
-    valid = distinct_frames(frames).filter(
+    valid = frames.filter(
         (F.size("vehicle_pose") == 16) & P.all_finite("vehicle_pose")).select(
         "segment", "frame_no", "timestamp_micros",
-        P.flat_cell("vehicle_pose", 0, 3).alias("tx"), P.flat_cell("vehicle_pose", 1, 3).alias("ty"))
+        P.flat_cell("vehicle_pose", 0, 3).alias("tx"),
+        P.flat_cell("vehicle_pose", 1, 3).alias("ty")).dropDuplicates(["segment", "frame_no"])
     w = Window.partitionBy("segment").orderBy("frame_no")
     stepped = (
         valid.withColumn("_pts", F.lag("timestamp_micros").over(w))
@@ -184,17 +203,17 @@ def vehicle_trajectory(frames: DataFrame) -> DataFrame:
 def segment_summary(frames: DataFrame, camera: str = DEFAULT_CAMERA) -> DataFrame:
     """Per segment: frames, time span, path length, frames without the camera, bad poses
     and clock faults (a timestamp not after that of the nearest lower frame_no)."""
-    f = distinct_frames(frames)
-    w = Window.partitionBy("segment").orderBy("frame_no")
-    flagged = f.select(
+    f = frames.select(
         "segment", "frame_no", "timestamp_micros",
         F.coalesce(~F.exists("images", lambda x: x["name"] == F.lit(camera)), F.lit(True))
         .alias("_no_front"),
         (~F.coalesce((F.size("vehicle_pose") == 16) & P.all_finite("vehicle_pose"),
                       F.lit(False))).alias("_bad_pose"),
-        F.coalesce(F.col("timestamp_micros") <= F.lag("timestamp_micros").over(w), F.lit(False))
-        .alias("_clock_back"),
-    )
+    ).dropDuplicates(["segment", "frame_no"])
+    w = Window.partitionBy("segment").orderBy("frame_no")
+    flagged = f.withColumn(
+        "_clock_back",
+        F.coalesce(F.col("timestamp_micros") <= F.lag("timestamp_micros").over(w), F.lit(False)))
     summary = flagged.groupBy("segment").agg(
         F.count("*").alias("frames"),
         F.min("timestamp_micros").alias("first_ts"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,22 +31,41 @@ def build_session(master: str = "local[*]", app_name: str = "vistagrid",
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job output.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir) from the
-    session. Raises when neither is set: jobs never fall back to a
-    machine-local temporary folder.
+    session. Only a local-mode session without that setting gets a fresh
+    folder of its own; on a cluster an unset value is an error, because a
+    machine-local folder is not visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not _is_local(spark):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="vistagrid-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vistagrid/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used between iterations of a loop so that each round's plan stays small
+    and a lost executor recomputes from the checkpoint, not from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
