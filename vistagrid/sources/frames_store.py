@@ -98,3 +98,10 @@ def store_with_quarantine(df: DataFrame, out: str, status: str = "status",
     stored = spark.read.schema(ddl).parquet(f"{out}/status")
     stored.filter(F.col(status) != ok).write.mode("overwrite").parquet(f"{out}/quarantine")
     return stored
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back with the same schema."""
+    ddl = ", ".join(f"`{n}` {t}" for n, t in df.dtypes)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(ddl).parquet(path)
