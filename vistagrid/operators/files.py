@@ -155,17 +155,14 @@ def sidecar_validation(sidecars: DataFrame, root: str = DEFAULT_FRAMES_ROOT,
     return p.select(F.col("json_path").alias("path"), status.alias("status"))
 
 
-def classify_file_pairs(sidecars: DataFrame, images: DataFrame,
-                        root: str = DEFAULT_FRAMES_ROOT) -> DataFrame:
-    """Every pair as a frame record plus ``outcome``: 'accepted' or the first of
-    'bad_json' (no parse or a missing id, lat, lon, geohash or pose), 'bad_position',
-    'bad_pose' and 'empty_image'.
+def classify_joined(joined: DataFrame, root: str = DEFAULT_FRAMES_ROOT) -> DataFrame:
+    """Frame record and ``outcome`` of parsed sidecars joined with their image listing.
 
-    Emptiness is judged from the listed file size, so jobs that drop the
-    ``image`` column never read image bytes.
+    ``joined`` has the parsed sidecar columns (:func:`parse_bodies`) plus the
+    image's ``length`` and ``image`` bytes. outcome is 'accepted' or the first of
+    'bad_json' (no parse or a missing id, lat, lon, geohash or pose),
+    'bad_position', 'bad_pose' and 'empty_image'.
     """
-    img = jpg_listing(images, "length", F.col("content").alias("image"))
-    joined = parse_sidecars(sidecars).join(img, "json_path")
     outcome = (
         F.when(~F.col("parsed") | ~_fields_present(), F.lit("bad_json"))
         .when(_position_bad(), F.lit("bad_position"))
@@ -179,6 +176,17 @@ def classify_file_pairs(sidecars: DataFrame, images: DataFrame,
         "pose", "intrinsics", "image", outcome.alias("outcome"), "pose_reason")
 
 
+def classify_file_pairs(sidecars: DataFrame, images: DataFrame,
+                        root: str = DEFAULT_FRAMES_ROOT) -> DataFrame:
+    """Every image and sidecar pair as a frame record plus ``outcome``.
+
+    Emptiness is judged from the listed file size, so jobs that drop the
+    ``image`` column never read image bytes.
+    """
+    img = jpg_listing(images, "length", F.col("content").alias("image"))
+    return classify_joined(parse_sidecars(sidecars).join(img, "json_path"), root)
+
+
 def accepted_file_frames(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
 

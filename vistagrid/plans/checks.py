@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("segments", "files", "search", "vectors", "index", "training", "runs")
+PACKAGES = ("vistagrid.plans.segments", "vistagrid.plans.files", "vistagrid.plans.search",
+            "vistagrid.plans.vectors", "vistagrid.plans.index", "vistagrid.plans.training",
+            "vistagrid.plans.runs", "vistagrid.streaming")
 
 
 def all_sql() -> dict[str, str]:
@@ -12,7 +14,7 @@ def all_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for pkg in PACKAGES:
         try:
-            root = resources.files(f"vistagrid.plans.{pkg}")
+            root = resources.files(pkg)
         except ModuleNotFoundError:
             continue
         for entry in root.iterdir():

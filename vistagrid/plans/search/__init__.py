@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vistagrid.functions import geo
-from vistagrid.operators import geosearch, knn
+from vistagrid.operators import geo_requests, geosearch, knn
 from vistagrid.operators.files import one_row_per_frame_id
 from vistagrid.sources.tables import read_table
 
@@ -44,18 +44,8 @@ def assign_shards(spark: SparkSession, tables_dir: str,
 
 def search_requests(spark: SparkSession, tables_dir: str, dim: int = DIM,
                     prefix_length: int = DEFAULT_PREFIX_LENGTH) -> DataFrame:
-    """Requests that can be answered: valid position, a finite ``dim``-value embedding.
-
-    Adds ``geohash``, ``shard`` and ``k`` (10 when the request has none).
-    """
-    req = geo.with_geohash(_requests(spark, tables_dir))
-    emb = F.col("embedding")
-    return req.filter(
-        F.col("geohash").isNotNull() & emb.isNotNull() & (F.size(emb) == dim)
-        & F.forall(emb, lambda x: x.isNotNull() & ~F.isnan(x))).select(
-        "query_id", "lat", "lon", "embedding", "geohash",
-        geo.shard_of("geohash", prefix_length).alias("shard"),
-        F.coalesce(F.col("k"), F.lit(DEFAULT_K)).alias("k"))
+    """Distinct requests that can be answered, with ``geohash``, ``shard`` and ``k``."""
+    return geo_requests.answerable(_requests(spark, tables_dir), dim, prefix_length)
 
 
 def answer_in_shard(requests: DataFrame, vectors: DataFrame) -> DataFrame:

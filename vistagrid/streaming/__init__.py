@@ -1,0 +1,231 @@
+"""The batch jobs run continuously with Structured Streaming.
+
+Each job reads its input table as a file stream and merges every micro-batch
+into stored Parquet tables inside ``foreachBatch``. Progress is kept in a
+checkpoint folder, so a stopped job resumes where it left off. A replayed
+micro-batch changes nothing: rows are appended only when their key is not
+stored yet, and merges keep the newest row per key, so restarts neither lose
+nor repeat output. Each function drains what has arrived (``availableNow``)
+and returns the output table as stored; run it again, or pass a
+``processingTime`` trigger, to keep the tables current.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vistagrid.operators import runs as R
+from vistagrid.operators import segments as S
+from vistagrid.operators import files as FF
+from vistagrid.session import cut_lineage, work_dir
+from vistagrid.sources import frames_store, vector_store
+from vistagrid.sources.tables import TABLE_SCHEMAS, table_path
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """A table folder (or a single Parquet file) as a file stream with its declared schema."""
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if fs.isDirectory(jpath):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> None:
+    query = (stream.writeStream.foreachBatch(handler)
+             .option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())
+    if "availableNow" in (trigger or {"availableNow": True}):
+        query.awaitTermination()
+
+
+def append_new(batch: DataFrame, path: str, key: list[str], partitioned: bool = True,
+               part_length: int = frames_store.DEFAULT_PART_LENGTH) -> None:
+    """Append rows whose key is not stored yet; repeated keys in the batch count once.
+
+    The batch is checkpointed before the stored table is read, so the append
+    never reads files it is writing, and a replayed batch finds its rows
+    already stored and appends nothing.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(key)
+    if partitioned:
+        rows = frames_store.with_geo_part(rows, part_length)
+    if frames_store.path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*key)
+        rows = rows.join(stored, key, "left_anti")
+    rows = cut_lineage(rows)
+    if rows.limit(1).count() == 0:
+        return
+    writer = rows.write.mode("append")
+    if partitioned:
+        writer = writer.partitionBy("geo_part")
+    writer.parquet(path)
+
+
+def _ingest_handler(classify, out: str, key: list[str], reject_key: list[str]):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        classified = cut_lineage(classify(batch))
+        accepted = classified.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
+        append_new(accepted, f"{out}/frames", key)
+        rejected = classified.filter(F.col("outcome") != "accepted").select(
+            *reject_key, F.col("outcome").alias("reason"), "pose_reason")
+        append_new(rejected, f"{out}/rejected", reject_key, partitioned=False)
+    return handle
+
+
+def stream_ingest_segment_frames(spark: SparkSession, tables_dir: str,
+                                 output_dir: str | None = None, checkpoint_dir: str | None = None,
+                                 trigger: dict | None = None,
+                                 files_per_trigger: int | None = None) -> DataFrame:
+    """Segment ingest over a stream of raw frames; returns the stored frames table."""
+    out = output_dir or work_dir(spark, "stream_segment_frames")
+    stream = read_stream(spark, tables_dir, "camera_frames", files_per_trigger)
+    handler = _ingest_handler(lambda b: S.classify_segment_frames(b), out, ["id"],
+                              ["id", "segment", "frame_no"])
+    _run(stream, handler, checkpoint_dir or f"{out}/_progress", trigger)
+    if not frames_store.path_exists(spark, f"{out}/frames"):
+        return spark.createDataFrame([], S.FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, f"{out}/frames", S.FRAME_COLUMNS_DDL)
+
+
+def stream_ingest_frame_files(spark: SparkSession, tables_dir: str,
+                              output_dir: str | None = None, checkpoint_dir: str | None = None,
+                              trigger: dict | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """File ingest over two streams of listings that may arrive in either order.
+
+    Sidecars and images meet in a stream-stream join on the sidecar path; a
+    file waits in the join state until its partner arrives. Sidecars are
+    parsed before the join, so the state holds parsed fields, not JSON text.
+    """
+    out = output_dir or work_dir(spark, "stream_file_frames")
+    side = FF.parse_bodies(read_stream(spark, tables_dir, "frame_sidecars", files_per_trigger)
+                           .select(F.col("path").alias("json_path"), "body"))
+    img = read_stream(spark, tables_dir, "frame_images", files_per_trigger).filter(
+        F.col("path").endswith(".jpg")).select(
+        F.concat(F.expr("substring(path, 1, length(path) - 4)"), F.lit(".json"))
+        .alias("img_json_path"), "length", F.col("content").alias("image"))
+    pairs = side.join(img, F.col("json_path") == F.col("img_json_path")).drop("img_json_path")
+
+    def classify(batch: DataFrame) -> DataFrame:
+        return FF.classify_joined(batch)
+
+    handler = _ingest_handler(classify, out, ["json_path"], ["json_path", "id"])
+    _run(pairs, handler, checkpoint_dir or f"{out}/_progress", trigger)
+    if not frames_store.path_exists(spark, f"{out}/frames"):
+        return spark.createDataFrame([], FF.FILE_FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, f"{out}/frames", FF.FILE_FRAME_COLUMNS_DDL)
+
+
+def stream_upsert_frame_vectors(spark: SparkSession, tables_dir: str,
+                                output_dir: str | None = None, checkpoint_dir: str | None = None,
+                                trigger: dict | None = None,
+                                files_per_trigger: int | None = None) -> DataFrame:
+    """Merge a stream of extraction results into the current-vector table."""
+    out = output_dir or work_dir(spark, "stream_current_vectors")
+    stream = read_stream(spark, tables_dir, "frame_vectors", files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        vector_store.merge_into_store(spark, batch, f"{out}/vectors")
+
+    _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
+    if not frames_store.path_exists(spark, f"{out}/vectors"):
+        return spark.createDataFrame([], vector_store.STORE_DDL).drop("geo_part")
+    return vector_store.read_store(spark, f"{out}/vectors")
+
+
+STEPS_DDL = ("run_id string, epoch int, rank int, step int, world_size int, batch_size int, "
+             "n_images int, loss double, step_time_sec double, logged_at timestamp")
+METRICS_DDL = ("run_id string, epoch int, world_size int, batch_size int, batches bigint, "
+               "images bigint, avg_loss double, epoch_time_sec double, throughput double")
+
+
+def _merge_by_run(spark: SparkSession, new: DataFrame, path: str, ddl: str, combine) -> DataFrame:
+    """Replace the stored rows of the runs in ``new`` with ``combine(stored ∪ new)``."""
+    if frames_store.path_exists(spark, path):
+        runs = new.select("run_id").distinct()
+        stored = spark.read.schema(ddl).parquet(path).join(runs, "run_id", "left_semi")
+        new = new.unionByName(stored)
+    merged = cut_lineage(combine(new))
+    (merged.repartition("run_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    return merged
+
+
+def stream_epoch_metrics(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         checkpoint_dir: str | None = None, trigger: dict | None = None,
+                         files_per_trigger: int | None = None) -> DataFrame:
+    """Per-epoch metrics kept current from a stream of step logs.
+
+    Each micro-batch merges its steps into the stored step table of the runs
+    it touches (the newest log of a step wins, so late, repeated and rerun
+    steps settle the same way in any order) and recomputes those runs'
+    epochs into the metrics table.
+    """
+    out = output_dir or work_dir(spark, "stream_epoch_metrics")
+    stream = read_stream(spark, tables_dir, "train_steps", files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        steps = _merge_by_run(spark, batch.select(*STEPS_DDL_COLUMNS), f"{out}/steps", STEPS_DDL,
+                              lambda df: R.latest_steps(df).select(*STEPS_DDL_COLUMNS))
+        _merge_by_run(spark, steps, f"{out}/metrics", METRICS_DDL,
+                      lambda df: R.epoch_metrics_from_steps(df).select(*METRICS_COLUMNS))
+
+    _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
+    if not frames_store.path_exists(spark, f"{out}/metrics"):
+        return spark.createDataFrame([], METRICS_DDL)
+    return spark.read.schema(METRICS_DDL).parquet(f"{out}/metrics").select(*METRICS_COLUMNS)
+
+
+STEPS_DDL_COLUMNS = [c.split()[0] for c in STEPS_DDL.split(", ")]
+METRICS_COLUMNS = [c.split()[0] for c in METRICS_DDL.split(", ")]
+
+
+ANSWER_DDL = "query_id bigint, shard string, rank int, id string, distance double"
+
+
+def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                      checkpoint_dir: str | None = None, trigger: dict | None = None,
+                      files_per_trigger: int | None = None) -> DataFrame:
+    """Answer a stream of search requests against the stored per-shard vectors.
+
+    The usable vectors are stored once before the stream starts. Requests
+    already answered (a retry, or a replayed micro-batch) are skipped.
+    """
+    from vistagrid.operators import geo_requests
+    from vistagrid.plans.search import answer_in_shard
+    from vistagrid.plans.vectors import usable_vectors
+    out = output_dir or work_dir(spark, "stream_geo_search")
+    vectors = frames_store.materialize(usable_vectors(spark, tables_dir), f"{out}/vectors")
+    stream = read_stream(spark, tables_dir, "geo_queries", files_per_trigger)
+    answers = f"{out}/answers"
+    done = f"{out}/requests_seen"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        requests = geo_requests.answerable(batch.dropDuplicates(["query_id"]))
+        if frames_store.path_exists(spark, done):
+            requests = requests.join(spark.read.parquet(done), "query_id", "left_anti")
+        requests = cut_lineage(requests)
+        if frames_store.path_exists(spark, answers):
+            answered = spark.read.schema(ANSWER_DDL).parquet(answers).select("query_id")
+        else:
+            answered = None
+        res = answer_in_shard(requests, vectors)
+        if answered is not None:
+            res = res.join(answered.distinct(), "query_id", "left_anti")
+        res = cut_lineage(res)
+        res.write.mode("append").parquet(answers)
+        requests.select("query_id").write.mode("append").parquet(done)
+
+    _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
+    if not frames_store.path_exists(spark, answers):
+        return spark.createDataFrame([], ANSWER_DDL)
+    return spark.read.schema(ANSWER_DDL).parquet(answers)
