@@ -176,8 +176,12 @@ def stream_epoch_metrics(spark: SparkSession, tables_dir: str, output_dir: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         steps = _merge_by_run(spark, batch.select(*STEPS_DDL_COLUMNS), f"{out}/steps", STEPS_DDL,
                               lambda df: R.latest_steps(df).select(*STEPS_DDL_COLUMNS))
-        _merge_by_run(spark, steps, f"{out}/metrics", METRICS_DDL,
-                      lambda df: R.epoch_metrics_from_steps(df).select(*METRICS_COLUMNS))
+        # ``steps`` holds every stored step of the touched runs, so their
+        # metrics are recomputed whole and replace the runs' partitions.
+        metrics = R.epoch_metrics_from_steps(steps).select(*METRICS_COLUMNS)
+        (metrics.repartition("run_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+         .parquet(f"{out}/metrics"))
 
     _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
     if not frames_store.path_exists(spark, f"{out}/metrics"):
