@@ -97,3 +97,13 @@ def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     classified = classified_segment_frames(spark, tables_dir)
     return classified.groupBy("outcome").agg(F.count("*").alias("frames")).select(
         F.lit("segments").alias("source"), "outcome", "frames")
+
+
+def export_frame_pairs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the ingested segment frames as a ``root/shard/{id}.jpg`` + ``.json`` tree.
+
+    Returns the written files (path, id, kind, bytes) as recorded when written.
+    """
+    out = root or frames_store.job_output(spark, "frame_pairs")
+    frames = S.accepted_frames(classified_segment_frames(spark, tables_dir))
+    return frames_store.export_frame_pairs(frames, out)

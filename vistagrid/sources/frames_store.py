@@ -105,3 +105,47 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     ddl = ", ".join(f"`{n}` {t}" for n, t in df.dtypes)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(ddl).parquet(path)
+
+
+EXPORT_DDL = "path string, id string, kind string, bytes bigint"
+
+
+def _write_pairs(batches):
+    """Write ``{root}/{shard}/{id}.jpg`` and ``.json`` for every row of each batch.
+
+    Each file is written under a temporary name and renamed into place, the
+    image before its sidecar, so a reader that keys on the sidecar never sees
+    half a pair; a retried task rewrites the same names.
+    """
+    import os
+
+    import pandas as pd
+
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            root = row.root[5:] if row.root.startswith("file:") else row.root
+            folder = os.path.join(root, row.shard)
+            os.makedirs(folder, exist_ok=True)
+            for kind, data in (("jpg", bytes(row.image or b"")), ("json", row.body.encode())):
+                path = os.path.join(folder, f"{row.id}.{kind}")
+                tmp = f"{path}.tmp-{os.getpid()}"
+                with open(tmp, "wb") as fh:
+                    fh.write(data)
+                os.replace(tmp, path)
+                out.append((path, row.id, kind, len(data)))
+        yield pd.DataFrame(out, columns=["path", "id", "kind", "bytes"])
+
+
+def export_frame_pairs(frames: DataFrame, root: str) -> DataFrame:
+    """Write each frame as a JPEG and JSON file pair under ``root/shard/``.
+
+    The JSON text is built on the JVM with ``to_json``; executors only copy
+    bytes to files. ``root`` must be a folder every executor can write to.
+    Returns one row per written file.
+    """
+    body = F.to_json(F.struct("id", "lat", "lon", "geohash", "pose", "intrinsics"))
+    rows = frames.select("id", "shard", "image", body.alias("body"),
+                         F.lit(root.rstrip("/")).alias("root"))
+    written = rows.mapInPandas(_write_pairs, EXPORT_DDL)
+    return materialize(written, f"{root.rstrip('/')}/_written")
