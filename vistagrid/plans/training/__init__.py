@@ -182,3 +182,89 @@ def _run_pairs(matched: DataFrame) -> DataFrame:
         .alias("batch_id"),
         "id", F.transform("embedding", lambda x: x.cast("double")).alias("v"),
         F.transform("p", lambda x: x.cast("double")).alias("p"))
+
+
+CHECKPOINT_DDL = ("run_id string, epoch int, kind string, name string, shape array<int>, "
+                  "values array<double>, loss double, step bigint")
+TRAIN_LOG_DDL = ("run_id string, epoch int, steps int, pairs bigint, avg_loss double, "
+                 "epoch_time_sec double, throughput double")
+
+
+def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    run_id: str = "alignment", epochs: int = EPOCHS,
+                    batch_size: int = BATCH_SIZE, world_size: int = WORLD_SIZE,
+                    seed: int = SEED, lr: float = 1e-4) -> DataFrame:
+    """Train the pose encoder so each frame's pose embedding matches its stored image
+    embedding, with the symmetric in-batch contrastive loss, data-parallel over
+    ``world_size`` ranks, checkpointed every epoch.
+
+    Training pairs are the file frames (one per id) that have a usable stored
+    vector. A run restarts from its latest complete checkpoint under
+    ``output_dir``; a new run starts from the smallest stored run's weights,
+    or from seeded random weights when none is stored. Returns the run log
+    (one row per epoch) as stored.
+    """
+    import time
+
+    import numpy as np
+
+    from vistagrid.operators import alignment as A
+    from vistagrid.operators.files import one_row_per_frame_id
+    from vistagrid.session import cut_lineage
+    from vistagrid.sources import frames_store
+    from vistagrid.sources.tables import TABLE_SCHEMAS
+
+    out = output_dir or frames_store.job_output(spark, "alignment")
+    ckpt_path, log_path = f"{out}/checkpoints", f"{out}/run_log"
+    start_epoch, opt, weights = 0, None, None
+    if frames_store.path_exists(spark, ckpt_path):
+        stored = spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path).filter(
+            F.col("run_id") == run_id)
+        latest = C.latest_complete(stored).collect()
+        if latest:
+            epoch = latest[0]["checkpoint_epoch"]
+            rows = C.distinct_tensors(stored.filter(F.col("epoch") == epoch)).collect()
+            arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in rows}
+            weights = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.SHAPES}
+            m = np.concatenate([arrays["exp_avg." + n] for n in A.SHAPES])
+            v = np.concatenate([arrays["exp_avg_sq." + n] for n in A.SHAPES])
+            opt = A.Adam(m.size, lr, m, v, int(latest[0]["step"]))
+            start_epoch = epoch + 1
+    if weights is None:
+        base = default_run(spark, tables_dir)
+        weights = (load_weights(spark, tables_dir, [base])[base][1] if base
+                   else A.init_weights(seed))
+        opt = A.Adam(A.flatten(weights).size, lr)
+    params = A.flatten(weights)
+
+    frames = one_row_per_frame_id(_pose_rows(spark, tables_dir)).select(
+        "id", F.flatten("pose").alias("x"))
+    images = _normalized_usable(spark, tables_dir).select(
+        "id", F.transform("embedding", lambda e: e.cast("double")).alias("v"))
+    samples = cut_lineage(frames.join(images, "id"))
+    for epoch in range(start_epoch, epochs):
+        t0 = time.time()
+        batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size,
+                                   epoch + 1, seed, first_epoch=epoch)
+        staged = cut_lineage(batches.join(samples, "id").select(
+            "batch_id", F.floor(F.col("batch_id") / world_size).alias("step"), "x", "v"))
+        n_steps = (staged.agg(F.max("step")).first()[0] or -1) + 1
+        losses, pairs = [], 0
+        for step in range(n_steps):
+            w = A.unflatten(params)
+            res = staged.filter(F.col("step") == step).groupBy("batch_id").applyInPandas(
+                A.batch_gradients(w), "n long, loss double, grad array<double>").collect()
+            grad = np.mean([np.asarray(r["grad"]) for r in res], axis=0)
+            params = opt.step(params, grad)
+            losses += [r["loss"] for r in res]
+            pairs += sum(r["n"] for r in res)
+        avg_loss = float(np.mean(losses)) if losses else 0.0
+        ckpt = A.checkpoint_rows(run_id, epoch, A.unflatten(params), opt, avg_loss)
+        spark.createDataFrame(ckpt, CHECKPOINT_DDL).write.mode("append").parquet(ckpt_path)
+        seconds = time.time() - t0
+        spark.createDataFrame(
+            [(run_id, epoch, n_steps, pairs, avg_loss, seconds, pairs / seconds if seconds else 0.0)],
+            TRAIN_LOG_DDL).write.mode("append").parquet(log_path)
+    if not frames_store.path_exists(spark, log_path):
+        return spark.createDataFrame([], TRAIN_LOG_DDL)
+    return spark.read.schema(TRAIN_LOG_DDL).parquet(log_path)
