@@ -29,11 +29,6 @@ SIDECAR_STATUSES = ("bad_json", "missing_field", "bad_position", "bad_pose", "id
                     "geohash_mismatch", "shard_mismatch")
 
 
-def distinct_listing(listing: DataFrame) -> DataFrame:
-    """One row per path; a file listed twice is an identical copy."""
-    return listing.dropDuplicates(["path"])
-
-
 def _directory(path: str) -> F.Column:
     return F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
 

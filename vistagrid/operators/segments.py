@@ -20,11 +20,6 @@ DEFAULT_PREFIX_LENGTH = 5
 SEGMENT_OUTCOMES = ("no_camera", "bad_pose", "bad_position")
 
 
-def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per (segment, frame_no); repeats of a frame are identical copies."""
-    return frames.dropDuplicates(["segment", "frame_no"])
-
-
 def first_named(arr: str, name: str, extra=None):
     """First struct of ``arr`` whose name equals ``name`` exactly, or null."""
     pred = (lambda x: x["name"] == F.lit(name)) if extra is None else (
