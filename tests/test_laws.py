@@ -114,3 +114,18 @@ def test_rebalance_laws(spark, medium_dir):
     items = vectors.current_vectors(spark, medium_dir).join(
         search._positioned_frames(spark, medium_dir), "id").count()
     assert plan["vectors"].sum() == items
+
+
+def test_index_summary_and_recall_bounds(spark, small_dir):
+    summary = index.index_summary(spark, small_dir).toPandas()
+    usable = vectors.usable_vectors(spark, small_dir).count()
+    total = summary[summary["shard"].isna()].iloc[0]
+    per = summary[summary["shard"].notna()]
+    assert total["vectors"] == usable == per["vectors"].sum()
+    assert total["cells"] == per["cells"].sum()
+    assert (per["cells"] <= np.ceil(np.sqrt(per["vectors"]))).all()
+    rec = index.evaluate_shard_recall(spark, small_dir).toPandas()
+    assert rec["self_recall"].between(0, 1).all() and rec["true_recall"].between(0, 1).all()
+    small = rec[rec["vectors"] <= 10]
+    assert (small["true_recall"] == 1.0).all() and (small["self_recall"] == 1.0).all()
+    assert (rec["queries"] == np.minimum(rec["vectors"], 100)).all()
