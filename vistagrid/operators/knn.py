@@ -37,6 +37,8 @@ from vistagrid.functions.geo import EARTH_RADIUS_M
 from vistagrid.session import cut_lineage
 
 DEFAULT_BLOCK_SIZE = 1024
+# Largest per-key block plan (one row per shard or cell) that is broadcast.
+MAX_BROADCAST_KEYS = 2_000_000
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32()}
 
 
@@ -210,7 +212,6 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
     per query and candidate block (all matches within ``eps`` for
     ``mode='range'``).
     """
-    spark = queries.sparkSession
     if isinstance(k, str):
         q = queries.withColumn("_k", F.col(k).cast("int"))
     else:
@@ -227,14 +228,16 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
         F.ceil(F.col("_nc") / block_size).cast("int").alias("_bc"),
         (F.col("_nq") + F.col("_nc")).alias("_rows"))
     sizes = cut_lineage(sizes)
-    small_rows = sizes.filter((F.col("_bq") == 1) & (F.col("_bc") == 1)).agg(
-        F.sum("_rows")).first()[0] or 0
-    n_packs = max(1, int(math.ceil(small_rows / (2 * block_size))))
+    small = (F.col("_bq") == 1) & (F.col("_bc") == 1)
+    stats = sizes.agg(F.sum(F.when(small, F.col("_rows"))).alias("small_rows"),
+                      F.count("*").alias("keys")).first()
+    n_packs = max(1, int(math.ceil((stats["small_rows"] or 0) / (2 * block_size))))
     plan = sizes.select(
         "_key", "_bq", "_bc",
-        F.when((F.col("_bq") == 1) & (F.col("_bc") == 1),
-               F.pmod(F.xxhash64("_key"), F.lit(n_packs))).otherwise(F.lit(-1)).alias("_pack"))
-    plan = F.broadcast(plan) if _fits_broadcast(plan, spark) else plan
+        F.when(small, F.pmod(F.xxhash64("_key"), F.lit(n_packs))).otherwise(F.lit(-1))
+        .alias("_pack"))
+    # The plan has one row per key; broadcast it only when that count is small.
+    plan = F.broadcast(plan) if stats["keys"] <= MAX_BROADCAST_KEYS else plan
 
     big_key = F.when(F.col("_pack") < 0, F.col("_key").cast("string"))
     q_side = q.join(plan, "_key").select(
@@ -264,11 +267,6 @@ def block_search(queries: DataFrame, candidates: DataFrame, *, k: int | str | No
     return q_side.groupBy(*group).cogroup(c_side.groupBy(*group)).applyInArrow(kernel, ddl)
 
 
-def _fits_broadcast(plan: DataFrame, spark, max_rows: int = 2_000_000) -> bool:
-    """Broadcast the per-key block plan only when its row count is proven small."""
-    return plan.count() <= max_rows
-
-
 def top_k(block_rows: DataFrame, k: int | None, largest: bool = False) -> DataFrame:
     """Merge per-block winners into each query's final top k with ``rank`` from 1.
 
