@@ -111,7 +111,7 @@ def classify_segment_frames(frames: DataFrame, camera: str = DEFAULT_CAMERA,
             "segment", "frame_no", "timestamp_micros", "vehicle_pose",
             first_named("images", camera).alias("_img"),
             first_named("calibrations", camera).alias("_cal"))
-        .dropDuplicates(["segment", "frame_no"])
+        .distinct()
         .withColumn("_has_camera", F.col("_img").isNotNull() & F.col("_cal").isNotNull()
                     & F.coalesce(F.size("vehicle_pose") == 16, F.lit(False)))
     )
@@ -163,8 +163,7 @@ def camera_coverage(frames: DataFrame) -> DataFrame:
         F.exists("images", lambda x: x["name"] == n).alias("img"),
         F.exists("calibrations", lambda x: x["name"] == n).alias("cal"),
         (F.size(F.filter("images", lambda x: x["name"] == n)) > 1).alias("rep")))
-    flags = frames.select("segment", "frame_no", per_camera.alias("_c")).dropDuplicates(
-        ["segment", "frame_no"])
+    flags = frames.select("segment", "frame_no", per_camera.alias("_c")).distinct()
     rows = flags.select(F.explode("_c").alias("c")).select("c.*")
     return rows.groupBy("camera").agg(
         F.count_if("img").cast("long").alias("with_image"),
@@ -180,7 +179,7 @@ def vehicle_trajectory(frames: DataFrame) -> DataFrame:
         (F.size("vehicle_pose") == 16) & P.all_finite("vehicle_pose")).select(
         "segment", "frame_no", "timestamp_micros",
         P.flat_cell("vehicle_pose", 0, 3).alias("tx"),
-        P.flat_cell("vehicle_pose", 1, 3).alias("ty")).dropDuplicates(["segment", "frame_no"])
+        P.flat_cell("vehicle_pose", 1, 3).alias("ty")).distinct()
     w = Window.partitionBy("segment").orderBy("frame_no")
     stepped = (
         valid.withColumn("_pts", F.lag("timestamp_micros").over(w))
@@ -204,7 +203,7 @@ def segment_summary(frames: DataFrame, camera: str = DEFAULT_CAMERA) -> DataFram
         .alias("_no_front"),
         (~F.coalesce((F.size("vehicle_pose") == 16) & P.all_finite("vehicle_pose"),
                       F.lit(False))).alias("_bad_pose"),
-    ).dropDuplicates(["segment", "frame_no"])
+    ).distinct()
     w = Window.partitionBy("segment").orderBy("frame_no")
     flagged = f.withColumn(
         "_clock_back",

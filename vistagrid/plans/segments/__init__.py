@@ -3,7 +3,9 @@
 A raw frame repeats identically when a segment file was read twice, so every
 job counts one row per (segment, frame_no). Duplicates are removed after the
 job has projected the few columns it needs: the wide ``images`` list is never
-shuffled just to deduplicate.
+shuffled just to deduplicate. Because repeats are identical, ``distinct`` on
+the projected row removes them with a hash aggregate that drops copies
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,31 +27,31 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_front_camera(spark: SparkSession, tables_dir: str,
                         camera: str = S.DEFAULT_CAMERA) -> DataFrame:
     """Image bytes and calibration of one camera per distinct frame that has both."""
-    return S.select_camera(_frames(spark, tables_dir), camera).dropDuplicates(KEY)
+    return S.select_camera(_frames(spark, tables_dir), camera).distinct()
 
 
 def limit_frames_per_segment(spark: SparkSession, tables_dir: str,
                              camera: str = S.DEFAULT_CAMERA, limit: int | None = 50) -> DataFrame:
     """The first ``limit`` frames of each segment among frames that have the camera."""
-    chosen = S.select_camera(_frames(spark, tables_dir), camera).select(*KEY).dropDuplicates(KEY)
+    chosen = S.select_camera(_frames(spark, tables_dir), camera).select(*KEY).distinct()
     return S.limit_per_segment(chosen, limit)
 
 
 def compose_camera_pose(spark: SparkSession, tables_dir: str,
                         camera: str = S.DEFAULT_CAMERA) -> DataFrame:
     """Global camera pose V x E for each frame with a 16-value pose and extrinsic."""
-    return S.camera_pose(_frames(spark, tables_dir), camera).dropDuplicates(KEY)
+    return S.camera_pose(_frames(spark, tables_dir), camera).distinct()
 
 
 def pinhole_intrinsics(spark: SparkSession, tables_dir: str,
                        camera: str = S.DEFAULT_CAMERA) -> DataFrame:
     """3x3 pinhole matrix of the camera's first usable calibration per frame."""
-    return S.pinhole_intrinsics(_frames(spark, tables_dir), camera).dropDuplicates(KEY)
+    return S.pinhole_intrinsics(_frames(spark, tables_dir), camera).distinct()
 
 
 def pose_to_gps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat-earth latitude and longitude of each frame from its vehicle translation."""
-    return S.pose_to_gps(_frames(spark, tables_dir)).dropDuplicates(KEY)
+    return S.pose_to_gps(_frames(spark, tables_dir)).distinct()
 
 
 def camera_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
