@@ -151,12 +151,13 @@ def checkpoint_validation_loss(spark: SparkSession, tables_dir: str) -> DataFram
     """
     ck = C.latest_complete(_tensors(spark, tables_dir)).select("run_id", "checkpoint_epoch")
     run_ids = sorted(r["run_id"] for r in ck.select("run_id").collect())
-    images = _normalized_usable(spark, tables_dir).select("id", F.col("embedding").alias("v"))
+    images = _normalized_usable(spark, tables_dir).select(
+        "id", "shard", F.col("embedding").alias("v"))
     results = None
     for start in range(0, len(run_ids), RUNS_PER_PASS):
         runs = load_weights(spark, tables_dir, run_ids[start:start + RUNS_PER_PASS])
         poses = _pose_embeddings_of_runs(spark, tables_dir, runs).filter(_finite("p"))
-        matched = poses.join(images, "id").select(
+        matched = poses.select("run_id", "id", "p").join(images, "id").select(
             "run_id", "id", "shard", F.col("v").alias("embedding"), "p")
         pairs = _run_pairs(matched)
         losses = T.contrastive_loss(T.batch_logits(pairs, ["run_id"]), ["run_id"])

@@ -155,7 +155,9 @@ def _merge_by_run(spark: SparkSession, new: DataFrame, path: str, ddl: str, comb
         stored = spark.read.schema(ddl).parquet(path).join(runs, "run_id", "left_semi")
         new = new.unionByName(stored)
     merged = cut_lineage(combine(new))
-    (merged.repartition("run_id").write.mode("overwrite")
+    # Range partitioning spreads one very long run over several writing tasks.
+    (merged.repartitionByRange(*[c for c in ("run_id", "epoch", "rank", "step")
+                                 if c in merged.columns]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
     return merged
 
