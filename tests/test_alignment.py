@@ -39,3 +39,12 @@ def test_resume_equals_uninterrupted(spark, small_dir):
     again = {r["epoch"]: r["avg_loss"] for r in resumed}
     assert sorted(again) == [0, 1]
     assert again[1] == pytest.approx(by_epoch[1], rel=1e-9)
+
+
+def test_stored_run_continues_after_its_checkpoint(spark, small_dir):
+    run = training.default_run(spark, small_dir)
+    plan = {r["run_id"]: r for r in training.resume_training(spark, small_dir).collect()}
+    start = plan[run]["resume_epoch"]
+    log = training.train_alignment(spark, small_dir, output_dir=tempfile.mkdtemp(prefix="align-"),
+                                   run_id=run, epochs=start + 1).collect()
+    assert [r["epoch"] for r in log] == [start]

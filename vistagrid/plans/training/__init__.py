@@ -202,8 +202,10 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
     Training pairs are the file frames (one per id) that have a usable stored
     vector. A run restarts from its latest complete checkpoint under
     ``output_dir``; a new run starts from the smallest stored run's weights,
-    or from seeded random weights when none is stored. Returns the run log
-    (one row per epoch) as stored.
+    or from seeded random weights when none is stored; a ``run_id`` found in
+    the stored ``model_tensors`` continues from its latest complete checkpoint
+    (weights and optimizer state) at the next epoch. Returns the run log (one
+    row per epoch) as stored.
     """
     import time
 
@@ -218,19 +220,30 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = output_dir or frames_store.job_output(spark, "alignment")
     ckpt_path, log_path = f"{out}/checkpoints", f"{out}/run_log"
     start_epoch, opt, weights = 0, None, None
+
+    def restore(tensors: DataFrame):
+        """Weights, Adam state and next epoch of the run's latest complete checkpoint."""
+        run = tensors.filter(F.col("run_id") == run_id)
+        latest = C.latest_complete(run).collect()
+        if not latest:
+            return None
+        epoch = latest[0]["checkpoint_epoch"]
+        rows = C.distinct_tensors(run.filter(F.col("epoch") == epoch)).collect()
+        arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in rows}
+        w = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.SHAPES}
+        m = np.concatenate([arrays["exp_avg." + n].ravel() for n in A.SHAPES])
+        v = np.concatenate([arrays["exp_avg_sq." + n].ravel() for n in A.SHAPES])
+        return w, A.Adam(m.size, lr, m, v, int(latest[0]["step"])), epoch + 1
+
+    # This job's own checkpoints come first; otherwise a run that the stored
+    # checkpoint table already holds continues from its latest complete epoch.
+    restored = None
     if frames_store.path_exists(spark, ckpt_path):
-        stored = spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path).filter(
-            F.col("run_id") == run_id)
-        latest = C.latest_complete(stored).collect()
-        if latest:
-            epoch = latest[0]["checkpoint_epoch"]
-            rows = C.distinct_tensors(stored.filter(F.col("epoch") == epoch)).collect()
-            arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in rows}
-            weights = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.SHAPES}
-            m = np.concatenate([arrays["exp_avg." + n] for n in A.SHAPES])
-            v = np.concatenate([arrays["exp_avg_sq." + n] for n in A.SHAPES])
-            opt = A.Adam(m.size, lr, m, v, int(latest[0]["step"]))
-            start_epoch = epoch + 1
+        restored = restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path))
+    if restored is None:
+        restored = restore(_tensors(spark, tables_dir))
+    if restored is not None:
+        weights, opt, start_epoch = restored
     if weights is None:
         base = default_run(spark, tables_dir)
         weights = (load_weights(spark, tables_dir, [base])[base][1] if base
