@@ -308,8 +308,20 @@ def vectors_as_candidates(df: DataFrame, key, id_col: str = "id",
                      F.col(vec_col).alias("_cvec"))
 
 
+def _shared(vectors: DataFrame, key) -> DataFrame:
+    """The vectors that feed both sides of a self-search, computed once.
+
+    Both sides and the block planning read the same rows; checkpointing them
+    keeps the upstream work (merging extractions, quality checks) from being
+    repeated for each of those reads.
+    """
+    cols = ["id", "embedding"] + ([key] if isinstance(key, str) else [])
+    return cut_lineage(vectors.select(*cols))
+
+
 def shard_knn(vectors: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """For each vector, the k nearest vectors of its own shard (itself included)."""
+    vectors = _shared(vectors, "shard")
     res = knn(vectors_as_queries(vectors, "shard"), vectors_as_candidates(vectors, "shard"),
               k=k, block_size=block_size)
     return res.select("query_id", F.col("_key").alias("shard"), "rank", "id", "distance")
@@ -317,6 +329,7 @@ def shard_knn(vectors: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_S
 
 def global_knn(vectors: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """For each vector, the k nearest vectors anywhere (itself included)."""
+    vectors = _shared(vectors, None)
     res = knn(vectors_as_queries(vectors, F.lit("all")),
               vectors_as_candidates(vectors, F.lit("all")), k=k, block_size=block_size)
     return res.select("query_id", "rank", "id", "distance")
@@ -325,6 +338,7 @@ def global_knn(vectors: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_
 def range_pairs(vectors: DataFrame, eps: float, key="shard",
                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Unordered pairs of distinct ids with equal key and squared L2 distance <= eps."""
+    vectors = _shared(vectors, key)
     rows = block_search(vectors_as_queries(vectors, key), vectors_as_candidates(vectors, key),
                         k=None, mode="range", eps=eps, block_size=block_size)
     return rows.filter(F.col("query_id") < F.col("id")).select(

@@ -23,8 +23,10 @@ ASSIGNMENT_DDL = "shard string, id string, cell int"
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable vectors, checkpointed: every index job reads them several times."""
     from vistagrid.plans.vectors import usable_vectors
-    return usable_vectors(spark, tables_dir)
+    from vistagrid.session import cut_lineage
+    return cut_lineage(usable_vectors(spark, tables_dir))
 
 
 def build_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
