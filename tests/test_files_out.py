@@ -37,3 +37,22 @@ def test_partitioned_rerun_keeps_rows(spark, small_dir):
     again = files.write_partitioned_frames(spark, small_dir, output_dir=out)
     assert again.count() == first
     assert dict(again.dtypes)["geo_part"] == "string"
+
+
+def test_exported_tree_reads_back(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from vistagrid.sources.frame_tree import read_frame_pairs
+    root = tempfile.mkdtemp(prefix="tree-")
+    segments.export_frame_pairs(spark, small_dir, root=root).count()
+    cols = ["id", "lat", "lon", "geohash", "shard", "pose", "intrinsics", "image"]
+    back = read_frame_pairs(spark, root).select(*cols)
+    want = segments.ingest_segment_frames(spark, small_dir).select(*cols)
+
+    def rows(df):
+        return sorted((r["id"], repr(r)) for r in df.collect())
+
+    assert rows(back) == rows(want)
+    one = want.select("shard").first()["shard"]
+    assert read_frame_pairs(spark, root, shard=one).count() == want.filter(
+        F.col("shard") == one).count()
