@@ -92,6 +92,8 @@ def orphan_files(sidecars: DataFrame, images: DataFrame) -> DataFrame:
     return no_image.unionByName(no_sidecar).unionByName(other)
 
 
+# Keys a sidecar must have; a key present with a null value is judged by the later checks.
+REQUIRED_KEYS = ("id", "lat", "lon", "geohash", "pose")
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
                 "allowNonNumericNumbers": "true"}
 
@@ -103,9 +105,13 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     object sets ``parsed`` to false instead of failing the job.
     """
     parsed = df.withColumn("_j", F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS))
+    keys = F.map_keys(F.from_json(body, "map<string,string>", JSON_OPTIONS))
+    has_keys = F.coalesce(F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
+                                   lambda k: F.array_contains(keys, k)), F.lit(False))
     cols = parsed.select(
         "*",
         (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("parsed"),
+        has_keys.alias("has_keys"),
         *[F.col(f"_j.{c}").alias(c) for c in ("id", "lat", "lon", "geohash", "pose", "intrinsics")],
     ).drop("_j", body)
     return P.with_pose_check(cols, "pose", "pose_reason")
@@ -155,12 +161,15 @@ def classify_joined(joined: DataFrame, root: str = DEFAULT_FRAMES_ROOT) -> DataF
 
     ``joined`` has the parsed sidecar columns (:func:`parse_bodies`) plus the
     image's ``length`` and ``image`` bytes. outcome is 'accepted' or the first of
-    'bad_json' (no parse or a missing id, lat, lon, geohash or pose),
-    'bad_position', 'bad_pose' and 'empty_image'.
+    'bad_json' (no parse, a required key absent, or a null id or geohash),
+    'bad_position' (null, or out of range), 'bad_pose' (a null pose included)
+    and 'empty_image'.
     """
     outcome = (
-        F.when(~F.col("parsed") | ~_fields_present(), F.lit("bad_json"))
-        .when(_position_bad(), F.lit("bad_position"))
+        F.when(~F.col("parsed") | ~F.col("has_keys") | F.col("id").isNull()
+               | F.col("geohash").isNull(), F.lit("bad_json"))
+        .when(F.col("lat").isNull() | F.col("lon").isNull() | _position_bad(),
+              F.lit("bad_position"))
         .when(F.col("pose_reason").isNotNull(), F.lit("bad_pose"))
         .when(F.coalesce(F.col("length"), F.lit(0)) == 0, F.lit("empty_image"))
         .otherwise(F.lit("accepted"))

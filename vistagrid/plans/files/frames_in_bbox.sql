@@ -11,6 +11,7 @@ doc AS (
 ),
 fields AS (
   SELECT path, j IS NOT NULL AS parsed,
+    coalesce(list_has_all(json_keys(j), ['id', 'lat', 'lon', 'geohash', 'pose']), false) AS has_keys,
     json_extract_string(j, '$.id') AS id,
     TRY_CAST(json_extract_string(j, '$.lat') AS DOUBLE) AS lat,
     TRY_CAST(json_extract_string(j, '$.lon') AS DOUBLE) AS lon,
@@ -44,8 +45,8 @@ pairs AS (
   SELECT c.*, c.path AS json_path, jpg.image_path, jpg.length, jpg.content,
     CASE WHEN starts_with(c.path, '/data/frames/') THEN split_part(substr(c.path, 14), '/', 1) END AS shard,
     CASE
-      WHEN NOT parsed OR id IS NULL OR lat IS NULL OR lon IS NULL OR geohash IS NULL OR pose IS NULL THEN 'bad_json'
-      WHEN abs(lat) > 90 OR abs(lon) > 180 THEN 'bad_position'
+      WHEN NOT parsed OR NOT has_keys OR id IS NULL OR geohash IS NULL THEN 'bad_json'
+      WHEN lat IS NULL OR lon IS NULL OR abs(lat) > 90 OR abs(lon) > 180 THEN 'bad_position'
       WHEN pose_reason IS NOT NULL THEN 'bad_pose'
       WHEN length = 0 THEN 'empty_image'
       ELSE 'accepted'
