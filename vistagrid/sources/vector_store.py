@@ -35,10 +35,11 @@ def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
     """
     new = frames_store.with_geo_part(rows.select(*VECTOR_COLUMNS), part_length)
     if frames_store.path_exists(spark, path):
-        # geo_part has at most 32 ** part_length values, so the broadcast is bounded.
-        touched = new.select("geo_part").distinct()
-        stored = read_store(spark, path, keep_part=True).join(
-            F.broadcast(touched), "geo_part", "left_semi")
+        # geo_part has at most 32 ** part_length values, so the touched ones are
+        # listed as a literal filter and only those partitions are read.
+        new = cut_lineage(new)
+        touched = [r[0] for r in new.select("geo_part").distinct().collect()]
+        stored = read_store(spark, path, keep_part=True).filter(F.col("geo_part").isin(touched))
         new = new.unionByName(stored)
     merged = upsert_frame_vectors(new.drop("geo_part"))
     merged = cut_lineage(frames_store.with_geo_part(merged, part_length))

@@ -57,10 +57,16 @@ def append_new(batch: DataFrame, path: str, key: list[str], partitioned: bool =
     spark = batch.sparkSession
     rows = batch.dropDuplicates(key)
     if partitioned:
-        rows = frames_store.with_geo_part(rows, part_length)
+        rows = cut_lineage(frames_store.with_geo_part(rows, part_length))
     if frames_store.path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        rows = rows.join(stored, key, "left_anti")
+        stored = spark.read.parquet(path)
+        if partitioned:
+            # Only the partitions this batch touches can hold its keys. There are at
+            # most 32 ** part_length geo_part values, so they are listed as a
+            # literal filter and the scan reads those partitions only.
+            touched = [r[0] for r in rows.select("geo_part").distinct().collect()]
+            stored = stored.filter(F.col("geo_part").isin(touched))
+        rows = rows.join(stored.select(*key), key, "left_anti")
     rows = cut_lineage(rows)
     if rows.limit(1).count() == 0:
         return
