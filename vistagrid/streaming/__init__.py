@@ -154,11 +154,25 @@ METRICS_DDL = ("run_id string, epoch int, world_size int, batch_size int, batche
                "images bigint, avg_loss double, epoch_time_sec double, throughput double")
 
 
+# Up to this many touched partition values are listed as a literal filter, so
+# the scan reads only their partitions; beyond it a semi-join is used.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def _touched(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
+    """Stored rows whose partition ``column`` value occurs in ``new``."""
+    values = new.select(column).distinct()
+    listed = values.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        return stored.filter(F.col(column).isin([r[0] for r in listed]))
+    return stored.join(values, column, "left_semi")
+
+
 def _merge_by_run(spark: SparkSession, new: DataFrame, path: str, ddl: str, combine) -> DataFrame:
     """Replace the stored rows of the runs in ``new`` with ``combine(stored ∪ new)``."""
     if frames_store.path_exists(spark, path):
-        runs = new.select("run_id").distinct()
-        stored = spark.read.schema(ddl).parquet(path).join(runs, "run_id", "left_semi")
+        new = cut_lineage(new)
+        stored = _touched(spark.read.schema(ddl).parquet(path), new, "run_id")
         new = new.unionByName(stored)
     merged = cut_lineage(combine(new))
     # Range partitioning spreads one very long run over several writing tasks.
@@ -202,6 +216,9 @@ METRICS_COLUMNS = [c.split()[0] for c in METRICS_DDL.split(", ")]
 
 
 ANSWER_DDL = "query_id bigint, shard string, rank int, id string, distance double"
+# Answers and seen requests are partitioned by a hash bucket of the query id,
+# so a micro-batch reads only the buckets of its own requests.
+QUERY_BUCKETS = 256
 
 
 def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -210,7 +227,8 @@ def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Answer a stream of search requests against the stored per-shard vectors.
 
     The usable vectors are stored once before the stream starts. Requests
-    already answered (a retry, or a replayed micro-batch) are skipped.
+    already answered (a retry, or a replayed micro-batch) are skipped; the
+    check reads only the query-id buckets of the batch's own requests.
     """
     from vistagrid.operators import geo_requests
     from vistagrid.plans.search import answer_in_shard
@@ -221,23 +239,28 @@ def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | No
     answers = f"{out}/answers"
     done = f"{out}/requests_seen"
 
+    def bucketed(df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64("query_id"), F.lit(QUERY_BUCKETS)))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = geo_requests.answerable(batch.dropDuplicates(["query_id"]))
+        requests = cut_lineage(bucketed(
+            geo_requests.answerable(batch.dropDuplicates(["query_id"]))))
         if frames_store.path_exists(spark, done):
-            requests = requests.join(spark.read.parquet(done), "query_id", "left_anti")
-        requests = cut_lineage(requests)
+            seen = _touched(spark.read.schema("query_id bigint, bucket int").parquet(done),
+                            requests, "bucket")
+            requests = cut_lineage(requests.join(seen.select("query_id"), "query_id",
+                                                 "left_anti"))
+        res = bucketed(answer_in_shard(requests.drop("bucket"), vectors))
         if frames_store.path_exists(spark, answers):
-            answered = spark.read.schema(ANSWER_DDL).parquet(answers).select("query_id")
-        else:
-            answered = None
-        res = answer_in_shard(requests, vectors)
-        if answered is not None:
-            res = res.join(answered.distinct(), "query_id", "left_anti")
+            answered = _touched(spark.read.schema(ANSWER_DDL + ", bucket int").parquet(answers),
+                                requests, "bucket").select("query_id").distinct()
+            res = res.join(answered, "query_id", "left_anti")
         res = cut_lineage(res)
-        res.write.mode("append").parquet(answers)
-        requests.select("query_id").write.mode("append").parquet(done)
+        res.write.mode("append").partitionBy("bucket").parquet(answers)
+        requests.select("query_id", "bucket").write.mode("append").partitionBy(
+            "bucket").parquet(done)
 
     _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
     if not frames_store.path_exists(spark, answers):
         return spark.createDataFrame([], ANSWER_DDL)
-    return spark.read.schema(ANSWER_DDL).parquet(answers)
+    return spark.read.schema(ANSWER_DDL + ", bucket int").parquet(answers).drop("bucket")
