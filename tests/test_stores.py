@@ -27,7 +27,7 @@ def test_merge_keeps_other_shards_and_ignores_older_rows(spark, small_dir):
     older = rows.withColumn("extracted_at", F.col("extracted_at") - F.expr("INTERVAL 400 DAYS"))
     vector_store.merge_into_store(spark, older.limit(20), path)
     assert vector_store.read_store(spark, path).exceptAll(whole).count() == 0
-    assert vector_store.merge_into_store(spark, rows.limit(0), path) == 0
+    assert vector_store.merge_into_store(spark, rows.limit(0), path) is False
 
 
 def test_ingest_rerun_replaces(spark, small_dir):

@@ -27,25 +27,31 @@ def read_store(spark: SparkSession, path: str, keep_part: bool = False) -> DataF
 
 
 def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
-                     part_length: int = frames_store.DEFAULT_PART_LENGTH) -> int:
-    """Merge extraction rows into the stored table by id; returns the rows merged in.
+                     part_length: int = frames_store.DEFAULT_PART_LENGTH) -> bool:
+    """Merge extraction rows into the stored table by id; False when there was nothing to merge.
 
     The newest extraction wins (latest ``extracted_at``, then the greater
     encoder), so replaying a row or merging an older one changes nothing.
+    The merged rows are checkpointed before the overwrite, so the write never
+    reads the files it replaces and the range partitioning does not recompute
+    the merge.
     """
     new = frames_store.with_geo_part(rows.select(*VECTOR_COLUMNS), part_length)
-    if frames_store.path_exists(spark, path):
+    exists = frames_store.path_exists(spark, path)
+    if exists:
         # geo_part has at most 32 ** part_length values, so the touched ones are
         # listed as a literal filter and only those partitions are read.
         new = cut_lineage(new)
         touched = [r[0] for r in new.select("geo_part").distinct().collect()]
+        if not touched:
+            return False
         stored = read_store(spark, path, keep_part=True).filter(F.col("geo_part").isin(touched))
         new = new.unionByName(stored)
-    merged = upsert_frame_vectors(new.drop("geo_part"))
-    merged = cut_lineage(frames_store.with_geo_part(merged, part_length))
-    n = merged.count()
-    if n:
-        (merged.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("shard", "id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("geo_part").parquet(path))
-    return n
+    elif new.limit(1).count() == 0:
+        return False
+    merged = frames_store.with_geo_part(upsert_frame_vectors(new.drop("geo_part")), part_length)
+    merged = cut_lineage(merged)
+    (merged.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("shard", "id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("geo_part").parquet(path))
+    return True
