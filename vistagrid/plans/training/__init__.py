@@ -24,6 +24,8 @@ SEED = 0
 TOP_K = 10
 # Runs whose weights are handled by one pass over the frames.
 RUNS_PER_PASS = 64
+# Optimizer steps stored together in one partition of an epoch's batches.
+STEPS_PER_BLOCK = 64
 
 
 def _tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,13 +262,23 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
         t0 = time.time()
         batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size,
                                    epoch + 1, seed, first_epoch=epoch)
-        staged = cut_lineage(batches.join(samples, "id").select(
-            "batch_id", F.floor(F.col("batch_id") / world_size).alias("step"), "x", "v"))
+        # The epoch's batches are stored partitioned by blocks of consecutive steps,
+        # so each step reads one small partition instead of the whole epoch.
+        epoch_path = f"{out}/epoch_batches/epoch={epoch}"
+        step = F.floor(F.col("batch_id") / world_size)
+        (batches.join(samples, "id").select(
+            "batch_id", step.alias("step"), F.floor(step / STEPS_PER_BLOCK).alias("block"),
+            "x", "v").write.mode("overwrite").partitionBy("block").parquet(epoch_path))
+        staged = spark.read.schema(
+            "batch_id bigint, step bigint, x array<double>, v array<double>, block bigint"
+        ).parquet(epoch_path)
         n_steps = (staged.agg(F.max("step")).first()[0] or -1) + 1
         losses, pairs = [], 0
         for step in range(n_steps):
             w = A.unflatten(params)
-            res = staged.filter(F.col("step") == step).groupBy("batch_id").applyInPandas(
+            this_step = staged.filter((F.col("block") == step // STEPS_PER_BLOCK)
+                                      & (F.col("step") == step))
+            res = this_step.groupBy("batch_id").applyInPandas(
                 A.batch_gradients(w), "n long, loss double, grad array<double>").collect()
             grad = np.mean([np.asarray(r["grad"]) for r in res], axis=0)
             params = opt.step(params, grad)
