@@ -20,7 +20,11 @@ ever holds a whole key:
 
 Distances are squared L2 in double from the float values, a dot product
 (``metric='dot'``, largest first) or a haversine ground distance in metres
-(``metric='haversine'``, vectors are ``[lat, lon]``). Ties break by id.
+(``metric='haversine'``, vectors are ``[lat, lon]``). Ties break by id. With
+``max_metres`` both sides also carry positions and only pairs within that
+ground distance are ranked, which is how radius search combines place and
+look. Self-searches checkpoint their input once, since both sides and the
+block planning read it.
 """
 
 from __future__ import annotations

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from vistagrid.functions import geo
 from vistagrid.operators import geo_requests, geosearch, knn
 from vistagrid.operators.files import one_row_per_frame_id
+from vistagrid.plans.files import file_frames
+from vistagrid.plans.vectors import current_vectors, usable_vectors
 from vistagrid.sources.tables import read_table
 
 DEFAULT_PREFIX_LENGTH = 5
@@ -62,14 +64,12 @@ def answer_in_shard(requests: DataFrame, vectors: DataFrame) -> DataFrame:
 def geo_search(spark: SparkSession, tables_dir: str,
                prefix_length: int = DEFAULT_PREFIX_LENGTH) -> DataFrame:
     """Answer each request with the k most similar stored frames of its map cell."""
-    from vistagrid.plans.vectors import usable_vectors
     requests = search_requests(spark, tables_dir, prefix_length=prefix_length)
     return answer_in_shard(requests, usable_vectors(spark, tables_dir))
 
 
 def _positioned_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One frame record per id (smallest json_path) with its position and geohash."""
-    from vistagrid.plans.files import file_frames
     frames = file_frames(spark, tables_dir).select("id", "json_path", "lat", "lon", "geohash")
     return one_row_per_frame_id(frames)
 
@@ -84,7 +84,6 @@ def geo_nearest_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def geo_radius_search(spark: SparkSession, tables_dir: str, radius_m: float = RADIUS_M) -> DataFrame:
     """Answer requests from all frames within ``radius_m`` on the ground, across cell
     borders, ranked by embedding distance."""
-    from vistagrid.plans.vectors import usable_vectors
     requests = search_requests(spark, tables_dir)
     cand = usable_vectors(spark, tables_dir).join(
         _positioned_frames(spark, tables_dir).select("id", "lat", "lon"), "id")
@@ -103,7 +102,6 @@ def shard_rebalance_plan(spark: SparkSession, tables_dir: str,
     limit, provided every shorter prefix was over it. No loop over levels and
     no per-cell collection: two aggregations and a join.
     """
-    from vistagrid.plans.vectors import current_vectors
     items = current_vectors(spark, tables_dir).select("id").join(
         _positioned_frames(spark, tables_dir).select("id", "geohash"), "id").select("geohash")
     lengths = list(range(start_length, max_length + 1))

@@ -9,13 +9,24 @@ to the driver.
 
 from __future__ import annotations
 
+import time
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistagrid.operators import checkpoints as C
 from vistagrid.operators import knn
+from vistagrid.operators import checkpoints as C
 from vistagrid.operators import training as T
-from vistagrid.sources.tables import read_table
+from vistagrid.operators import alignment as A
+from vistagrid.operators.files import one_row_per_frame_id
+from vistagrid.operators.ordering import with_positions
+from vistagrid.operators.vectors import l2_normalize, with_quality
+from vistagrid.plans.files import file_frames
+from vistagrid.plans.vectors import current_vectors
+from vistagrid.session import cut_lineage
+from vistagrid.sources import frames_store
+from vistagrid.sources.tables import read_table, TABLE_SCHEMAS
 
 BATCH_SIZE = 16
 WORLD_SIZE = 4
@@ -69,7 +80,6 @@ def default_run(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def _pose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vistagrid.plans.files import file_frames
     return file_frames(spark, tables_dir).select("json_path", "id", "shard", "pose")
 
 
@@ -91,8 +101,6 @@ def _finite(v: str) -> F.Column:
 
 
 def _normalized_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from vistagrid.operators.vectors import l2_normalize, with_quality
-    from vistagrid.plans.vectors import current_vectors
     ok = with_quality(current_vectors(spark, tables_dir)).filter(F.col("status") == "ok")
     return l2_normalize(ok.select("id", "shard", "embedding"))
 
@@ -105,7 +113,6 @@ def assign_training_batches(spark: SparkSession, tables_dir: str, batch_size: in
                             world_size: int = WORLD_SIZE, epochs: int = EPOCHS,
                             seed: int = SEED) -> DataFrame:
     """Disjoint mini-batches of the file frames per epoch and rank, reshuffled each epoch."""
-    from vistagrid.plans.files import file_frames
     return T.assign_batches(file_frames(spark, tables_dir).select("json_path"), "json_path",
                             batch_size, world_size, epochs, seed)
 
@@ -134,7 +141,6 @@ def pose_to_image_retrieval(spark: SparkSession, tables_dir: str,
 
 def _pose_embeddings_of_runs(spark: SparkSession, tables_dir: str, runs: dict) -> DataFrame:
     """(run_id, id, shard, p): each run's embedding of each frame id (smallest json_path)."""
-    from vistagrid.operators.files import one_row_per_frame_id
     frames = one_row_per_frame_id(_pose_rows(spark, tables_dir))
     parts = None
     for run_id, (_, weights) in runs.items():
@@ -177,7 +183,6 @@ def checkpoint_validation_loss(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _run_pairs(matched: DataFrame) -> DataFrame:
     """Batches of 16 ids per (run, shard) by code point, with the stored (v, p)."""
-    from vistagrid.operators.ordering import with_positions
     numbered = with_positions(matched, ["id"], ["run_id", "shard"])
     return numbered.select(
         "run_id",
@@ -209,15 +214,8 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
     (weights and optimizer state) at the next epoch. Returns the run log (one
     row per epoch) as stored.
     """
-    import time
 
-    import numpy as np
 
-    from vistagrid.operators import alignment as A
-    from vistagrid.operators.files import one_row_per_frame_id
-    from vistagrid.session import cut_lineage
-    from vistagrid.sources import frames_store
-    from vistagrid.sources.tables import TABLE_SCHEMAS
 
     out = output_dir or frames_store.job_output(spark, "alignment")
     ckpt_path, log_path = f"{out}/checkpoints", f"{out}/run_log"
