@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,8 @@ from vistagrid.plans.vectors import usable_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
 
+LOG = logging.getLogger(__name__)
+
 K = 10
 # Cells probed per query by default; recall at this setting is reported by
 # evaluate_shard_recall and recall_by_probe_count.
@@ -75,9 +78,13 @@ def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_shard_knn(spark: SparkSession, tables_dir: str, n_probe: int = DEFAULT_N_PROBE,
                      k: int = K) -> DataFrame:
-    """Top-k of every usable vector in its shard, searching ``n_probe`` cells (0 = all)."""
+    """Top-k of every usable vector in its shard, searching ``n_probe`` cells (0 = all).
+
+    The probe count is logged; recall_by_probe_count reports the recall it gives.
+    """
     vectors = _vectors(spark, tables_dir)
     centroids, assignment, _ = build_index(spark, tables_dir)
+    LOG.info("approximate shard search: k=%d, n_probe=%s", k, n_probe or "all cells")
     return IX.approx_search(vectors, vectors, centroids, assignment, k=k, n_probe=n_probe)
 
 
