@@ -15,22 +15,18 @@ from pyspark.sql import functions as F
 
 from vistagrid.session import cut_lineage
 
-MAX_ROUNDS = 64
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Component label (the smallest node id) of every node that has an edge.
 
-    Returns ``node, label``. Raises if labels have not settled after
-    ``max_rounds`` rounds rather than returning a partial answer.
+    Returns ``node, label``. Labels only ever decrease, so the rounds end.
     """
     und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct()
     und = cut_lineage(und)
     labels = cut_lineage(und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
                          .select(F.col("a").alias("node"), "label"))
-    for _ in range(max_rounds):
+    while True:
         via_neighbours = und.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
             F.min("label").alias("n_label"))
         step = labels.join(via_neighbours.withColumnRenamed("a", "node"), "node", "left").select(
@@ -46,4 +42,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")

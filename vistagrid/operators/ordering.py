@@ -68,16 +68,11 @@ def with_positions(df: DataFrame, order: list[str], group: list[str] | None = No
     ranged = cut_lineage(
         df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()))
     counts = ranged.groupBy("_slice", *group).agg(F.count("*").alias("_cnt"))
-    if group:
-        gkey = F.struct(*[F.col(g) for g in group])
-        first = counts.groupBy("_slice").agg(F.min(gkey).alias("_g"))
-        earlier = counts.select(gkey.alias("_g"), F.col("_slice").alias("_s"), "_cnt")
-        offs = first.join(earlier, "_g").filter(F.col("_s") < F.col("_slice")).groupBy(
-            "_slice").agg(F.sum("_cnt").alias("_off"))
-    else:
-        before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        offs = counts.select("_slice", F.coalesce(F.sum("_cnt").over(before), F.lit(0))
-                             .alias("_off"))
+    # Rows of the same group in earlier slices; a group has at most one row per slice here.
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    running = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+    first = F.struct(*[F.col(g) for g in group], "_off")
+    offs = running.groupBy("_slice").agg(F.min(first)["_off"].alias("_off"))
     # One row per slice: bounded by the number of partitions, not by the data.
     offsets = {r["_slice"]: int(r["_off"]) for r in offs.collect()}
     schema = StructType(ranged.schema.fields + [StructField(out, LongType(), False)])
