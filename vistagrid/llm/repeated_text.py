@@ -102,8 +102,7 @@ def _cut_pieces(length: int):
     def run(batches):
         for batch in batches:
             out = {k: [] for k in ("anchor", "run", "copies", "offset", "core", "before", "after")}
-            for text, runs in zip(batch.column("text"), batch.column("runs")):
-                text, runs = text.as_py(), runs.as_py()
+            for text, runs in zip(_unpacked(batch), batch.column("runs").to_pylist()):
                 sides = []
                 for r in runs:
                     q = r["at"] + r["lead"]
@@ -135,16 +134,20 @@ def _judge_pieces():
     """Arrow function over rows sorted by core: the repeated starts of each distinct piece."""
     def judge(cores, before, after, copies):
         kinds = {c: 257 + i for i, c in enumerate(dict.fromkeys(cores))}
-        pieces = [np.concatenate((as_bytes(b).astype(np.int64) + 1, [kinds[c]],
-                                  as_bytes(a).astype(np.int64) + 1))
-                  for c, b, a in zip(cores, before, after)]
-        flags = repeated_starts(pieces, STEP)
+        # Only pieces that share their core with another one can have strings in common.
+        several = [i for i, c in enumerate(cores) if c in (*cores[i - 1:i], *cores[i + 1:i + 2])]
+        flags = dict(zip(several, repeated_starts(
+            [np.concatenate((as_bytes(before[i]).astype(np.int64) + 1, [kinds[cores[i]]],
+                             as_bytes(after[i]).astype(np.int64) + 1)) for i in several], STEP)))
         spans = []
-        for flag, n in zip(flags, copies):
+        for i, n in enumerate(copies):
             if n > 1:
-                spans.append([0, len(flag)])
+                spans.append([0, len(before[i]) + len(after[i]) + 2 - STEP])
+            elif i in flags:
+                edges = np.diff(np.concatenate(([0], flags[i].view(np.int8), [0])))
+                spans.append(np.flatnonzero(edges).tolist())
             else:
-                spans.append(np.flatnonzero(np.diff(np.concatenate(([0], flag.view(np.int8), [0])))).tolist())
+                spans.append([])
         return pa.RecordBatch.from_arrays(
             [pa.array(cores, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary()),
              pa.array(spans, pa.list_(pa.int32()))], names=["core", "before", "after", "spans"])
@@ -170,8 +173,8 @@ def _remove(length: int):
     def run(batches):
         for batch in batches:
             n_removed, n_spans, digests, rest = [], [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
-                text, spans = text.as_py() or b"", spans.as_py() or []
+            for text, spans in zip(_unpacked(batch), batch.column("spans")):
+                spans = spans.as_py() or []
                 kept, end, removed, count = [], 0, 0, 0
                 spans.sort(key=lambda s: s["start"])
                 i = 0
@@ -190,13 +193,28 @@ def _remove(length: int):
                 digests.append(hashlib.sha256(left).hexdigest())
                 rest.append(left.decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array([len(t.as_py() or b"") for t in batch.column("text")], pa.int64()),
+                [batch.column("node"), batch.column("size"),
                  pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()),
                  pa.array(digests, pa.string()), pa.array(rest, pa.string())],
                 names=["node", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
     return run
 
 
+def _pack(batches):
+    """Arrow function compressing the texts, which halves what their shuffles write."""
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in batches:
+        packed = [codec.compress(t.as_py() or b"", asbytes=True) for t in batch.column("text")]
+        yield batch.set_column(2, "text", pa.array(packed, pa.binary())).append_column(
+            "size", pa.array([len(t.as_py() or b"") for t in batch.column("text")], pa.int64()))
+
+
+def _unpacked(batch: pa.RecordBatch):
+    codec = pa.Codec("zstd")
+    for text, size in zip(batch.column("text"), batch.column("size")):
+        yield codec.decompress(text.as_py(), size.as_py(), asbytes=True)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back."""
     path = f"{work_dir(df.sparkSession, name)}"
@@ -239,7 +257,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "anchor", "run", "copies", "one.at", "one.starts", "one.lead").alias("r")).groupBy("node", "mark").agg(
         F.collect_list("r").alias("runs"))
     same_text = lambda a, b: a["node"].eqNullSafe(b["node"]) & (a["mark"] == b["mark"])
-    pieces = cut_lineage(texts.join(wanted, same_text(texts, wanted)).select("text", "runs").mapInArrow(
+    packed = texts.mapInArrow(_pack, StructType(key + [
+        StructField("text", BinaryType()), StructField("size", LongType())]))
+    pieces = cut_lineage(packed.join(wanted, same_text(packed, wanted)).select("text", "size", "runs").mapInArrow(
         _cut_pieces(length), StructType([
             StructField("anchor", LongType()), StructField("run", LongType()), StructField("copies", LongType()),
             StructField("offset", IntegerType()), StructField("core", LongType()),
@@ -262,8 +282,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     spans = certain.unionByName(edges).groupBy("node", "mark").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans, same_text(texts, spans), "left").select(
-        texts["node"], "text", "spans").mapInArrow(_remove(length), StructType([
+    return packed.join(spans, same_text(packed, spans), "left").select(
+        packed["node"], "text", "size", "spans").mapInArrow(_remove(length), StructType([
             StructField("node", kind), StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
             StructField("n_spans", LongType()), StructField("kept_sha256", StringType()),
             StructField("kept_text", StringType())])).withColumnRenamed("node", id_col)
