@@ -13,18 +13,19 @@ both documents have estimates their Jaccard similarity.
 3. In each list, the document with the most widespread values is the hub, and
    every member is compared with it. This ties a group of thousands of copies
    together with one comparison a member.
-4. Only members that a list still holds in different components are compared
-   with each other.
-
-Comparisons pass two filters, set sizes and the union-sketch estimate, before
-the full shingle sets decide. The estimate keeps a pair at the threshold with
-a probability above 0.99999.
+4. Documents that a list still holds in different components get larger
+   sketches and new lists. There, only members of different components are
+   compared. Most documents drop out here: one with enough text of its own
+   cannot be similar to any other.
+
+There, comparisons pass two filters, set sizes and the estimate from both
+sketches, before the full shingle sets decide. Where two sketches hold their whole sets, the
+bounds are exact; elsewhere they keep a pair at the threshold with a
+probability above 0.99999.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,12 @@ from vistagrid.llm.hashing import shingle_set
 from vistagrid.operators.graph import connected_components
 from vistagrid.session import cut_lineage
 
-#: Values kept per document, and the part of them that two similar documents share at least.
-RETAINED = 32
-LEAST_SHARED = 0.375
+#: Values kept per document, in the first and the larger sketches, and the part of the wanted
+#: similarity that a sample of so many values shows at least.
+RETAINED, LEAST_SEEN = 32, 0.5
+DETAILED, LEAST_DETAILED = 256, 0.8
+#: Members of a list on each side of one comparison task.
+BLOCK_ROWS = 2048
 
 
 def _profiler(width: int, retained: int):
@@ -64,13 +68,17 @@ def _profiler(width: int, retained: int):
 
 
 def _gram_sets(width: int):
+    """Arrow function: the full shingle set of each text, and the larger sketch."""
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                grams = [shingle_set(t.as_py(), width).tobytes() for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(grams, pa.binary())],
-                                                 names=["node", "grams"])
+                grams = [shingle_set(t.as_py(), width) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(g) for g in grams], pa.int64()),
+                     pa.array([g[:DETAILED].view(np.int64) for g in grams], pa.list_(pa.int64())),
+                     pa.array([g.tobytes() for g in grams], pa.binary())],
+                    names=["node", "n", "sketch", "grams"])
     return run
 
 
@@ -88,26 +96,22 @@ def _confirm(percent: int):
     return run
 
 
-def _may_match(a: str, b: str, percent: int, retained: int) -> Column:
-    """Size bound and union-sketch estimate for the documents of prefixes ``a`` and ``b``."""
-    x, y = F.col(f"{a}_sketch"), F.col(f"{b}_sketch")
-    n, m = F.col(f"{a}_n"), F.col(f"{b}_n")
-    union = F.slice(F.array_sort(F.array_union(x, y)), 1, retained)
-    shared = F.size(F.array_intersect(F.array_intersect(x, y), union))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
-        shared >= F.ceil(F.size(union) * LEAST_SHARED))
+def _needed(size: Column, whole: Column, percent: int, least: float) -> Column:
+    """Of ``size`` values, how many a similar document has too; fewer if they are only a sample."""
+    return F.ceil(size * F.when(whole, F.lit(percent)).otherwise(F.lit(percent * least)) / 100)
+
 
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` with all columns prefixed by the side of a pair; ``node`` becomes the side itself."""
+    return rows.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in rows.columns])
 
-def _confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+
+def _confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` whose full shingle sets are similar enough."""
-    pairs = cut_lineage(pairs.select("a", "b").distinct())
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    kind = texts.schema["node"].dataType
-    sets = cut_lineage(texts.join(needed, "node", "left_semi").mapInArrow(
-        _gram_sets(width), StructType([StructField("node", kind), StructField("grams", BinaryType())])))
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("a_grams")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("grams").alias("b_grams")), "b")
-    return cut_lineage(both.select("a", "b", "a_grams", "b_grams").mapInArrow(
+    grams = sets.select("node", "grams")
+    kind = pairs.schema["a"].dataType
+    return cut_lineage(pairs.select("a", "b").distinct().join(_side(grams, "a"), "a").join(
+        _side(grams, "b"), "b").select("a", "b", "a_grams", "b_grams").mapInArrow(
         _confirm(percent), StructType([StructField("a", kind), StructField("b", kind)])))
 
 
@@ -136,26 +140,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = cut_lineage(usable.select("node", "digest").join(firsts, "digest")
                           .select("node", "class", "digest"))
     heads = members.filter(F.col("node") == F.col("class")).select("node", "digest").distinct()
-    sketches = usable.join(heads, ["node", "digest"], "left_semi").select(
-        "node", F.col("n_shingles").alias("n"), "sketch")
+    sketches = usable.join(heads, ["node", "digest"], "left_semi").select("node", "sketch")
+
+    lists = cut_lineage(_inverted_lists(sketches, percent, retained, LEAST_SEEN))
+    sets = cut_lineage(texts.join(lists.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _gram_sets(width), StructType([
+            StructField("node", kind), StructField("n", LongType()), StructField("sketch", ArrayType(LongType())),
+            StructField("grams", BinaryType())])))
 
-    lists = cut_lineage(_inverted_lists(sketches))
     hubs = lists.groupBy("value").agg(F.max(F.struct("spread", "node")).alias("hub"),
                                       F.count("*").alias("members")).filter("members > 1")
-    listed = cut_lineage(sketches.join(lists.select("node").distinct(), "node", "left_semi"))
-    side = {s: listed.select(F.col("node").alias(s), F.col("n").alias(f"{s}_n"),
-                             F.col("sketch").alias(f"{s}_sketch")) for s in "ab"}
-
     to_hub = lists.join(hubs, "value").select(
         F.col("node").alias("a"), F.col("hub.node").alias("b")).filter("a <> b").distinct()
-    to_hub = to_hub.join(side["a"], "a").join(side["b"], "b").filter(
-        _may_match("a", "b", percent, retained))
-    links = _confirmed_links(to_hub, texts, width, percent)
+    links = _confirmed_links(to_hub, sets, percent)
     labels = connected_components(links, "a", "b")
 
-    rest = _pairs_between_components(lists, labels, listed, percent, retained)
-    more = _confirmed_links(rest, texts, width, percent)
-    links = links.unionByName(more)
+    undecided = _in_several_components(lists, labels).select("node").distinct()
+    detailed = cut_lineage(sets.join(undecided, "node", "left_semi").select("node", "n", "sketch"))
+    new_lists = _inverted_lists(detailed, percent, DETAILED, LEAST_DETAILED)
+    links = links.unionByName(_confirmed_links(
+        _pairs_between_components(new_lists, labels, detailed, percent), sets, percent))
     # An id that has several texts belongs to the class of each.
     several = members.groupBy("node").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
         "low <> high").select("node")
@@ -171,45 +175,96 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("component_id") == F.col("node"), F.lit(True)).alias("kept"))
 
 
-def _inverted_lists(sketches: DataFrame) -> DataFrame:
+def _inverted_lists(sketches: DataFrame, percent: int, retained: int, least: float) -> DataFrame:
     """``value, node, spread``: each document under the rarest of its retained values.
 
     Values are ordered by how many documents retain them. Documents that share
-    a part ``LEAST_SHARED`` of s values meet in one of the s - shared + 1
-    rarest of each; values that no other document has need no list. ``spread``
-    is the number of documents sharing the document's values, summed.
+    m of s values meet in one of the s - m + 1 rarest of each; values that no
+    other document has need no list. ``spread`` is the number of documents
+    sharing the document's values, summed.
     """
     values = sketches.select("node", F.size("sketch").alias("s"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
     per_doc = values.join(shared, "value").groupBy("node", "s").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("common"),
         F.sum("holders").alias("spread"))
-    entries = F.col("s") - F.ceil(F.col("s") * LEAST_SHARED) + 1 - (F.col("s") - F.size("common"))
-    return per_doc.withColumn("entries", entries.cast("int")).filter("entries > 0").select(
-        "node", "spread", F.explode(F.slice("common", F.lit(1), F.col("entries"))).alias("entry")).select(
-        F.col("entry.value").alias("value"), "node", "spread")
+    # Sets this small, and all sets similar to them, are retained whole.
+    needed = _needed(F.col("s"), F.col("s") * 100 < retained * percent, percent, least)
+    return per_doc.withColumn("most", (F.size("common") - needed + 1).cast("int")).filter("most > 0").select(
+        F.explode(F.slice("common.value", F.lit(1), F.col("most"))).alias("value"), "node", "spread")
+
+
+def _in_several_components(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the lists whose members are in different components, with the largest one as ``main``."""
+    placed = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    parts = placed.groupBy("value", "label").agg(F.count("*").alias("size"))
+    mixed = parts.groupBy("value").agg(F.max(F.struct("size", "label"))["label"].alias("main"),
+                                       F.count("*").alias("parts")).filter("parts > 1").select("value", "main")
+    return placed.join(mixed, "value")
+
+
+def _compare_members(percent: int):
+    """Arrow function: pairs of different components in the lists of one block that may be similar."""
+    def compare(nodes, labels, sizes, sketches, left, right):
+        values, at, seen = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+        rows = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+        shared = seen[at] > 1
+        column = np.cumsum(seen > 1) - 1
+        holds = np.zeros((len(sketches), int((seen > 1).sum())), dtype=np.float32)
+        holds[rows[shared], column[at[shared]]] = 1
+        both = holds[left] @ holds[right].T
+        n, m = sizes[left][:, None], sizes[right][None, :]
+        whole = (n <= DETAILED) & (m <= DETAILED)
+        similar = np.where(whole, 100 * both >= percent * (n + m - both),
+                           100 * both >= percent * LEAST_DETAILED * np.minimum(np.minimum(n, m), DETAILED))
+        similar &= (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
+        similar &= labels[left][:, None] != labels[right][None, :]
+        x, y = np.nonzero(similar)
+        return nodes[left[x]], nodes[right[y]]
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("value").combine_chunks()
+        value, probe, node, label, n = (
+            np.asarray(table.column(c)) for c in ("value", "probe", "node", "label", "n"))
+        lists = table.column("sketch").chunk(0)
+        ends, flat = np.asarray(lists.offsets), np.asarray(lists.values)
+        cuts = np.concatenate(([0], np.flatnonzero(np.diff(value)) + 1, [len(value)]))
+        found = []
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            left = np.flatnonzero(probe[begin:end])
+            right = np.flatnonzero(~probe[begin:end])
+            if len(left) and len(right):
+                found.append(compare(node[begin:end], label[begin:end], n[begin:end],
+                                     [flat[ends[i]:ends[i + 1]] for i in range(begin, end)], left, right))
+        a, b = (np.concatenate([f[i] for f in found]) if found else node[:0] for i in (0, 1))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return run
 
 
-def _pairs_between_components(lists: DataFrame, labels: DataFrame, listed: DataFrame,
-                              percent: int, retained: int) -> DataFrame:
+def _pairs_between_components(lists: DataFrame, labels: DataFrame, detailed: DataFrame,
+                              percent: int) -> DataFrame:
     """Possible links between members that a list holds in different components.
 
     The members of each list's largest component already belong together, so
-    each pair has at least one member outside it.
+    each pair has at least one member outside it. Long lists are compared block
+    by block, short ones are packed together.
     """
-    placed = lists.select("value", "node").join(labels, "node", "left").select(
-        "value", "node", F.coalesce("label", "node").alias("label"))
-    parts = placed.groupBy("value", "label").agg(F.count("*").alias("size"))
-    mixed = parts.groupBy("value").agg(F.max(F.struct("size", "label")).alias("main"),
-                                       F.count("*").alias("parts")).filter("parts > 1").select(
-        "value", F.col("main.label").alias("main"))
-    open_rows = cut_lineage(placed.join(mixed, "value").join(listed, "node").select(
-        "value", "node", "label", "main", "n", "sketch"))
-    a, b = (open_rows.select(F.col("value").alias(f"{s}_value"), F.col("node").alias(s),
-                             F.col("label").alias(f"{s}_label"), F.col("main").alias(f"{s}_main"),
-                             F.col("n").alias(f"{s}_n"), F.col("sketch").alias(f"{s}_sketch"))
-            for s in "ab")
-    outside = a.filter("a_label <> a_main")
-    return outside.join(b, (F.col("a_value") == F.col("b_value")) & (F.col("a_label") != F.col("b_label"))
-                        & ((F.col("b_label") == F.col("b_main")) | (F.col("a") < F.col("b")))
-                        & _may_match("a", "b", percent, retained)).select("a", "b").distinct()
+    rows = cut_lineage(_in_several_components(lists.drop("spread"), labels))
+    packs = rows.count() // BLOCK_ROWS + 1
+    blocks = lambda condition: F.ceil(F.count_if(condition) / BLOCK_ROWS).cast("int")
+    extent = rows.groupBy("value").agg(
+        F.count("*").alias("members"), blocks(F.col("label") != F.col("main")).alias("probes"),
+        blocks(F.lit(True)).alias("targets"))
+    placed = rows.join(extent, "value").withColumn(
+        "pack", F.when(F.col("members") > BLOCK_ROWS // 16, F.col("value")).otherwise(F.pmod("value", F.lit(packs))))
+    slot = F.xxhash64("node")
+    columns = ["value", "pack", "node", "label"]
+    probes = placed.filter("label <> main").select(
+        *columns, F.lit(True).alias("probe"), F.pmod(slot, "probes").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("targets") - 1)).alias("j"))
+    targets = placed.select(
+        *columns, F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0), F.col("probes") - 1)).alias("i"),
+        F.pmod(slot, "targets").cast("int").alias("j"))
+    kind = lists.schema["node"].dataType
+    return probes.unionByName(targets).join(detailed, "node").groupBy("pack", "i", "j").applyInArrow(
+        _compare_members(percent), StructType([StructField("a", kind), StructField("b", kind)]))
