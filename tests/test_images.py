@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from vistagrid.operators import images as IM
-from vistagrid.plans.images import preprocess_image_rows
+from vistagrid.plans.images import preprocess_image_rows, preprocess_images
 
 
 def _png(rgb: np.ndarray) -> bytes:
@@ -58,3 +58,12 @@ def test_encoder_gives_unit_vectors():
     assert e.shape == (5, 64)
     assert np.linalg.norm(e, axis=1) == pytest.approx(np.ones(5), abs=1e-6)
     assert np.array_equal(enc(t), e)
+
+
+def test_every_path_gets_a_row_and_photos_decode(spark, small_dir):
+    rows = preprocess_images(spark, small_dir).select("path", "status", "tensor").collect()
+    paths = {r["path"] for name in ("frame_images", "frame_photos")
+             for r in spark.read.parquet(f"{small_dir}/{name}.parquet").select("path").collect()}
+    assert sorted(r["path"] for r in rows) == sorted(paths)
+    decoded = [r["tensor"] for r in rows if r["status"] == "ok"]
+    assert len(decoded) >= 30 and all(len(t) == 3 * 224 * 224 for t in decoded)

@@ -19,7 +19,7 @@ DEFAULT_FRAMES_ROOT = "/data/frames"
 
 SIDECAR_JSON_SCHEMA = (
     "id string, lat double, lon double, geohash string, pose array<array<double>>, "
-    "intrinsics array<array<double>>, _corrupt_record string"
+    "intrinsics array<array<double>>"
 )
 
 # Outcomes of the file ingest, in the order they are tested.
@@ -94,27 +94,39 @@ def orphan_files(sidecars: DataFrame, images: DataFrame) -> DataFrame:
 
 # Keys a sidecar must have; a key present with a null value is judged by the later checks.
 REQUIRED_KEYS = ("id", "lat", "lon", "geohash", "pose")
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+
+
+def _is_json_object(body: str) -> F.Column:
+    """Whether the whole text is one JSON object; NaN and infinities count as numbers."""
+    finite = F.regexp_replace(body, r"\bNaN\b|-?\bInfinity\b", "0")
+    # Inside brackets, text after the object is an error or a second item.
+    items = F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]")))
+    return F.coalesce(F.schema_of_variant(items).startswith("ARRAY<OBJECT")
+                      & F.try_variant_get(items, "$[1]", "variant").isNull(), F.lit(False))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the sidecar's JSON fields, ``parsed`` and ``pose_reason``.
+    """Add the sidecar's JSON fields, ``parsed``, ``pose_given`` and ``pose_reason``.
 
-    The body is parsed once with a declared schema; a body that is not a JSON
-    object sets ``parsed`` to false instead of failing the job.
+    A body that is not a JSON object sets ``parsed`` to false instead of
+    failing the job. A field of the wrong type is null and leaves the others
+    as they are; a pose that is given but is no array of number arrays has the
+    reason 'shape'.
     """
-    parsed = df.withColumn("_j", F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS))
-    keys = F.map_keys(F.from_json(body, "map<string,string>", JSON_OPTIONS))
+    parsed = df.withColumns({
+        "_j": F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS),
+        "_texts": F.from_json(body, "map<string,string>", JSON_OPTIONS)})
     has_keys = F.coalesce(F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
-                                   lambda k: F.array_contains(keys, k)), F.lit(False))
+                                   lambda k: F.map_contains_key("_texts", k)), F.lit(False))
     cols = parsed.select(
-        "*",
-        (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("parsed"),
-        has_keys.alias("has_keys"),
+        "*", _is_json_object(body).alias("parsed"), has_keys.alias("has_keys"),
+        F.try_element_at("_texts", F.lit("pose")).isNotNull().alias("pose_given"),
         *[F.col(f"_j.{c}").alias(c) for c in ("id", "lat", "lon", "geohash", "pose", "intrinsics")],
-    ).drop("_j", body)
-    return P.with_pose_check(cols, "pose", "pose_reason")
+    ).drop("_j", "_texts", body)
+    return P.with_pose_check(cols, "pose", "pose_reason").withColumn(
+        "pose_reason", F.when(F.col("pose").isNull() & F.coalesce("pose_given", F.lit(False)), F.lit("shape"))
+        .otherwise(F.col("pose_reason")))
 
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
@@ -124,7 +136,7 @@ def parse_sidecars(sidecars: DataFrame) -> DataFrame:
 
 def _fields_present() -> F.Column:
     return (F.col("id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-            & F.col("geohash").isNotNull() & F.col("pose").isNotNull())
+            & F.col("geohash").isNotNull() & F.coalesce("pose_given", F.lit(False)))
 
 
 def _position_bad() -> F.Column:

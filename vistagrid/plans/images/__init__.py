@@ -20,18 +20,22 @@ def preprocess_image_rows(spark: SparkSession, images: DataFrame,
     """(path, status, tensor) for rows of (path, content) holding encoded image bytes."""
     folder = work_folder or frames_store.job_output(spark, "staged_images")
     staged = frames_store.materialize(IM.stage_image_bytes(images, folder), f"{folder}-index")
-    decoded = IM.decode_files(spark, folder).join(staged, "file")
+    # The image source skips empty files; they still get a row.
+    decoded = staged.join(IM.decode_files(spark, folder), "file", "left")
     return IM.preprocess(decoded, size)
 
 
 def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decode, resize to 224x224 and normalise every distinct image file of the frame tree.
+    """Decode, resize to 224x224 and normalise the newest image file of every path.
 
-    Files that do not decode get status 'undecodable' and no tensor.
+    Files sent again later replace the earlier ones. Files that do not decode
+    get status 'undecodable' and no tensor.
     """
-    images = read_table(spark, tables_dir, "frame_images").select("path", "content") \
-        .dropDuplicates(["path"])
-    return preprocess_image_rows(spark, images)
+    files = read_table(spark, tables_dir, "frame_images").unionByName(
+        read_table(spark, tables_dir, "frame_photos"))
+    newest = files.groupBy("path").agg(
+        F.max_by("content", F.struct("modified_at", "length", "content")).alias("content"))
+    return preprocess_image_rows(spark, newest)
 
 
 def extract_embeddings(spark: SparkSession, frames: DataFrame, output_dir: str | None = None,

@@ -270,7 +270,8 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
         staged = spark.read.schema(
             "batch_id bigint, step bigint, x array<double>, v array<double>, block bigint"
         ).parquet(epoch_path)
-        n_steps = (staged.agg(F.max("step")).first()[0] or -1) + 1
+        last_step = staged.agg(F.max("step")).first()[0]
+        n_steps = 0 if last_step is None else last_step + 1
         losses, pairs = [], 0
         for step in range(n_steps):
             w = A.unflatten(params)

@@ -102,8 +102,8 @@ def read_embedding_matrices(spark: SparkSession, root: str,
                             rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Rows (shard, id, embedding) of every shard folder under ``root`` that has a matrix.
 
-    The shard is the matrix's folder name. A matrix whose id file is missing
-    or shorter contributes only the rows that have an id.
+    The shard is the matrix's folder name. A matrix row without an id, because
+    the id file is missing or too short, fails the read.
     """
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .load(root.rstrip("/")))
@@ -123,5 +123,8 @@ def read_embedding_matrices(spark: SparkSession, root: str,
     ids = listing.filter(F.col("path").endswith("/" + IDS_FILE)).select("path", "content") \
         .mapInArrow(_id_lines, "path string, row bigint, id string").select(
         _folder("path").alias("folder"), "row", "id")
-    return rows.join(ids, ["folder", "row"]).select(
-        F.regexp_extract("folder", r"([^/]*)$", 1).alias("shard"), "id", "embedding")
+    missing = F.raise_error(F.concat(F.lit("no id for matrix row "), F.col("row").cast("string"),
+                                     F.lit(" of "), F.col("folder"))).cast("string")
+    return rows.join(ids, ["folder", "row"], "left").select(
+        F.regexp_extract("folder", r"([^/]*)$", 1).alias("shard"), F.coalesce("id", missing).alias("id"),
+        "embedding")

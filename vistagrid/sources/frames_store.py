@@ -32,9 +32,11 @@ def with_geo_part(df: DataFrame, part_length: int = DEFAULT_PART_LENGTH,
 
 
 def write_partitioned(df: DataFrame, path: str, part_length: int = DEFAULT_PART_LENGTH,
-                      order: tuple[str, ...] = ("geohash",)) -> None:
+                      order: tuple[str, ...] = ("geohash",), whole: bool = False) -> None:
     """Write rows partitioned by ``geo_part``, replacing only the partitions present.
 
+    With ``whole`` the new rows replace the entire table.
+
     Rows are range-partitioned on (geo_part, shard, ...) before the write, so a
     crowded shard is split across several tasks by its finer geohash digits
     instead of landing in one task, and each task writes to few folders.
@@ -44,7 +46,7 @@ def write_partitioned(df: DataFrame, path: str, part_length: int = DEFAULT_PART_
     (staged.repartitionByRange(*keys)
      .sortWithinPartitions(*keys)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("geo_part")
      .parquet(path))
 
@@ -66,7 +68,7 @@ def write_classified(classified: DataFrame, out: str, key_columns: list[str],
     cached = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = cached.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
-        write_partitioned(accepted, f"{out}/frames", part_length)
+        write_partitioned(accepted, f"{out}/frames", part_length, whole=True)
         rejected = cached.filter(F.col("outcome") != "accepted").select(
             *key_columns, F.col("outcome").alias("reason"), "pose_reason")
         rejected.write.mode("overwrite").parquet(f"{out}/rejected")

@@ -13,6 +13,7 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
     "frame_sidecars": "path string, modified_at timestamp, body string",
     "frame_images": "path string, modified_at timestamp, length bigint, content binary",
+    "frame_photos": "path string, modified_at timestamp, length bigint, content binary",
     "frame_vectors": (
         "id string, shard string, embedding array<float>, encoder string, extracted_at timestamp"
     ),
@@ -34,20 +35,6 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Output records shared by several jobs.
-FRAME_RECORD_SCHEMA = (
-    "id string, segment string, frame_no bigint, timestamp_micros bigint, lat double, "
-    "lon double, geohash string, shard string, pose array<array<double>>, "
-    "intrinsics array<array<double>>, image binary"
-)
-FILE_FRAME_SCHEMA = (
-    "json_path string, id string, lat double, lon double, geohash string, shard string, "
-    "pose array<array<double>>, intrinsics array<array<double>>, image binary"
-)
-CURRENT_VECTOR_SCHEMA = (
-    "id string, shard string, embedding array<float>, encoder string, extracted_at timestamp"
-)
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -1,10 +1,12 @@
 """The current-vector table: one embedding per frame id, stored per shard prefix.
 
 Rows are partitioned by ``geo_part`` (the first characters of the shard).
-A merge reads the stored rows of the partitions the new rows touch, keeps the
-newest row per id across both, and overwrites only those partitions, so
-shards absent from the new rows keep their stored vectors and an empty batch
-writes nothing. The merged rows are checkpointed before the overwrite, so the
+A merge reads the stored rows of the partitions that the new rows belong to or
+that hold their ids so far, keeps the newest row per id across both, and
+overwrites only those partitions, so other shards keep their stored vectors and
+an empty batch writes nothing. A partition whose last vector moved elsewhere
+keeps one row without an id, since an overwrite cannot empty it; reading skips
+such rows. The merged rows are checkpointed before the overwrite, so the
 write never reads the files it replaces.
 """
 
@@ -22,7 +24,7 @@ STORE_DDL = ("id string, shard string, embedding array<float>, encoder string, "
 
 
 def read_store(spark: SparkSession, path: str, keep_part: bool = False) -> DataFrame:
-    df = spark.read.schema(STORE_DDL).parquet(path)
+    df = spark.read.schema(STORE_DDL).parquet(path).filter("id is not null")
     return df if keep_part else df.drop("geo_part")
 
 
@@ -42,15 +44,22 @@ def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
         # geo_part has at most 32 ** part_length values, so the touched ones are
         # listed as a literal filter and only those partitions are read.
         new = cut_lineage(new)
-        touched = [r[0] for r in new.select("geo_part").distinct().collect()]
+        held = read_store(spark, path, keep_part=True)
+        moved = held.select("id", "geo_part").join(new.select("id"), "id", "left_semi").select("geo_part")
+        touched = [r[0] for r in new.select("geo_part").union(moved).distinct().collect()]
         if not touched:
             return False
-        stored = read_store(spark, path, keep_part=True).filter(F.col("geo_part").isin(touched))
+        stored = held.filter(F.col("geo_part").isin(touched))
         new = new.unionByName(stored)
     elif new.limit(1).count() == 0:
         return False
     merged = frames_store.with_geo_part(upsert_frame_vectors(new.drop("geo_part")), part_length)
     merged = cut_lineage(merged)
+    if exists:
+        filled = {r[0] for r in merged.select("geo_part").distinct().collect()}
+        emptied = [(None,) * 5 + (part,) for part in touched if part not in filled]
+        if emptied:
+            merged = merged.unionByName(spark.createDataFrame(emptied, STORE_DDL))
     (merged.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("shard", "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("geo_part").parquet(path))
