@@ -51,7 +51,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: s
 
     Returns one row per input row: ``id_col``, ``size`` (words of the text, 0
     for null), ``source_size``, ``target`` (words wanted from its source),
-    ``copies`` (0 to 3) and ``taken`` (copies times size). The same input gives
+    ``taken`` (copies times size) and ``copies`` (0 to 3). The same input gives
     the same mix. Repeated rows count as separate documents. Documents without
     words are never taken. One row per source reaches the driver; other
     columns are ignored.
@@ -91,4 +91,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_col: s
     columns = ["id", "size", "source_size", "target", "copies"]
     return taken.select(*columns).unionByName(
         placed.filter("size = 0").withColumn("copies", F.lit(0).cast("long")).select(*columns)).withColumn(
-        "taken", F.col("copies") * F.col("size")).withColumnRenamed("id", id_col)
+        "taken", F.col("copies") * F.col("size")).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", "taken", "copies")
