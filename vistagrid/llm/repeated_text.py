@@ -244,13 +244,13 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             StructField("lead", IntegerType()), StructField("anchor", LongType()),
             StructField("run", LongType())])), "runs")
 
-    kinds = runs.groupBy("anchor", "run").agg(F.count("*").alias("copies"))
-    anchors = kinds.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("kinds")).filter("n > 1")
-    shared = _stored(runs.join(anchors.select("anchor", "kinds"), "anchor"), "shared-runs")
-    certain = shared.filter("kinds = 1").select(
+    anchors = runs.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("equal")).filter("n > 1")
+    shared = _stored(runs.join(anchors.select("anchor", "equal"), "anchor"), "shared-runs")
+    certain = shared.filter("equal").select(
         "node", "mark", F.col("at").alias("start"), (F.col("at") + F.col("starts") + length - 1).alias("stop"))
 
-    mixed = shared.filter("kinds > 1")
+    mixed = shared.filter("not equal")
     samples = mixed.groupBy("anchor", "run").agg(
         F.count("*").alias("copies"), F.min(F.struct("node", "mark", "at", "starts", "lead")).alias("one"))
     wanted = samples.select("one.node", "one.mark", F.struct(
