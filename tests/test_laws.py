@@ -129,3 +129,17 @@ def test_index_summary_and_recall_bounds(spark, small_dir):
     small = rec[rec["vectors"] <= 10]
     assert (small["true_recall"] == 1.0).all() and (small["self_recall"] == 1.0).all()
     assert (rec["queries"] == np.minimum(rec["vectors"], 100)).all()
+
+
+def test_stored_index_answers_requests(spark, medium_dir, tmp_path):
+    folder = str(tmp_path / "index")
+    index.build_index(spark, medium_dir, folder)
+    rows = lambda df: {(r["query_id"], r["rank"], r["id"]) for r in df.collect()}
+    exact = rows(search.geo_search(spark, medium_dir))
+    assert rows(index.search_stored_index(spark, medium_dir, folder, n_probe=0)) == exact
+    wanted, found = ({(q, i) for q, _, i in answer} for answer in (
+        exact, rows(index.search_stored_index(spark, medium_dir, folder))))
+    shares = {}
+    for pair in wanted:
+        shares.setdefault(pair[0], []).append(pair in found)
+    assert sum(sum(s) / len(s) for s in shares.values()) / len(shares) >= 0.9

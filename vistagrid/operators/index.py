@@ -26,16 +26,17 @@ DEFAULT_ROUNDS = 4
 DEFAULT_SEED = 17
 
 
-def _nearest_cells(vectors: DataFrame, centroids: DataFrame, k: int | str = 1) -> DataFrame:
+def _nearest_cells(vectors: DataFrame, centroids: DataFrame, k: int = 1,
+                   vector_id_type: str = "string") -> DataFrame:
     """(shard, id, cell, distance, rank) of each vector's k nearest centroids in its shard."""
     q = vectors.select(F.col("shard").alias("_key"), F.col("id").alias("_qid"),
-                       F.col("embedding").alias("_qvec"), *(["_kq"] if k == "_kq" else []))
+                       F.col("embedding").alias("_qvec"))
     c = centroids.select(F.col("shard").alias("_key"), F.col("cell").alias("_cid"),
                          F.col("centroid").alias("_cvec"))
-    rows = knn.block_search(q, c, k=k, metric="l2", id_type="int")
-    ranked = knn.top_k(rows, k if isinstance(k, int) else None)
-    return ranked.select(F.col("_key").alias("shard"), F.col("query_id").alias("id"),
-                         F.col("id").alias("cell"), "distance", "rank")
+    rows = knn.block_search(q, c, k=k, metric="l2", query_id_type=vector_id_type, id_type="int")
+    return knn.top_k(rows, k).select(
+        F.col("_key").alias("shard"), F.col("query_id").alias("id"), F.col("id").alias("cell"),
+        "distance", "rank")
 
 
 def _means(assigned: DataFrame) -> DataFrame:
@@ -76,27 +77,28 @@ def build_cells(vectors: DataFrame, rounds: int = DEFAULT_ROUNDS,
     return cells, assignment
 
 
-def approx_search(queries: DataFrame, vectors: DataFrame, centroids: DataFrame,
-                  assignment: DataFrame, k: int = 10, n_probe: int = 0) -> DataFrame:
+def approx_search(queries: DataFrame, members: DataFrame, centroids: DataFrame,
+                  k: int | str = 10, n_probe: int = 0, query_id_type: str = "string") -> DataFrame:
     """Top k of each query among members of its ``n_probe`` nearest cells (0 = all cells).
 
-    ``queries``: id, shard, embedding (a query's own shard is searched).
-    Returns query_id, shard, rank, id, distance with exact distances.
+    ``queries``: id, shard, embedding (a query's own shard is searched) and,
+    when ``k`` names a column, that column. ``members``: shard, cell, id,
+    embedding, as an index stores them. Returns query_id, shard, rank, id,
+    distance with exact distances.
     """
+    own_k = [k] if isinstance(k, str) else []
     if n_probe and n_probe > 0:
-        probes = _nearest_cells(queries, centroids, k=n_probe).select(
+        probes = _nearest_cells(queries, centroids, n_probe, query_id_type).select(
             F.col("id").alias("_qid"), "shard", "cell")
     else:
         probes = queries.select(F.col("id").alias("_qid"), "shard").join(
             centroids.select("shard", "cell"), "shard")
-    q = probes.join(queries.select(F.col("id").alias("_qid"), "embedding"), "_qid").select(
-        F.concat_ws(":", "shard", F.col("cell").cast("string")).alias("_key"), "_qid",
-        F.col("embedding").alias("_qvec"))
-    members = assignment.join(vectors.select("id", "embedding"), "id")
-    c = members.select(F.concat_ws(":", "shard", F.col("cell").cast("string")).alias("_key"),
-                       F.col("id").alias("_cid"), F.col("embedding").alias("_cvec"))
-    rows = knn.block_search(q, c, k=k, metric="l2")
-    ranked = knn.top_k(rows, k)
+    key = F.concat_ws(":", "shard", F.col("cell").cast("string")).alias("_key")
+    q = probes.join(queries.select(F.col("id").alias("_qid"), "embedding", *own_k), "_qid").select(
+        key, "_qid", F.col("embedding").alias("_qvec"), *own_k)
+    c = members.select(key, F.col("id").alias("_cid"), F.col("embedding").alias("_cvec"))
+    rows = knn.block_search(q, c, k=k, metric="l2", query_id_type=query_id_type)
+    ranked = knn.top_k(rows, None if own_k else k)
     return ranked.select(
         "query_id", F.split("_key", ":").getItem(0).alias("shard"),
         F.col("rank").cast("int").alias("rank"), "id", "distance")

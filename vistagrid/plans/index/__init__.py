@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vistagrid.operators import knn
 from vistagrid.operators import index as IX
+from vistagrid.plans.search import search_requests
 from vistagrid.plans.vectors import usable_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
@@ -20,11 +21,13 @@ K = 10
 # Cells probed per query by default; recall at this setting is reported by
 # evaluate_shard_recall and recall_by_probe_count.
 DEFAULT_N_PROBE = 4
+# Requests ask for up to 50 frames, which may lie in more cells than a frame's ten neighbours.
+REQUEST_N_PROBE = 16
 PROBE_COUNTS = (1, 2, 4, 8, 0)
 PER_SHARD_QUERIES = 100
 
 CENTROIDS_DDL = "shard string, cell int, centroid array<double>"
-ASSIGNMENT_DDL = "shard string, id string, cell int"
+MEMBERS_DDL = "shard string, cell int, id string, embedding array<float>"
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,27 +37,52 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                 rounds: int = IX.DEFAULT_ROUNDS) -> tuple[DataFrame, DataFrame, float]:
-    """Build, store and reload the index: (centroids, assignment, build seconds).
+    """Build, store and reload the index: (centroids, members, build seconds).
 
-    Both tables are written as Parquet under ``output_dir`` and read back with
-    their declared schemas, so searches run against the stored index.
+    Members are the vectors with their cell, so a search needs the stored
+    folder and nothing else.
     """
     out = output_dir or frames_store.job_output(spark, "shard_index")
     start = time.time()
-    cells, assignment = IX.build_cells(_vectors(spark, tables_dir), rounds=rounds)
+    vectors = _vectors(spark, tables_dir)
+    cells, assignment = IX.build_cells(vectors, rounds=rounds)
     cells.write.mode("overwrite").parquet(f"{out}/centroids")
-    assignment.write.mode("overwrite").parquet(f"{out}/assignment")
+    (assignment.join(vectors.select("id", "embedding"), "id").select("shard", "cell", "id", "embedding")
+     .repartitionByRange("shard", "cell", "id").sortWithinPartitions("shard", "cell", "id")
+     .write.mode("overwrite").parquet(f"{out}/members"))
     seconds = time.time() - start
-    centroids = spark.read.schema(CENTROIDS_DDL).parquet(f"{out}/centroids")
-    stored = spark.read.schema(ASSIGNMENT_DDL).parquet(f"{out}/assignment")
-    return centroids, stored, seconds
+    return *read_index(spark, out), seconds
+
+
+def read_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Centroids and members of a stored index."""
+    return (spark.read.schema(CENTROIDS_DDL).parquet(f"{index_dir}/centroids"),
+            spark.read.schema(MEMBERS_DDL).parquet(f"{index_dir}/members"))
 
 
 def build_shard_index(spark: SparkSession, tables_dir: str,
                       output_dir: str | None = None) -> DataFrame:
     """Each usable vector's cell in its shard's index, as stored."""
-    _, assignment, _ = build_index(spark, tables_dir, output_dir)
-    return assignment
+    _, members, _ = build_index(spark, tables_dir, output_dir)
+    return members.select("shard", "id", "cell")
+
+
+def search_stored_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None,
+                        n_probe: int = REQUEST_N_PROBE) -> DataFrame:
+    """Answer each search request from the stored index of its map cell.
+
+    ``index_dir`` is the folder of an index stored by :func:`build_index`;
+    nothing is built then. Without it, an index is stored first. ``n_probe``
+    cells are searched per request (0 = all, the exact answer).
+    """
+    if index_dir is None:
+        index_dir = frames_store.job_output(spark, "shard_index")
+        build_index(spark, tables_dir, index_dir)
+    centroids, members = read_index(spark, index_dir)
+    requests = cut_lineage(search_requests(spark, tables_dir).select(
+        F.col("query_id").alias("id"), "shard", "embedding", "k"))
+    return IX.approx_search(requests, members, centroids, k="k", n_probe=n_probe,
+                            query_id_type="bigint")
 
 
 def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +91,8 @@ def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The index of all shards is built in one distributed pass, so its wall
     time is shared among shards in proportion to their vectors.
     """
-    _, assignment, seconds = build_index(spark, tables_dir)
-    per = assignment.groupBy("shard").agg(F.count("*").alias("vectors"),
+    _, members, seconds = build_index(spark, tables_dir)
+    per = members.groupBy("shard").agg(F.count("*").alias("vectors"),
                                           F.countDistinct("cell").alias("cells"))
     total_vectors = F.sum("vectors").over(Window.partitionBy())
     per = per.withColumn("build_seconds", F.lit(seconds) * F.col("vectors") / total_vectors)
@@ -77,15 +105,16 @@ def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_shard_knn(spark: SparkSession, tables_dir: str, n_probe: int = DEFAULT_N_PROBE,
-                     k: int = K) -> DataFrame:
+                     k: int = K, index_dir: str | None = None) -> DataFrame:
     """Top-k of every usable vector in its shard, searching ``n_probe`` cells (0 = all).
 
+    With ``index_dir``, the index stored there is searched and none is built.
     The probe count is logged; recall_by_probe_count reports the recall it gives.
     """
-    vectors = _vectors(spark, tables_dir)
-    centroids, assignment, _ = build_index(spark, tables_dir)
+    centroids, members = (read_index(spark, index_dir) if index_dir
+                          else build_index(spark, tables_dir)[:2])
     LOG.info("approximate shard search: k=%d, n_probe=%s", k, n_probe or "all cells")
-    return IX.approx_search(vectors, vectors, centroids, assignment, k=k, n_probe=n_probe)
+    return IX.approx_search(members, members, centroids, k=k, n_probe=n_probe)
 
 
 def sample_recall_queries(spark: SparkSession, tables_dir: str,
@@ -101,22 +130,22 @@ def _exact_for(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
     return res.select("query_id", F.col("_key").alias("shard"), "rank", "id", "distance")
 
 
-def _recall_inputs(spark: SparkSession, tables_dir: str):
-    vectors = _vectors(spark, tables_dir)
+def _recall_inputs(spark: SparkSession, tables_dir: str, index_dir: str | None):
+    """The index, sampled queries, shard sizes and exact answers, each computed once."""
+    centroids, vectors = (read_index(spark, index_dir) if index_dir
+                          else build_index(spark, tables_dir)[:2])
     sampled = IX.sample_queries(vectors).select("id")
-    queries = vectors.join(sampled, "id", "left_semi")
+    queries = cut_lineage(vectors.join(sampled, "id", "left_semi"))
     sizes = vectors.groupBy("shard").agg(F.count("*").alias("vectors"))
-    exact = _exact_for(queries, vectors)
-    return vectors, queries, sizes, exact
+    return centroids, vectors, queries, sizes, cut_lineage(_exact_for(queries, vectors))
 
 
 def evaluate_shard_recall(spark: SparkSession, tables_dir: str,
-                          n_probe: int = DEFAULT_N_PROBE) -> DataFrame:
+                          n_probe: int = DEFAULT_N_PROBE, index_dir: str | None = None) -> DataFrame:
     """Per shard: self recall and true recall at 10 of the index, and search ms per query."""
-    vectors, queries, sizes, exact = _recall_inputs(spark, tables_dir)
-    centroids, assignment, _ = build_index(spark, tables_dir)
+    centroids, vectors, queries, sizes, exact = _recall_inputs(spark, tables_dir, index_dir)
     start = time.time()
-    approx = IX.approx_search(queries, vectors, centroids, assignment, k=K, n_probe=n_probe)
+    approx = IX.approx_search(queries, vectors, centroids, k=K, n_probe=n_probe)
     approx = frames_store.materialize(approx, frames_store.job_output(spark, "approx_results"))
     seconds = time.time() - start
     per_query = IX.recall_rows(approx, exact, sizes, K)
@@ -132,13 +161,12 @@ def evaluate_shard_recall(spark: SparkSession, tables_dir: str,
 
 
 def recall_by_probe_count(spark: SparkSession, tables_dir: str,
-                          probe_counts=PROBE_COUNTS) -> DataFrame:
+                          probe_counts=PROBE_COUNTS, index_dir: str | None = None) -> DataFrame:
     """Mean true recall at 10 over the sampled queries for several probe counts."""
-    vectors, queries, sizes, exact = _recall_inputs(spark, tables_dir)
-    centroids, assignment, _ = build_index(spark, tables_dir)
+    centroids, vectors, queries, sizes, exact = _recall_inputs(spark, tables_dir, index_dir)
     parts = None
     for n_probe in probe_counts:
-        approx = IX.approx_search(queries, vectors, centroids, assignment, k=K, n_probe=n_probe)
+        approx = IX.approx_search(queries, vectors, centroids, k=K, n_probe=n_probe)
         rows = IX.recall_rows(approx, exact, sizes, K).agg(
             F.count("*").cast("long").alias("queries"),
             F.avg("true_recall").alias("true_recall")).select(
