@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from vistagrid.operators import graph, knn
 from vistagrid.operators import vectors as VO
 from vistagrid.plans.files import file_frames
-from vistagrid.sources import frames_store, vector_store
+from vistagrid.session import cut_lineage
+from vistagrid.sources import embedding_files, frames_store, vector_store
 from vistagrid.sources.tables import read_table
 
 # Squared L2 distance at or below which two vectors of a shard are near-duplicates.
@@ -50,6 +51,14 @@ def vector_quality_check(spark: SparkSession, tables_dir: str, output_dir: str |
         VO.vector_quality_check(_vectors(spark, tables_dir), dim), out)
 
 
+def export_embedding_matrices(spark: SparkSession, tables_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Write each shard's usable vectors as a matrix file with an id list, and read them back."""
+    out = root or frames_store.job_output(spark, "embedding_matrices")
+    embedding_files.write_embedding_matrices(cut_lineage(usable_vectors(spark, tables_dir)), out)
+    return embedding_files.read_embedding_matrices(spark, out)
+
+
 def l2_normalize_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current, non-null embedding scaled to unit length."""
     return VO.l2_normalize_vectors(_vectors(spark, tables_dir))

@@ -5,7 +5,8 @@ holds one id per line, in the matrix's row order. Reading is split by rows:
 a first pass reads only each matrix header, then every chunk of at most
 ``rows_per_chunk`` rows is read by byte range in its own task, so a shard
 with a very large matrix is spread over many tasks. Shards that have an id
-file but no matrix are skipped.
+file but no matrix are skipped. Writing streams each shard's rows into its two
+files, so memory stays bounded whatever the size of the shard.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vistagrid.sources.file_io import Replacement, filesystem
+
 MATRIX_FILE = "embeddings.npy"
 IDS_FILE = "embedding_ids.txt"
 ROWS_PER_CHUNK = 65_536
@@ -27,13 +30,7 @@ ROWS_DDL = "path string, row bigint, embedding array<float>"
 
 
 def _open(path: str):
-    import pyarrow.fs as pafs
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem().open_input_file(path)
-    fs, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    fs, inner = filesystem(path)
     return fs.open_input_file(inner)
 
 
@@ -85,7 +82,7 @@ def _id_lines(batches):
         paths, rows, ids = [], [], []
         for path, content in zip(batch.column("path").to_pylist(),
                                  batch.column("content").to_pylist()):
-            lines = (content or b"").decode("utf-8").splitlines()
+            lines = (content or b"").decode("utf-8").split("\n")[:-1]
             paths += [path] * len(lines)
             rows += list(range(len(lines)))
             ids += lines
@@ -100,14 +97,16 @@ def _folder(path_col: str) -> F.Column:
 
 def read_embedding_matrices(spark: SparkSession, root: str,
                             rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Rows (shard, id, embedding) of every shard folder under ``root`` that has a matrix.
+    """Rows (shard, row_no, id, embedding) of every shard folder under ``root`` that has a matrix.
 
     The shard is the matrix's folder name. A matrix row without an id, because
     the id file is missing or too short, fails the read.
     """
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root.rstrip("/")))
-    matrices = listing.filter(F.col("path").endswith("/" + MATRIX_FILE)).select("path")
+    def files(name: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", name).load(root.rstrip("/"))
+
+    matrices = files(MATRIX_FILE).select("path")
     headers = matrices.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(
         _headers, HEADER_DDL)
     chunks = headers.select(
@@ -120,11 +119,59 @@ def read_embedding_matrices(spark: SparkSession, root: str,
         F.col("stop") > F.col("start"))
     rows = chunks.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(
         _chunk_rows, ROWS_DDL).select(_folder("path").alias("folder"), "row", "embedding")
-    ids = listing.filter(F.col("path").endswith("/" + IDS_FILE)).select("path", "content") \
-        .mapInArrow(_id_lines, "path string, row bigint, id string").select(
+    ids = files(IDS_FILE).select("path", "content").mapInArrow(
+        _id_lines, "path string, row bigint, id string").select(
         _folder("path").alias("folder"), "row", "id")
     missing = F.raise_error(F.concat(F.lit("no id for matrix row "), F.col("row").cast("string"),
                                      F.lit(" of "), F.col("folder"))).cast("string")
     return rows.join(ids, ["folder", "row"], "left").select(
-        F.regexp_extract("folder", r"([^/]*)$", 1).alias("shard"), F.coalesce("id", missing).alias("id"),
+        F.regexp_extract("folder", r"([^/]*)$", 1).alias("shard"), F.col("row").alias("row_no"), F.coalesce("id", missing).alias("id"),
         "embedding")
+
+
+def _write_shards(root: str, dim: int):
+    """Arrow function over rows sorted by shard: write both files of each shard."""
+    def run(batches):
+        shard, files = None, ()
+
+        def publish():
+            # The id list goes first: readers look for the matrix.
+            for file in files:
+                file.publish()
+            return pa.RecordBatch.from_pydict({"shard": [shard]})
+
+        try:
+            for batch in batches:
+                names = batch.column("shard").to_pylist()
+                cuts = [i for i in range(len(names)) if i == 0 or names[i] != names[i - 1]]
+                for begin, end in zip(cuts, [*cuts[1:], len(names)]):
+                    if names[begin] != shard:
+                        if files:
+                            yield publish()
+                        shard = names[begin]
+                        files = [Replacement(f"{root}/{shard}/{name}") for name in (IDS_FILE, MATRIX_FILE)]
+                        np.lib.format.write_array_header_1_0(files[1].stream, {
+                            "descr": "<f4", "fortran_order": False,
+                            "shape": (batch.column("vectors")[begin].as_py(), dim)})
+                    part = batch.slice(begin, end - begin)
+                    files[0].stream.write("".join(f"{i}\n" for i in part.column("id").to_pylist()).encode())
+                    files[1].stream.write(part.column("embedding").flatten().to_numpy().astype("<f4").tobytes())
+            if files:
+                yield publish()
+                files = ()
+        finally:
+            for file in files:
+                file.discard()
+    return run
+
+
+def write_embedding_matrices(vectors: DataFrame, root: str, dim: int = 64) -> int:
+    """Write ``id, shard, embedding`` as one matrix and one id list per shard; returns the shards written.
+
+    Every embedding has ``dim`` values. A rerun replaces the files of the
+    shards it holds. A task that fails publishes no matrix without its ids.
+    """
+    sizes = vectors.groupBy("shard").agg(F.count("*").alias("vectors"))
+    rows = vectors.join(sizes, "shard").select("shard", "id", "embedding", "vectors")
+    return rows.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(
+        _write_shards(root.rstrip("/"), dim), "shard string").count()

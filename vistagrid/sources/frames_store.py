@@ -12,11 +12,13 @@ turn a folder such as ``geo_part=00`` into the integer 0.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vistagrid.session import work_dir
+from vistagrid.sources.file_io import Replacement
 
 DEFAULT_PART_LENGTH = 2
 
@@ -115,27 +117,25 @@ EXPORT_DDL = "path string, id string, kind string, bytes bigint"
 def _write_pairs(batches):
     """Write ``{root}/{shard}/{id}.jpg`` and ``.json`` for every row of each batch.
 
-    Each file is written under a temporary name and renamed into place, the
-    image before its sidecar, so a reader that keys on the sidecar never sees
-    half a pair; a retried task rewrites the same names.
+    Both files are complete under names of their own before either is moved
+    into place, the image first, so a reader that keys on the sidecar never
+    sees half a pair; a retried task rewrites the same names.
     """
-    import os
-
-    import pandas as pd
-
     for pdf in batches:
         out = []
         for row in pdf.itertuples(index=False):
-            root = row.root[5:] if row.root.startswith("file:") else row.root
-            folder = os.path.join(root, row.shard)
-            os.makedirs(folder, exist_ok=True)
-            for kind, data in (("jpg", bytes(row.image or b"")), ("json", row.body.encode())):
-                path = os.path.join(folder, f"{row.id}.{kind}")
-                tmp = f"{path}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, path)
-                out.append((path, row.id, kind, len(data)))
+            files = []
+            try:
+                for kind, data in (("jpg", bytes(row.image or b"")), ("json", row.body.encode())):
+                    path = f"{row.root}/{row.shard}/{row.id}.{kind}"
+                    files.append(Replacement(path))
+                    files[-1].stream.write(data)
+                    out.append((path, row.id, kind, len(data)))
+                for file in files:
+                    file.publish()
+            finally:
+                for file in files:
+                    file.discard()
         yield pd.DataFrame(out, columns=["path", "id", "kind", "bytes"])
 
 
