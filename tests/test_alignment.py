@@ -8,19 +8,20 @@ import numpy as np
 import pytest
 
 from vistagrid.operators import alignment as A
+from vistagrid.operators import checkpoints as C
 from vistagrid.plans import training
+from vistagrid.sources.tables import read_table
 
 
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(6, 16))
-    v = rng.normal(size=(6, 64))
-    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v = rng.normal(size=(6, 147))
     w = A.init_weights(3)
     _, g = A.loss_and_grad(x, v, w)
     flat = A.flatten(w)
     num = np.zeros_like(flat)
-    for i in rng.choice(flat.size, 40, replace=False):
+    for i in rng.choice(flat.size, 80, replace=False):
         step = np.zeros_like(flat)
         step[i] = 1e-6
         up = A.loss_and_grad(x, v, A.unflatten(flat + step))[0]
@@ -42,9 +43,11 @@ def test_resume_equals_uninterrupted(spark, small_dir):
 
 
 def test_stored_run_continues_after_its_checkpoint(spark, small_dir):
-    run = training.default_run(spark, small_dir)
-    plan = {r["run_id"]: r for r in training.resume_training(spark, small_dir).collect()}
-    start = plan[run]["resume_epoch"]
+    # Both encoders' tensors must be complete in the epoch that a run continues from.
+    stored = read_table(spark, small_dir, "model_tensors").unionByName(
+        read_table(spark, small_dir, "image_head_tensors"))
+    latest = C.latest_complete(stored, A.TENSORS).orderBy("run_id").first()
+    start = latest["checkpoint_epoch"] + 1
     log = training.train_alignment(spark, small_dir, output_dir=tempfile.mkdtemp(prefix="align-"),
-                                   run_id=run, epochs=start + 1).collect()
-    assert [r["epoch"] for r in log] == [start]
+                                   run_id=latest["run_id"], epochs=start + 1).collect()
+    assert [r["epoch"] for r in log] == [start] and log[0]["pairs"] > 0

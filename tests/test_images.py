@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from vistagrid.operators import images as IM
-from vistagrid.plans.images import preprocess_image_rows, preprocess_images
+from vistagrid.plans.images import (extract_frame_embeddings, latest_image_encoder, prepare_training_samples,
+                                    preprocess_image_rows, preprocess_images)
 
 
 def _png(rgb: np.ndarray) -> bytes:
@@ -51,13 +52,24 @@ def test_resample_rows_sum_to_one():
         assert w.sum(axis=1) == pytest.approx(np.ones(n_out))
 
 
-def test_encoder_gives_unit_vectors():
-    enc = IM.patch_pool_encoder()
-    t = np.random.default_rng(0).normal(size=(5, 3, 224, 224)).astype(np.float32)
-    e = enc(t)
-    assert e.shape == (5, 64)
-    assert np.linalg.norm(e, axis=1) == pytest.approx(np.ones(5), abs=1e-6)
-    assert np.array_equal(enc(t), e)
+def test_frames_with_a_photo_get_samples_and_one_unit_embedding(spark, small_dir):
+    samples = prepare_training_samples(spark, small_dir).collect()
+    assert len(samples) >= 20 and len({r["json_path"] for r in samples}) == len(samples)
+    assert all(len(r["image"]) == 3 * 32 * 32 and 0 <= min(r["image"]) <= max(r["image"]) <= 1 for r in samples)
+    name, weights = latest_image_encoder(spark, small_dir)
+    got = {r["id"]: r for r in extract_frame_embeddings(spark, small_dir).collect()}
+    assert set(got) == {r["id"] for r in samples}
+    assert all(r["encoder"] == name for r in got.values())
+    # A linear encoder over square means of a normalised image, computed here from the larger tensor.
+    photos = {r["path"][:-4] + ".json": r["tensor"] for r in preprocess_images(spark, small_dir).filter(
+        "status = 'ok' and path like '%.jpg'").collect()}
+    want = {}
+    for r in sorted(samples, key=lambda r: r["json_path"], reverse=True):
+        squares = np.asarray(photos[r["json_path"]]).reshape(3, 7, 32, 7, 32).mean(axis=(2, 4)).ravel()
+        y = weights["image_head.weight"] @ squares + weights["image_head.bias"]
+        want[r["id"]] = y / np.linalg.norm(y)
+    for i, y in want.items():
+        assert np.asarray(got[i]["embedding"]) == pytest.approx(y, abs=1e-4)
 
 
 def test_every_path_gets_a_row_and_photos_decode(spark, small_dir):

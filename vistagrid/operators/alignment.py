@@ -1,4 +1,4 @@
-"""Data-parallel contrastive training of the pose encoder against image embeddings.
+"""Data-parallel contrastive training of the pose encoder and the image encoder.
 
 Every step takes one batch per rank (the batches of ``assign_batches`` with
 the same local number), computes each batch's loss and gradient on the
@@ -12,22 +12,24 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from vistagrid.operators.checkpoints import MODEL_TENSORS, OPTIMIZER_PREFIXES
+from vistagrid.operators.checkpoints import IMAGE_TENSORS, MODEL_TENSORS, OPTIMIZER_PREFIXES
 from vistagrid.operators.training import NORM_FLOOR, TEMPERATURE
 
 SHAPES = {"pose_mlp.0.weight": (32, 16), "pose_mlp.0.bias": (32,),
-          "pose_mlp.2.weight": (64, 32), "pose_mlp.2.bias": (64,)}
+          "pose_mlp.2.weight": (64, 32), "pose_mlp.2.bias": (64,),
+          "image_head.weight": (64, 147), "image_head.bias": (64,)}
+TENSORS = MODEL_TENSORS + IMAGE_TENSORS
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPS = 1e-8
 
 
 def flatten(w: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([w[n].ravel() for n in MODEL_TENSORS])
+    return np.concatenate([w[n].ravel() for n in TENSORS])
 
 
 def unflatten(flat: np.ndarray) -> dict[str, np.ndarray]:
     out, pos = {}, 0
-    for n in MODEL_TENSORS:
+    for n in TENSORS:
         size = int(np.prod(SHAPES[n]))
         out[n] = flat[pos:pos + size].reshape(SHAPES[n])
         pos += size
@@ -40,16 +42,25 @@ def init_weights(seed: int = 0) -> dict[str, np.ndarray]:
             for n, s in SHAPES.items()}
 
 
-def loss_and_grad(x: np.ndarray, v: np.ndarray, w: dict[str, np.ndarray],
+def _unit(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows scaled to unit length, and their lengths."""
+    n = np.maximum(np.sqrt((y * y).sum(1, keepdims=True)), NORM_FLOOR)
+    return y / n, n
+
+
+def loss_and_grad(x: np.ndarray, squares: np.ndarray, w: dict[str, np.ndarray],
                   temperature: float = TEMPERATURE) -> tuple[float, dict[str, np.ndarray]]:
-    """Symmetric contrastive loss of one batch and its gradient w.r.t. the pose encoder."""
+    """Symmetric contrastive loss of one batch and its gradient w.r.t. both encoders.
+
+    ``x`` holds flattened poses, ``squares`` the image encoder's inputs.
+    """
     b = len(x)
     x = x.astype(np.float32).astype(np.float64)
     z1 = x @ w["pose_mlp.0.weight"].T + w["pose_mlp.0.bias"]
     h = np.maximum(0.0, z1)
     y = h @ w["pose_mlp.2.weight"].T + w["pose_mlp.2.bias"]
-    n = np.maximum(np.sqrt((y * y).sum(1, keepdims=True)), NORM_FLOOR)
-    p = y / n
+    p, n = _unit(y)
+    v, m = _unit(squares @ w["image_head.weight"].T + w["image_head.bias"])
     logits = v @ p.T / temperature
     rmax = logits.max(1, keepdims=True)
     rexp = np.exp(logits - rmax)
@@ -65,7 +76,10 @@ def loss_and_grad(x: np.ndarray, v: np.ndarray, w: dict[str, np.ndarray],
     d_logits = 0.5 * ((srow - eye) + (scol - eye)) / b
     dp = d_logits.T @ v / temperature
     dy = (dp - p * (p * dp).sum(1, keepdims=True)) / n
-    grads = {"pose_mlp.2.weight": dy.T @ h, "pose_mlp.2.bias": dy.sum(0)}
+    dv = d_logits @ p / temperature
+    du = (dv - v * (v * dv).sum(1, keepdims=True)) / m
+    grads = {"pose_mlp.2.weight": dy.T @ h, "pose_mlp.2.bias": dy.sum(0),
+             "image_head.weight": du.T @ squares, "image_head.bias": du.sum(0)}
     dz1 = (dy @ w["pose_mlp.2.weight"]) * (z1 > 0)
     grads["pose_mlp.0.weight"] = dz1.T @ x
     grads["pose_mlp.0.bias"] = dz1.sum(0)
@@ -73,13 +87,13 @@ def loss_and_grad(x: np.ndarray, v: np.ndarray, w: dict[str, np.ndarray],
 
 
 def batch_gradients(weights: dict[str, np.ndarray], temperature: float = TEMPERATURE):
-    """Grouped function: one batch of (x, v) rows to (n, loss, flattened gradient)."""
+    """Grouped function: one batch of (x, squares) rows to (n, loss, flattened gradient)."""
     w = {k: np.array(v) for k, v in weights.items()}
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["x"]])
-        v = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["v"]])
-        loss, g = loss_and_grad(x, v, w, temperature)
+        squares = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["squares"]])
+        loss, g = loss_and_grad(x, squares, w, temperature)
         return pd.DataFrame({"n": [len(pdf)], "loss": [loss], "grad": [flatten(g)]})
 
     return run
@@ -106,7 +120,7 @@ class Adam:
 def checkpoint_rows(run_id: str, epoch: int, w: dict, opt: Adam, loss: float) -> list[tuple]:
     """Model and optimizer tensors as rows of the checkpoint table."""
     rows = [(run_id, epoch, "model", n, list(SHAPES[n]), w[n].ravel().tolist(), loss, opt.t)
-            for n in MODEL_TENSORS]
+            for n in TENSORS]
     for prefix, state in zip(OPTIMIZER_PREFIXES, (opt.m, opt.v)):
         for n, a in unflatten(state).items():
             rows.append((run_id, epoch, "optimizer", prefix + n, list(SHAPES[n]),

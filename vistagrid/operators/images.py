@@ -14,18 +14,23 @@ mean and divide by the standard deviation, channels first.
 from __future__ import annotations
 
 import hashlib
-import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, FloatType
+
+from vistagrid.sources.file_io import Replacement
 
 SIZE = 224
 # Per-channel mean and standard deviation (red, green, blue) of the normalisation.
 MEAN = (0.485, 0.456, 0.406)
 STD = (0.229, 0.224, 0.225)
-PATCH = 16
+# Squares per side whose means the image encoder takes.
+SQUARES = 7
 ROWS_PER_BATCH = 64
 
 
@@ -40,23 +45,28 @@ def _resample_matrix(n_in: int, n_out: int) -> np.ndarray:
     return w
 
 
-def to_tensor(bgr: bytes, height: int, width: int, channels: int, size: int = SIZE) -> np.ndarray:
-    """Channel-first normalised float32 tensor (3, size, size) from decoded BGR(A) bytes."""
+def to_rgb(bgr: bytes, height: int, width: int, channels: int) -> np.ndarray:
+    """Pixels (height, width, 3) from decoded BGR(A) or grey bytes; grey is repeated per channel."""
     img = np.frombuffer(bgr, dtype=np.uint8).reshape(height, width, channels)
-    if channels == 1:
-        rgb = np.repeat(img, 3, axis=2)
-    else:
-        rgb = img[:, :, 2::-1][:, :, :3]
-    x = rgb.astype(np.float64) / 255.0
-    wy, wx = _resample_matrix(height, size), _resample_matrix(width, size)
-    out = np.stack([wy @ x[:, :, c] @ wx.T for c in range(3)])
-    mean = np.asarray(MEAN)[:, None, None]
-    std = np.asarray(STD)[:, None, None]
-    return ((out - mean) / std).astype(np.float32)
+    return np.repeat(img, 3, axis=2) if channels == 1 else img[:, :, 2::-1]
+
+
+def stretched(rgb: np.ndarray, size: int) -> np.ndarray:
+    """The whole image resized to (3, size, size), values from 0 to 1."""
+    wy, wx = _resample_matrix(rgb.shape[0], size), _resample_matrix(rgb.shape[1], size)
+    return np.stack([wy @ (rgb[:, :, c] / 255.0) @ wx.T for c in range(3)])
+
+
+def normalised(rgb: np.ndarray, size: int = SIZE) -> np.ndarray:
+    """The default transform: resized, then mean and deviation of each channel taken out."""
+    mean, std = (np.asarray(v)[:, None, None] for v in (MEAN, STD))
+    return ((stretched(rgb, size) - mean) / std).astype(np.float32)
 
 
-def _file_name(path: str, content: bytes) -> str:
-    return hashlib.md5(path.encode() + b"\0" + content).hexdigest()
+def square_means(rgb: np.ndarray) -> np.ndarray:
+    """What the image encoder sees: means of 7x7 squares of each normalised channel."""
+    side = SIZE // SQUARES
+    return normalised(rgb).reshape(3, SQUARES, side, SQUARES, side).mean(axis=(2, 4))
 
 
 def stage_image_bytes(images: DataFrame, folder: str, path: str = "path",
@@ -66,21 +76,15 @@ def stage_image_bytes(images: DataFrame, folder: str, path: str = "path",
     Returns (path, file) pairs; file names are a hash of path and bytes, so a
     retried task rewrites the same file.
     """
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-
     def write(batches):
         for batch in batches:
             names = []
-            os.makedirs(local, exist_ok=True)
             for p, data in zip(batch.column(path).to_pylist(), batch.column(content).to_pylist()):
                 data = data or b""
-                name = _file_name(p, data)
-                target = os.path.join(local, name)
-                tmp = f"{target}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(data)
-                os.replace(tmp, target)
-                names.append(name)
+                names.append(hashlib.md5(p.encode() + b"\0" + data).hexdigest())
+                file = Replacement(f"{folder}/{names[-1]}")
+                file.stream.write(data)
+                file.publish()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(path), pa.array(names, pa.string())], names=["path", "file"])
 
@@ -95,68 +99,41 @@ def decode_files(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
 
 
-def _tensors(size: int):
+def _tensors(transform):
     def run(batches):
         for big in batches:
             for start in range(0, big.num_rows, ROWS_PER_BATCH):
                 batch = big.slice(start, ROWS_PER_BATCH)
-                keys, status, tensors = [], [], []
-                for r in batch.to_pylist():
-                    keys.append(r["path"])
-                    if r["height"] is None or r["height"] <= 0 or not r["data"]:
-                        status.append("undecodable")
-                        tensors.append(None)
-                        continue
-                    t = to_tensor(r["data"], r["height"], r["width"], r["channels"], size)
-                    status.append("ok")
-                    tensors.append(t.ravel())
-                arr = pa.array([None if t is None else t for t in tensors],
-                               pa.list_(pa.float32()))
+                tensors = [np.asarray(transform(to_rgb(r["data"], r["height"], r["width"], r["channels"])),
+                                      dtype=np.float32).ravel()
+                           if r["data"] and r["height"] > 0 else None for r in batch.to_pylist()]
+                status = ["undecodable" if t is None else "ok" for t in tensors]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.string()), pa.array(status, pa.string()), arr],
-                    names=["path", "status", "tensor"])
+                    [batch.column("path"), pa.array(status, pa.string()),
+                     pa.array(tensors, pa.list_(pa.float32()))], names=["path", "status", "tensor"])
     return run
 
 
-def preprocess(decoded: DataFrame, size: int = SIZE) -> DataFrame:
-    """(path, status, tensor): 'ok' with a flattened (3, size, size) tensor, or 'undecodable'."""
-    return decoded.select("path", "height", "width", "channels", "data").mapInArrow(
-        _tensors(size), "path string, status string, tensor array<float>")
-
-
-def patch_pool_encoder(dim: int = 64, seed: int = 0, size: int = SIZE, patch: int = PATCH):
-    """A fixed encoder: mean of each 16x16 patch per channel, a seeded linear map, unit length."""
-    cells = size // patch
-    rng = np.random.default_rng(seed)
-    proj = rng.normal(size=(3 * cells * cells, dim)) / np.sqrt(3 * cells * cells)
+def preprocess(decoded: DataFrame, transform=normalised) -> DataFrame:
+    """(path, status, tensor): 'ok' with what ``transform`` makes of the image, or 'undecodable'.
 
-    def encode(t: np.ndarray) -> np.ndarray:
-        x = t.reshape(len(t), 3, cells, patch, cells, patch).mean(axis=(3, 5)).reshape(len(t), -1)
-        y = x @ proj
-        n = np.maximum(np.sqrt((y * y).sum(axis=1, keepdims=True)), 1e-12)
-        return (y / n).astype(np.float32)
-
-    return encode
+    ``transform`` takes the RGB pixels (height, width, 3) and returns an array
+    or list of numbers, which is stored flattened.
+    """
+    return decoded.select("path", "height", "width", "channels", "data").mapInArrow(
+        _tensors(transform), "path string, status string, tensor array<float>")
 
 
-def _embed(encoder, size: int):
-    def run(batches):
-        for big in batches:
-            for start in range(0, big.num_rows, ROWS_PER_BATCH):
-                batch = big.slice(start, ROWS_PER_BATCH)
-                if batch.num_rows == 0:
-                    continue
-                flat = batch.column("tensor").flatten().to_numpy(zero_copy_only=False)
-                t = np.asarray(flat, dtype=np.float32).reshape(batch.num_rows, 3, size, size)
-                emb = encoder(t)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("path"),
-                     pa.array(list(emb), pa.list_(pa.float32()))], names=["path", "embedding"])
-    return run
+def image_embedder(weights: dict[str, np.ndarray]):
+    """A vectorised column function: square means of an image to its unit embedding."""
+    w, b = weights["image_head.weight"], weights["image_head.bias"]
 
+    @pandas_udf(ArrayType(FloatType()))
+    def embed(squares: pd.Series) -> pd.Series:
+        if squares.empty:
+            return pd.Series([], dtype=object)
+        y = np.stack(squares.to_list()).astype(np.float64) @ w.T + b
+        y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
+        return pd.Series(list(y.astype(np.float32)))
 
-def embed(tensors: DataFrame, encoder=None, size: int = SIZE) -> DataFrame:
-    """(path, embedding) for every 'ok' tensor, encoded in batches of 64 images."""
-    encoder = encoder or patch_pool_encoder(size=size)
-    ok = tensors.filter(F.col("status") == "ok").select("path", "tensor")
-    return ok.mapInArrow(_embed(encoder, size), "path string, embedding array<float>")
+    return embed

@@ -1,68 +1,112 @@
-"""Jobs over frame images: decode and normalise, and encode into stored embeddings."""
+"""Jobs over frame images: decode and transform them, and encode them into stored embeddings."""
 
 from __future__ import annotations
 
 import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vistagrid.operators import checkpoints as C
+from vistagrid.operators import files as FF
 from vistagrid.operators import images as IM
-from vistagrid.plans.files import file_frames
 from vistagrid.sources import frames_store, vector_store
 from vistagrid.sources.tables import read_table
 
-ENCODER_NAME = "patch-pool-64"
+SAMPLE_SIZE = 32
 
 
 def preprocess_image_rows(spark: SparkSession, images: DataFrame,
-                          work_folder: str | None = None, size: int = IM.SIZE) -> DataFrame:
+                          work_folder: str | None = None, transform=IM.normalised) -> DataFrame:
     """(path, status, tensor) for rows of (path, content) holding encoded image bytes."""
     folder = work_folder or frames_store.job_output(spark, "staged_images")
     staged = frames_store.materialize(IM.stage_image_bytes(images, folder), f"{folder}-index")
+    if staged.isEmpty():
+        return spark.createDataFrame([], "path string, status string, tensor array<float>")
     # The image source skips empty files; they still get a row.
     decoded = staged.join(IM.decode_files(spark, folder), "file", "left")
-    return IM.preprocess(decoded, size)
+    return IM.preprocess(decoded, transform)
+
+
+def newest_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest image file of every path; files sent again later replace the earlier ones."""
+    files = read_table(spark, tables_dir, "frame_images").unionByName(
+        read_table(spark, tables_dir, "frame_photos"))
+    newest = files.groupBy("path").agg(F.max_by(
+        F.struct("modified_at", "length", "content"), F.struct("modified_at", "length", "content")).alias("f"))
+    return newest.select("path", "f.*")
 
 
 def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode, resize to 224x224 and normalise the newest image file of every path.
 
-    Files sent again later replace the earlier ones. Files that do not decode
-    get status 'undecodable' and no tensor.
+    Files that do not decode get status 'undecodable' and no tensor.
     """
-    files = read_table(spark, tables_dir, "frame_images").unionByName(
-        read_table(spark, tables_dir, "frame_photos"))
-    newest = files.groupBy("path").agg(
-        F.max_by("content", F.struct("modified_at", "length", "content")).alias("content"))
-    return preprocess_image_rows(spark, newest)
+    return preprocess_image_rows(spark, newest_images(spark, tables_dir))
 
 
-def extract_embeddings(spark: SparkSession, frames: DataFrame, output_dir: str | None = None,
-                       encoder=None, encoder_name: str = ENCODER_NAME) -> DataFrame:
-    """Encode frame images into unit embeddings and merge them into the per-shard store.
+def frame_tensors(spark: SparkSession, tables_dir: str, transform,
+                  output_dir: str | None = None) -> DataFrame:
+    """Accepted image and sidecar pairs with what ``transform`` makes of their newest image.
 
-    ``frames`` has id, shard, json_path and image bytes; one image per id is
-    encoded (the smallest json_path). Frames whose image does not decode get
-    no embedding. Returns the stored rows of the ids encoded in this run.
+    Returns json_path, id, shard, geohash, pose and ``image``. Pairs whose image does not
+    decode are left out and listed in ``{output_dir}/undecodable``.
     """
-    out = output_dir or frames_store.job_output(spark, "extracted_vectors")
-    one = frames.groupBy("id").agg(F.min_by(F.struct("shard", "json_path", "image"),
-                                            F.col("json_path")).alias("r")).select(
-        "id", "r.shard", "r.json_path", "r.image")
-    tensors = preprocess_image_rows(
-        spark, one.select(F.col("json_path").alias("path"), F.col("image").alias("content")))
-    emb = IM.embed(tensors, encoder)
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    rows = emb.join(one.select("id", "shard", F.col("json_path").alias("path")), "path").select(
-        "id", "shard", "embedding", F.lit(encoder_name).alias("encoder"),
-        F.lit(now).cast("timestamp").alias("extracted_at"))
-    vector_store.merge_into_store(spark, rows, f"{out}/vectors")
-    return vector_store.read_store(spark, f"{out}/vectors").filter(
-        F.col("encoder") == encoder_name)
+    out = output_dir or frames_store.job_output(spark, "frame_tensors")
+    frames = FF.accepted_file_frames(FF.classify_file_pairs(
+        read_table(spark, tables_dir, "frame_sidecars"), newest_images(spark, tables_dir)))
+    tensors = frames_store.materialize(preprocess_image_rows(spark, frames.select(
+        F.col("json_path").alias("path"), F.col("image").alias("content")), transform=transform), f"{out}/tensors")
+    tensors.filter("status <> 'ok'").select(F.col("path").alias("json_path")).write.mode(
+        "overwrite").parquet(f"{out}/undecodable")
+    return frames.select("json_path", "id", "shard", "geohash", "pose").join(
+        tensors.filter("status = 'ok'").select(F.col("path").alias("json_path"), F.col("tensor").alias("image")),
+        "json_path")
+
+
+def small_image(rgb: np.ndarray) -> np.ndarray:
+    """The whole image stretched to 32x32, values from 0 to 1."""
+    return IM.stretched(rgb, SAMPLE_SIZE)
 
 
-def extract_frame_embeddings(spark: SparkSession, tables_dir: str,
+def prepare_training_samples(spark: SparkSession, tables_dir: str, transform=small_image,
                              output_dir: str | None = None) -> DataFrame:
-    """Encode the image of every ingested file frame and store the embeddings per shard."""
-    return extract_embeddings(spark, file_frames(spark, tables_dir), output_dir)
+    """One sample per frame file: id, geohash, pose and its image as ``transform`` returns it.
+
+    ``transform`` takes RGB pixels (height, width, 3); ``operators.images.normalised``
+    gives the 224x224 tensor of :func:`preprocess_images`.
+    """
+    return frame_tensors(spark, tables_dir, transform, output_dir).select(
+        "json_path", "id", "geohash", F.col("pose").cast("array<array<float>>").alias("pose"), "image")
+
+
+def latest_image_encoder(spark: SparkSession, tables_dir: str) -> tuple[str, dict[str, np.ndarray]]:
+    """Name and weights of the trained image encoder: the smallest run's latest complete checkpoint."""
+    latest = C.latest_model_weights(read_table(spark, tables_dir, "image_head_tensors"), C.IMAGE_TENSORS)
+    first = latest.agg(F.min("run_id")).first()[0]
+    rows = latest.filter(F.col("run_id") == first).collect()
+    if not rows:
+        raise ValueError("no complete image encoder checkpoint")
+    return f"{first}/{rows[0]['epoch']}", {r["name"]: np.asarray(r["values"]).reshape(r["shape"]) for r in rows}
+
+
+def extract_frame_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                             encoder: tuple[str, dict[str, np.ndarray]] | None = None) -> DataFrame:
+    """Encode frame images with a trained encoder and merge the unit vectors into the per-shard store.
+
+    An id with several frame files gets the embedding of the smallest json_path whose
+    image decodes. ``encoder`` is a name and its weights (default: the latest stored
+    one). Returns the stored rows of that encoder.
+    """
+    out = output_dir or frames_store.job_output(spark, "extracted_vectors")
+    name, weights = encoder or latest_image_encoder(spark, tables_dir)
+    frames = FF.one_row_per_frame_id(
+        frame_tensors(spark, tables_dir, IM.square_means, out).select("json_path", "id", "shard", "image"))
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    rows = frames.select("id", "shard", IM.image_embedder(weights)("image").alias("embedding"),
+                         F.lit(name).alias("encoder"), F.lit(now).cast("timestamp").alias("extracted_at"))
+    vector_store.merge_into_store(spark, rows, f"{out}/vectors")
+    if not frames_store.path_exists(spark, f"{out}/vectors"):
+        return rows
+    return vector_store.read_store(spark, f"{out}/vectors").filter(F.col("encoder") == name)

@@ -22,7 +22,9 @@ from vistagrid.operators import alignment as A
 from vistagrid.operators.files import one_row_per_frame_id
 from vistagrid.operators.ordering import with_positions
 from vistagrid.operators.vectors import l2_normalize, with_quality
+from vistagrid.operators.images import square_means
 from vistagrid.plans.files import file_frames
+from vistagrid.plans.images import frame_tensors
 from vistagrid.plans.vectors import current_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
@@ -202,60 +204,49 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
                     run_id: str = "alignment", epochs: int = EPOCHS,
                     batch_size: int = BATCH_SIZE, world_size: int = WORLD_SIZE,
                     seed: int = SEED, lr: float = 1e-4) -> DataFrame:
-    """Train the pose encoder so each frame's pose embedding matches its stored image
-    embedding, with the symmetric in-batch contrastive loss, data-parallel over
+    """Train the pose and image encoders so that the two embeddings of a frame match,
+    with the symmetric in-batch contrastive loss, data-parallel over
     ``world_size`` ranks, checkpointed every epoch.
 
-    Training pairs are the file frames (one per id) that have a usable stored
-    vector. A run restarts from its latest complete checkpoint under
-    ``output_dir``; a new run starts from the smallest stored run's weights,
-    or from seeded random weights when none is stored; a ``run_id`` found in
-    the stored ``model_tensors`` continues from its latest complete checkpoint
-    (weights and optimizer state) at the next epoch. Returns the run log (one
-    row per epoch) as stored.
+    Samples are the file frames (one per id) whose image decodes; each image is
+    decoded once and kept as the image encoder's inputs. A run restarts from its
+    latest complete checkpoint under ``output_dir``, or else from the one in the
+    stored tensor tables (weights and optimizer state), at the next epoch. A new run
+    starts from the smallest stored run's weights, or from seeded random weights
+    when none is stored. Returns the run log (one row per epoch) as stored.
     """
-
-
-
     out = output_dir or frames_store.job_output(spark, "alignment")
     ckpt_path, log_path = f"{out}/checkpoints", f"{out}/run_log"
-    start_epoch, opt, weights = 0, None, None
+    stored = _tensors(spark, tables_dir).unionByName(read_table(spark, tables_dir, "image_head_tensors"))
 
-    def restore(tensors: DataFrame):
+    def restore(tensors: DataFrame, run: str):
         """Weights, Adam state and next epoch of the run's latest complete checkpoint."""
-        run = tensors.filter(F.col("run_id") == run_id)
-        latest = C.latest_complete(run).collect()
-        if not latest:
+        rows = tensors.filter(F.col("run_id") == run)
+        latest = C.latest_complete(rows, A.TENSORS).first()
+        if latest is None:
             return None
-        epoch = latest[0]["checkpoint_epoch"]
-        rows = C.distinct_tensors(run.filter(F.col("epoch") == epoch)).collect()
-        arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in rows}
-        w = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.SHAPES}
-        m = np.concatenate([arrays["exp_avg." + n].ravel() for n in A.SHAPES])
-        v = np.concatenate([arrays["exp_avg_sq." + n].ravel() for n in A.SHAPES])
-        return w, A.Adam(m.size, lr, m, v, int(latest[0]["step"])), epoch + 1
-
-    # This job's own checkpoints come first; otherwise a run that the stored
-    # checkpoint table already holds continues from its latest complete epoch.
+        epoch = latest["checkpoint_epoch"]
+        arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64)
+                  for r in C.distinct_tensors(rows.filter(F.col("epoch") == epoch)).collect()}
+        w = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.TENSORS}
+        m, v = (np.concatenate([arrays[prefix + n] for n in A.TENSORS]) for prefix in C.OPTIMIZER_PREFIXES)
+        return w, A.Adam(m.size, lr, m, v, int(latest["step"])), epoch + 1
+
     restored = None
     if frames_store.path_exists(spark, ckpt_path):
-        restored = restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path))
+        restored = restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path), run_id)
+    restored = restored or restore(stored, run_id)
     if restored is None:
-        restored = restore(_tensors(spark, tables_dir))
-    if restored is not None:
-        weights, opt, start_epoch = restored
-    if weights is None:
-        base = default_run(spark, tables_dir)
-        weights = (load_weights(spark, tables_dir, [base])[base][1] if base
-                   else A.init_weights(seed))
-        opt = A.Adam(A.flatten(weights).size, lr)
+        base = C.latest_complete(stored, A.TENSORS).agg(F.min("run_id")).first()[0]
+        weights = restore(stored, base)[0] if base else A.init_weights(seed)
+        restored = weights, A.Adam(A.flatten(weights).size, lr), 0
+    weights, opt, start_epoch = restored
     params = A.flatten(weights)
 
-    frames = one_row_per_frame_id(_pose_rows(spark, tables_dir)).select(
-        "id", F.flatten("pose").alias("x"))
-    images = _normalized_usable(spark, tables_dir).select(
-        "id", F.transform("embedding", lambda e: e.cast("double")).alias("v"))
-    samples = cut_lineage(frames.join(images, "id"))
+    frames = one_row_per_frame_id(frame_tensors(spark, tables_dir, square_means).select(
+        "id", "json_path", "pose", "image"))
+    samples = cut_lineage(frames.select("id", F.flatten("pose").alias("x"),
+                                        F.col("image").cast("array<double>").alias("squares")))
     for epoch in range(start_epoch, epochs):
         t0 = time.time()
         batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size,
@@ -266,9 +257,9 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
         step = F.floor(F.col("batch_id") / world_size)
         (batches.join(samples, "id").select(
             "batch_id", step.alias("step"), F.floor(step / STEPS_PER_BLOCK).alias("block"),
-            "x", "v").write.mode("overwrite").partitionBy("block").parquet(epoch_path))
+            "x", "squares").write.mode("overwrite").partitionBy("block").parquet(epoch_path))
         staged = spark.read.schema(
-            "batch_id bigint, step bigint, x array<double>, v array<double>, block bigint"
+            "batch_id bigint, step bigint, x array<double>, squares array<double>, block bigint"
         ).parquet(epoch_path)
         last_step = staged.agg(F.max("step")).first()[0]
         n_steps = 0 if last_step is None else last_step + 1

@@ -34,6 +34,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "values array<double>, loss double, step bigint"
     ),
 }
+TABLE_SCHEMAS["image_head_tensors"] = TABLE_SCHEMAS["model_tensors"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
