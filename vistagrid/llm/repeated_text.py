@@ -34,7 +34,7 @@ from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, Str
 
 from vistagrid.llm.hashing import as_bytes, mix, running_hash, span_hash
 from vistagrid.llm.suffix_array import repeated_starts
-from vistagrid.session import cut_lineage, work_dir
+from vistagrid.session import work_dir
 
 LENGTH = 200
 ANCHOR = 32
@@ -218,7 +218,7 @@ def _unpacked(batch: pa.RecordBatch):
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back."""
     path = f"{work_dir(df.sparkSession, name)}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -259,11 +259,11 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same_text = lambda a, b: a["node"].eqNullSafe(b["node"]) & (a["mark"] == b["mark"])
     packed = texts.mapInArrow(_pack, StructType(key + [
         StructField("text", BinaryType()), StructField("size", LongType())]))
-    pieces = cut_lineage(packed.join(wanted, same_text(packed, wanted)).select("text", "size", "runs").mapInArrow(
+    pieces = _stored(packed.join(wanted, same_text(packed, wanted)).select("text", "size", "runs").mapInArrow(
         _cut_pieces(length), StructType([
             StructField("anchor", LongType()), StructField("run", LongType()), StructField("copies", LongType()),
             StructField("offset", IntegerType()), StructField("core", LongType()),
-            StructField("before", BinaryType()), StructField("after", BinaryType())])))
+            StructField("before", BinaryType()), StructField("after", BinaryType())])), "pieces")
     distinct = pieces.groupBy("core", "before", "after").agg(F.sum("copies").alias("copies"))
     judged = distinct.repartition("core").sortWithinPartitions("core").mapInArrow(
         _judge_pieces(), StructType([
