@@ -177,6 +177,26 @@ def test_languages(spark):
     assert train_languages(table(spark, [(1, "text")])) is None
 
 
+def test_unlearned_languages_are_rejected(spark):
+    # Sentences made up for the test, and random letters.
+    words = {
+        "en": "the house stands near old river and children were playing with their father while mother is reading "
+              "this morning they have been walking through what should be another quiet street".split(),
+        "de": "das haus steht nahe dem alten fluss und die kinder spielten mit ihrem vater wobei mutter gerade liest "
+              "heute morgen sind sie durch eine andere ruhige strasse gegangen welche schön ist".split(),
+        "fi": "talo seisoo vanhan joen lähellä ja lapset leikkivät isänsä kanssa kun äiti lukee kirjaa tänä aamuna he "
+              "kävelivät toisen hiljaisen kadun läpi joka oli kaunis".split()}
+    draw = random.Random(5)
+    text = lambda lang: " ".join(draw.choices(words[lang], k=draw.choice([8, 40, 150])))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    # One text in another language than its label says must not make that language a known one.
+    model = train_languages(table(spark, rows + [(999, text("fi"), "en")]))
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz   ", k=600)) for _ in range(10)]
+    more = [(i, text(lang)) for i, lang in enumerate(["en", "de", "fi"] * 20)] + [(100 + i, t) for i, t in enumerate(noise)]
+    got = {r["doc_id"]: r["rejected"] for r in identify_languages(table(spark, more), model).collect()}
+    assert {i for i in got if got[i]} == {*range(2, 60, 3), *range(100, 110)}
+
+
 def test_shares_and_mix(spark):
     assert share_out([100, 100, 100], [1, 2, 3]) == [50, 100, 150]
     assert share_out([10, 290], [5, 1]) == [30, 270] and share_out([0, 5], [1, 1]) == [0, 5]

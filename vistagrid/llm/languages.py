@@ -5,7 +5,8 @@ fixed number of buckets. Each language has several centroids, found by
 clustering its training vectors, so that registers of one language need not
 share one centre. A text gets the language of the centroid with the largest
 cosine similarity. It is rejected if it lies much farther from that centroid
-than any training text.
+than nearly all training texts do, after allowing for its length: a short text
+has few trigrams and so a small similarity even to its own language.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ BUCKETS = 4096
 CENTROIDS = 4
 #: Expected number of training texts drawn per language; all texts of smaller languages are used.
 SAMPLE_PER_LANGUAGE = 400
-#: A text is rejected below this share of the smallest similarity of a training text.
-SLACK = 0.1
+#: A cluster with a smaller part of a language's texts is no centroid; such texts are often labelled wrongly.
+LEAST_CLUSTER = 0.02
+#: A text is rejected below this share of the similarity that all but ``OUTLIERS`` percent of the
+#: training texts reach. With one of four languages left out of training, 0.6 to 0.8 rejects over
+#: 99 % of its texts, and under 0.5 % of unused texts in learned languages.
+SLACK, OUTLIERS = 0.7, 1
+#: Distinct trigrams at which the similarity expected of a text is 1 / sqrt(2) of a very long one's.
+HALF_LENGTH = 100
 UNDETERMINED = "und"
 
 _LETTER = np.full(256, 32, dtype=np.uint8)
@@ -64,6 +71,12 @@ class LanguageModel:
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
 
+def _expected(counts: np.ndarray) -> np.ndarray:
+    """Similarity expected of texts with so many distinct trigrams, as part of a very long text's."""
+    distinct = (counts > 0).sum(axis=1)
+    return np.sqrt(distinct / (distinct + HALF_LENGTH))
+
+
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Spherical k-means from starting points that are far apart."""
     centres = [vectors.mean(axis=0)]
@@ -78,6 +91,19 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return table
 
 
+def _registers(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Centres of clusters that are large enough; texts of smaller ones are set aside."""
+    least, left = LEAST_CLUSTER * len(vectors), vectors
+    while len(left) > len(vectors) / 2:
+        table = _cluster(left, k)
+        nearest = (left @ table.T).argmax(axis=1)
+        large = np.bincount(nearest, minlength=len(table)) >= least
+        if large[nearest].all():
+            return table[large]
+        left = left[large[nearest]]
+    return _cluster(vectors, 1)
+
+
 def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit centroids on a sample of about ``per_language`` whole texts of each language.
@@ -112,12 +138,13 @@ def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     model = LanguageModel(languages, idf.astype(np.float32), np.zeros((0, BUCKETS)), np.zeros(0, int), np.zeros(0))
     vectors = model.vectors(counts)
-    tables = [_cluster(vectors[labels == i], CENTROIDS) for i in range(len(languages))]
+    tables = [_registers(vectors[labels == i], CENTROIDS) for i in range(len(languages))]
     model.centroids = np.concatenate(tables).astype(np.float32)
     model.owner = np.repeat(np.arange(len(languages)), [len(t) for t in tables])
     similar = vectors @ model.centroids.T
     similar[model.owner[None, :] != labels[:, None]] = -1
-    model.reach = np.array([similar.max(axis=1)[labels == i].min() for i in model.owner]) * SLACK
+    relative = similar.max(axis=1) / _expected(counts)
+    model.reach = np.array([np.percentile(relative[labels == i], OUTLIERS) for i in model.owner]) * SLACK
     return model
 
 
@@ -140,11 +167,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
                 lang = np.full(len(counts), UNDETERMINED, dtype=object)
                 score, rejected = np.zeros(len(counts)), np.ones(len(counts), dtype=bool)
                 if len(known):
-                    similar = model.vectors(np.array([counts[i] for i in known], np.float32)) @ model.centroids.T
+                    table = np.array([counts[i] for i in known], np.float32)
+                    similar = model.vectors(table) @ model.centroids.T
                     best = similar.argmax(axis=1)
                     lang[known] = np.array(model.languages, dtype=object)[model.owner[best]]
                     score[known] = np.clip(similar.max(axis=1), 0, 1)
-                    rejected[known] = score[known] < model.reach[best]
+                    rejected[known] = score[known] < model.reach[best] * _expected(table)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)],
                     names=["id", "lang_pred", "score", "rejected"])
