@@ -177,6 +177,17 @@ def test_languages(spark):
     assert train_languages(table(spark, [(1, "text")])) is None
 
 
+def test_contamination_finds_short_questions(spark):
+    # Questions made up for the test, of 2 to 12 words, some of them mostly numbers.
+    asks = [prose(1000 + n, n) + "?" for n in range(2, 13)] + [
+        "Sort 12 7 9 31 8 4 55 6 by size", "What is 2 + 3 * 4?"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    rows = [(100 * i + k, f"{prose(9 * k, 20)}. {ask} {prose(9 * k + 1, 20)}") for i, ask in enumerate(asks) for k in range(8)]
+    rows.append((9999, "What is 5 + 3 * 4?"))
+    got = {(r["doc_id"], r["item_id"]) for r in find_contamination(table(spark, rows), items).collect()}
+    assert got == {(100 * i + k, i) for i in range(len(asks)) for k in range(8)}
+
+
 def test_unlearned_languages_are_rejected(spark):
     # Sentences made up for the test, and random letters.
     words = {

@@ -3,7 +3,9 @@
 Both sides are reduced to templates: numbers, units after a number, and
 capitalised words within a sentence become typed placeholders; all other words
 stay, in lower case. Documents and questions with a common template share the
-hashes of its windows, which an equality join finds.
+hashes of its windows, which an equality join finds. A window that would be
+little but placeholders keeps its words instead. A question shorter than a
+window is one window of its own length.
 
 What the placeholders stand for is compared afterwards. In a copy with changed
 parameters every value of the question is replaced by one and the same value
@@ -21,15 +23,15 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from vistagrid.llm.hashing import as_bytes, running_hash, span_hash, window_hashes
 from vistagrid.session import cut_lineage
 
-#: Words per window, and the least number of them that are no placeholders.
+#: Words per window, and the least number of them that are no placeholders in a template.
 WIDTH = 8
 LEAST_WORDS = 4
-#: Of so many neighbouring windows of a document, the one with the smallest hash is looked up.
-EVERY = 4
 #: Part of a question's words that must be found.
 COVERAGE = 0.5
 #: Largest number of question windows that is broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
+#: Bits of a hash by which windows that no question has are left out before the join.
+FILTER_BITS = 24
 
 #: Units of measurement that become placeholders after a number.
 UNITS = """
@@ -51,6 +53,7 @@ _STOP = np.isin(np.arange(256), list(b".!?:\n"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _NUMBER, _UNIT, _NAME = np.uint64(1), np.uint64(2), np.uint64(3)
+_FILTER = np.uint64((1 << FILTER_BITS) - 1)
 
 
 def _plain_hashes(words: list[str]) -> np.ndarray:
@@ -88,48 +91,70 @@ def template(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.where(number | unit | name, values, np.uint64(0))
 
 
-def _windows(every: int):
-    """Arrow function: hash, position and placeholder values of each text's windows."""
-    def of(text):
+def _windows(widths: list[int] | None, wanted: np.ndarray | None):
+    """Arrow function: hash, position, width and placeholder values of each text's windows.
+
+    Without ``widths``, windows are as wide as the text, up to ``WIDTH``. Only
+    hashes that may be among ``wanted`` are returned, if given.
+    """
+    def readings(symbols, slots, width):
+        """Hashes of all windows, where to use them, and the values behind their placeholders."""
+        words = np.where(slots != 0, slots, symbols)
+        count = np.concatenate(([0], np.cumsum(slots == 0)))
+        typed = count[width:] - count[:-width] >= LEAST_WORDS
+        yield window_hashes(symbols, width), typed, slots
+        yield window_hashes(words, width), ~typed, np.zeros_like(slots)
+
+    def of(text, seen):
         symbols, slots = template(text)
-        if len(symbols) < WIDTH:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), slots
-        hashes = window_hashes(symbols, WIDTH)
-        plain = np.concatenate(([0], np.cumsum(slots == 0)))
-        at = np.flatnonzero(plain[WIDTH:] - plain[:-WIDTH] >= LEAST_WORDS)
-        if every > 1 and len(hashes) > every:
-            near = np.lib.stride_tricks.sliding_window_view(hashes, every)
-            chosen = np.unique(np.arange(len(near)) + near.argmin(axis=1))
-            at = np.intersect1d(at, chosen, assume_unique=True)
-        return hashes[at], at, slots
+        found = []
+        for width in widths or [min(WIDTH, len(symbols))]:
+            if not 0 < width <= len(symbols):
+                continue
+            for hashes, use, values in readings(symbols, slots, width):
+                if seen is not None:
+                    use = use & seen[hashes & _FILTER]
+                at = np.flatnonzero(use)
+                if len(at):
+                    found.append((hashes[at], at, width, values))
+        return found
 
     def run(batches):
+        seen = None
+        if wanted is not None:
+            seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+            seen[wanted & _FILTER] = True
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                found = [of(t.as_py()) for t in part.column(1)]
-                sizes = [len(h) for h, _, _ in found]
+                found = [(i, *f) for i, t in enumerate(part.column(1)) for f in of(t.as_py(), seen)]
+                if not found:
+                    continue
+                sizes = [len(at) for _, _, at, _, _ in found]
                 values, lengths = [], []
-                for _, at, slots in found:
-                    rows = slots[at[:, None] + np.arange(WIDTH)] if len(at) else np.zeros((0, WIDTH), np.uint64)
+                for _, _, at, width, slots in found:
+                    rows = slots[at[:, None] + np.arange(width)]
                     filled = rows.any(axis=1)
                     values.append(rows[filled].ravel())
-                    lengths.append(filled * WIDTH)
+                    lengths.append(filled * width)
                 offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(np.repeat(np.arange(len(found)), sizes))),
-                     pa.array(np.concatenate([h for h, _, _ in found]).view(np.int64)),
-                     pa.array(np.concatenate([a for _, a, _ in found]).astype(np.int32)),
+                    [part.column(0).take(pa.array(np.repeat([f[0] for f in found], sizes))),
+                     pa.array(np.concatenate([f[1] for f in found]).view(np.int64)),
+                     pa.array(np.concatenate([f[2] for f in found]).astype(np.int32)),
+                     pa.array(np.repeat([f[3] for f in found], sizes).astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).view(np.int64)))],
-                    names=["id", "hash", "at", "slots"])
+                    names=["id", "hash", "at", "width", "slots"])
     return run
 
 
-def _template_windows(table: DataFrame, id_col: str, text_col: str, every: int) -> DataFrame:
+def _template_windows(table: DataFrame, id_col: str, text_col: str, widths: list[int] | None = None,
+                      wanted: np.ndarray | None = None) -> DataFrame:
     rows = table.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(_windows(every), StructType([
+    return rows.mapInArrow(_windows(widths, wanted), StructType([
         StructField("id", rows.schema["id"].dataType), StructField("hash", LongType()),
-        StructField("at", IntegerType()), StructField("slots", ArrayType(LongType()))]))
+        StructField("at", IntegerType()), StructField("width", IntegerType()),
+        StructField("slots", ArrayType(LongType()))]))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -140,17 +165,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     Returns a row per document and question: ``id_col``, ``item_col``,
     ``coverage`` (part of the question's words found in the document, at least
     ``coverage``) and ``exact`` (true if all numbers, units and names are those
-    of the question). Null or empty texts and questions of fewer than eight
-    words match nothing. Repeated rows count as one document or question. Other
+    of the question). Questions of fewer than eight words must be found whole.
+    Null texts and texts without words match nothing. Repeated rows count as one document or question. Other
     columns are ignored.
     """
-    asked = cut_lineage(_template_windows(benchmark, item_col, item_text_col, 1).select(
-        F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")).distinct())
-    lengths = asked.groupBy("item").agg((F.max("item_at") + WIDTH).alias("n_words"))
+    asked = cut_lineage(_template_windows(benchmark, item_col, item_text_col).select(
+        F.col("id").alias("item"), "hash", F.col("at").alias("item_at"), "width", F.col("slots").alias("item_slots")).distinct())
+    lengths = asked.groupBy("item").agg(F.max(F.col("item_at") + F.col("width")).alias("n_words"))
+    widths = [r["width"] for r in asked.select("width").distinct().collect()]
+    wanted = None
     if asked.count() <= BROADCAST_WINDOWS:
+        wanted = np.asarray(asked.select("hash").distinct().toArrow().column("hash")).view(np.uint64)
         asked = F.broadcast(asked)
-    hits = cut_lineage(_template_windows(docs, id_col, text_col, EVERY).join(asked, "hash").select(
-        "id", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "slots", "item_slots").distinct())
+    hits = cut_lineage(_template_windows(docs, id_col, text_col, widths or [WIDTH], wanted).drop("width").join(
+        asked, "hash").select(
+        "id", "item", "item_at", "width", (F.col("at") - F.col("item_at")).alias("shift"), "slots", "item_slots").distinct())
 
     # One occurrence of a question in a document keeps its distance, up to inserted words.
     values = hits.filter(F.size("slots") > 0).select(
@@ -164,7 +193,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.bool_or(F.col("slots") != F.col("item_slots")).alias("changed"))
     kept = hits.join(odd, ["id", "item", "shift", "item_at"], "left").filter("odd is null or not odd")
     words = kept.select("id", "item", F.coalesce("changed", F.lit(False)).alias("changed"),
-                        F.explode(F.sequence(F.col("item_at"), F.col("item_at") + WIDTH - 1)).alias("word"))
+                        F.explode(F.sequence(F.col("item_at"), F.col("item_at") + F.col("width") - 1)).alias("word"))
     found = words.groupBy("id", "item").agg(F.count_distinct("word").alias("n"), F.bool_or("changed").alias("changed"))
     return found.join(lengths, "item").withColumn("coverage", F.col("n") / F.col("n_words")).filter(
         F.col("coverage") >= coverage).select(
