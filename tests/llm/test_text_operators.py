@@ -188,6 +188,15 @@ def test_contamination_finds_short_questions(spark):
     assert got == {(100 * i + k, i) for i in range(len(asks)) for k in range(8)}
 
 
+def test_contamination_finds_copies_in_any_case(spark):
+    # A question made up for the test, with a name in nearly every window.
+    ask = "One day Alice and Zoé met Carol in Dublin and bought 12 kg of apples for Erika. How many has Alice left?"
+    items = spark.createDataFrame([(1, ask)], "item_id long, text string")
+    rows = [(1, ask), (2, ask.upper()), (3, ask.lower()), (4, ask.title()), (5, ask.upper().replace("12", "17"))]
+    got = {r["doc_id"]: r["exact"] for r in find_contamination(table(spark, rows), items).collect()}
+    assert got == {1: True, 2: True, 3: True, 4: True, 5: False}
+
+
 def test_unlearned_languages_are_rejected(spark):
     # Sentences made up for the test, and random letters.
     words = {

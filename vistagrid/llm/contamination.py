@@ -4,7 +4,9 @@ Both sides are reduced to templates: numbers, units after a number, and
 capitalised words within a sentence become typed placeholders; all other words
 stay, in lower case. Documents and questions with a common template share the
 hashes of its windows, which an equality join finds. A window that would be
-little but placeholders keeps its words instead. A question shorter than a
+little but placeholders keeps its words instead. Windows with names are also
+compared with the names as plain words, so that a copy is found whatever its
+case. A question shorter than a
 window is one window of its own length.
 
 What the placeholders stand for is compared afterwards. In a copy with changed
@@ -65,6 +67,15 @@ def _plain_hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _plain_hashes(UNITS)
 
 
+def _lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes of a text in lower case, at the same places."""
+    if (data >= 128).any():
+        lower = as_bytes(data.tobytes().decode("utf-8", "replace").lower())
+        if len(lower) == len(data):
+            return lower
+    return _LOWER[data]
+
+
 def template(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Template symbol of every word, and the value behind each placeholder (0 for plain words)."""
     data = as_bytes(text)
@@ -75,7 +86,7 @@ def template(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray]:
         word[2:-2] |= _POINT[data[1:-1]] & digit[:-2] & digit[2:]
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[0::2], edges[1::2]
-    values = span_hash(running_hash(_LOWER[data]), starts, ends)
+    values = span_hash(running_hash(_lowered(data)), starts, ends)
     if not len(starts):
         return values, values
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
@@ -99,11 +110,19 @@ def _windows(widths: list[int] | None, wanted: np.ndarray | None):
     """
     def readings(symbols, slots, width):
         """Hashes of all windows, where to use them, and the values behind their placeholders."""
+        def counted(flags):
+            total = np.concatenate(([0], np.cumsum(flags)))
+            return total[width:] - total[:-width]
+        name = symbols == _NAME
         words = np.where(slots != 0, slots, symbols)
-        count = np.concatenate(([0], np.cumsum(slots == 0)))
-        typed = count[width:] - count[:-width] >= LEAST_WORDS
+        if name.any():
+            yield window_hashes(symbols, width), (counted(name) > 0) & (counted(slots == 0) >= LEAST_WORDS), slots
+            symbols, slots = np.where(name, words, symbols), np.where(name, np.uint64(0), slots)
+        # From here on, only digits and lower-case words decide, which every copy has in common.
+        typed = counted(slots == 0) >= LEAST_WORDS
         yield window_hashes(symbols, width), typed, slots
-        yield window_hashes(words, width), ~typed, np.zeros_like(slots)
+        if not typed.all():
+            yield window_hashes(words, width), ~typed, np.zeros_like(slots)
 
     def of(text, seen):
         symbols, slots = template(text)
@@ -164,8 +183,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Returns a row per document and question: ``id_col``, ``item_col``,
     ``coverage`` (part of the question's words found in the document, at least
-    ``coverage``) and ``exact`` (true if all numbers, units and names are those
-    of the question). Questions of fewer than eight words must be found whole.
+    ``coverage``) and ``exact`` (true if all numbers, units and names found are
+    those of the question). Case does not matter. Questions of fewer than eight words must be found whole.
     Null texts and texts without words match nothing. Repeated rows count as one document or question. Other
     columns are ignored.
     """
