@@ -15,7 +15,15 @@ from vistagrid.llm.mixing import mix_sources
 from vistagrid.llm.near_duplicates import near_duplicates
 from vistagrid.llm.queries import held_out
 from vistagrid.llm.sharding import assign_to_shards
-from vistagrid.session import work_dir
+from vistagrid.session import cut_lineage, work_dir
+
+#: Column that tells rows apart, as ids may be missing or repeated.
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key for every row, stored unless they have one."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -41,9 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources get their weights."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    docs = _keyed(docs)
+    copies = mix_sources(docs, id_col=ROW).filter("copies > 0").select(ROW, "copies")
+    return docs.join(copies, ROW).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy", ROW)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
