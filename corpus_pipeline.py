@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: five stages over the documents table.
 
 Each stage takes (spark, docs, tables_dir) and returns the documents that go on
-to the next one.
+to the next one. Ids may be missing or repeated, so stages decide by row: the
+first one adds a key that the mix, which repeats rows, takes away again.
 """
 
 from __future__ import annotations
@@ -27,24 +28,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or far from every language of the corpus."""
-    found = identify_languages(docs, train_languages(docs.filter(~held_out())))
-    return _without(docs, found.filter("rejected"))
+    # Each row travels as its own id, so nothing needs to be joined back.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = identify_languages(rows, train_languages(docs.filter(~held_out())), id_col="row")
+    return found.filter("not rejected").select("row.*").withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(docs, id_col=ROW).filter("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark question."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark))
+    docs = _keyed(docs)
+    return _without(docs, find_contamination(docs, benchmark, id_col=ROW))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
