@@ -155,6 +155,16 @@ def test_licences(spark):
     assert got[1, "MIT"]["line"] == 1 and got[2, "MIT"]["line"] == -1 and got[3, "Apache-2.0"]["score"] == 1
 
 
+def test_complete_licence_files(spark):
+    # Every template of a whole licence as a file of many lines, below a copyright line made up for the test.
+    whole = [(name, text) for name, text in TEMPLATES if len(text) > 700]
+    assert {name for name, _ in whole} == {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Apache-2.0", "GPL-2.0",
+                                           "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"}
+    rows = [(i, f"Copyright (c) 2020 Some Body\n\n{text}") for i, (_, text) in enumerate(whole)]
+    got = {r["doc_id"]: r["licence"] for r in scan_licences(table(spark, rows)).filter("line = -1").collect()}
+    assert got == {i: name for i, (name, _) in enumerate(whole)}
+
+
 def test_contamination_finds_copies_with_other_values(spark):
     ask = "One day {a} bought {n} kg of apples for 30 dollars and gave {b} 5 of the {n} apples. How many has {a} left?"
     items = spark.createDataFrame([(1, ask.format(a="Alice", b="Bob", n=12)), (2, "too short"), (3, None)],

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,48 @@ from pyspark.sql import functions as F
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
 
-#: Licence id and the text of its notice, as the licences' publishers word them.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution. {third} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+    INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+    ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_GNU = """This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} General
+    Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+    option) any later version."""
+
+
+def _full_text(name: str) -> str:
+    return (files(__package__) / "licence_texts" / f"{name}.txt").read_text("utf-8")
+
+
+def _affero() -> str:
+    """The AGPL's terms: those of the GPL, but for the name and section 13."""
+    text = _full_text("GPL-3.0").replace("GNU General Public License", "GNU Affero General Public License").replace(
+        "GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE")
+    before, rest = text.split("  13. Use with", 1)
+    return f"""{before} 13. Remote Network Interaction; Use with the GNU General Public License.
+        Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+        prominently offer all users interacting with it remotely through a computer network (if your version supports
+        such interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+        Corresponding Source from a network server at no charge, through some standard or customary means of
+        facilitating copying of software. This Corresponding Source shall include the Corresponding Source for any work
+        covered by version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+        Notwithstanding any other provision of this License, you have permission to link or combine any covered work with
+        a work licensed under version 3 of the GNU General Public License into a single combined work, and to convey the
+        resulting work. The terms of this License will continue to apply to the part which is the covered work, but the
+        work with which it is combined will remain governed by version 3 of the GNU General Public License.
+        14. {rest.split("  14. ", 1)[1]}"""
+
+
+#: Licence id and the text of its notice or the whole licence, as the licences' publishers word them.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -54,9 +96,22 @@ TEMPLATES = (
     ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the
         GNU General Public License as published by the Free Software Foundation; either version 2 of the
         License, or (at your option) any later version."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all
-        copies."""),
+    ("LGPL-2.1", _GNU.format(what="library", kind="Lesser", version="2.1")),
+    ("LGPL-3.0", _GNU.format(what="program", kind="Lesser", version="3")),
+    ("AGPL-3.0", _GNU.format(what="program", kind="Affero", version="3")),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    *((name, _full_text(name)) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0")),
+    ("AGPL-3.0", _affero()),
+    ("BSD-2-Clause", _BSD.format(third="")),
+    ("BSD-3-Clause", _BSD.format(third="""3. Neither the name of the copyright holder nor the names of its contributors may
+        be used to endorse or promote products derived from this software without specific prior written permission.""")),
+    ("ISC", _ISC),
+    ("ISC", _ISC + """ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+        SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+        PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+        WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -121,13 +176,14 @@ def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     are ignored.
     """
     prepared = [(name, _template_bigrams(text)) for name, text in templates]
+    ranges = [_size_range(len(grams), threshold) for _, grams in prepared]
     values = ", ".join(
-        f"({n}, '{name}', {len(grams)}, split('{','.join(grams)}', ','))"
-        for name, grams in prepared for n in _size_range(len(grams), threshold))
-    sizes = {n for _, grams in prepared for n in _size_range(len(grams), threshold)}
-    # As many rows as templates have fitting sizes, whatever the number of documents.
+        f"({i}, {fits[0]}, {fits[-1]}, '{name}', {len(grams)}, split('{','.join(grams)}', ','))"
+        for i, ((name, grams), fits) in enumerate(zip(prepared, ranges)))
     table = docs.sparkSession.sql(
-        f"select * from values {values} as t(fits, licence, template_size, template)")
+        f"select * from values {values} as t(number, least, most, licence, template_size, template)")
+    # As many rows as templates have fitting sizes, whatever the number of documents.
+    sizes = table.select("number", F.explode(F.sequence("least", "most")).alias("fits"))
 
     telling = _telling_words([grams for _, grams in prepared], threshold)
 
@@ -141,7 +197,8 @@ def scan_licences(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
         "id", "line", F.explode(F.array(_bigrams(F.col("part")))).alias("grams"))
     sized = candidates.withColumn("n", F.size("grams"))
     dice = 2 * F.size(F.array_intersect("grams", "template")) / (F.col("n") + F.col("template_size"))
-    matches = sized.join(F.broadcast(table), F.col("n") == F.col("fits")).withColumn("score", dice).filter(
+    matches = sized.join(F.broadcast(sizes), F.col("n") == F.col("fits")).join(
+        F.broadcast(table), "number").withColumn("score", dice).filter(
         F.col("score") >= threshold)
     best = matches.groupBy("id", "line").agg(F.max(F.struct("score", "licence")).alias("best"))
     return best.groupBy("id", "best.licence").agg(
