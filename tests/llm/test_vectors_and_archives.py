@@ -125,11 +125,12 @@ def test_unwanted_payloads_are_not_read(spark, pages, tmp_path):
     end = large + int.from_bytes(data[large + 16:large + 20], "little")
     data[end - 2000:end - 8] = b"\xff" * 1992
     (tmp_path / "b.warc.gz").write_bytes(data)
-    records = read_warc(spark, str(tmp_path / "b.warc.gz"))
-    assert records.filter("record_id = 'urn:page:3'").select("payload").count() == 1
-    assert read_warc(spark, str(tmp_path / "b.warc.gz"), ["record_id", "target_uri"]).count() == 2
-    with pytest.raises(Exception):
-        records.collect()
+    path = str(tmp_path / "b.warc.gz")
+    (row,) = read_warc(spark, path, where={"record_id": ["urn:page:3"]}).collect()
+    assert row["payload_bytes"] == len(row["payload"])
+    assert read_warc(spark, path, ["record_id", "target_uri"]).count() == 2
+    with pytest.raises(Exception, match="incorrect data check"):
+        read_warc(spark, path).collect()
 
 
 def test_archives_of_other_tools(spark, tmp_path):
@@ -148,7 +149,8 @@ def test_archives_of_other_tools(spark, tmp_path):
         assert rows[2]["refers_to"] == "urn:response" and bytes(rows[0]["payload"]) == b"software: x"
     both = read_warc(spark, str(tmp_path))
     assert both.count() == 6
-    assert both.filter("record_type in ('response', 'metadata') and payload_bytes > 100").count() == 2
-    assert both.filter("refers_to is null or record_id like 'urn:r%'").count() == 4
+    assert both.filter("record_type = 'response'").count() == 2 and both.filter("refers_to is null").count() == 4
+    wanted = {"record_type": ["warcinfo", "resp*"], "record_id": ["urn:r*"]}
+    assert {r["record_type"] for r in read_warc(spark, str(tmp_path), where=wanted).collect()} == {"response"}
     (tmp_path / "none").mkdir()
     assert read_warc(spark, str(tmp_path / "none")).count() == 0

@@ -2,9 +2,9 @@
 
 ``read_warc`` plans its partitions from the listed files and reads each file
 record by record. The headers of a record come first. Conditions on them, such
-as a record type or an address, are pushed down to this point, and the payload
-of a record that fails them, or that nobody asked for, is passed over: it is
-neither decompressed nor kept. In plain files that is a jump to the next
+as a record type or an address, are checked at this point, and the payload of a
+record that fails them, or that nobody asked for, is passed over: it is neither
+decompressed nor kept. In plain files that is a jump to the next
 record. In compressed files each record is a gzip member of its own, whose
 optional ``sl`` field tells its length; without it, the member is decompressed
 to find its end.
@@ -15,6 +15,7 @@ when the whole job has ended well.
 
 from __future__ import annotations
 
+import json
 import struct
 import uuid
 import zlib
@@ -25,8 +26,8 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In,
-                                    InputPartition, IsNotNull, StringStartsWith, WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
+                                    WriterCommitMessage)
 
 from vistagrid.sources.file_io import filesystem
 
@@ -140,27 +141,15 @@ class _Reader(DataSourceReader):
     def __init__(self, schema, options):
         self.columns, self.path = schema.fieldNames(), options["path"]
         self.task_bytes = int(options.get("taskBytes", TASK_BYTES))
-        self.tests: list[tuple[str, str, object]] = []
-
-    def pushFilters(self, filters):
-        """Take over conditions on headers; Spark applies the others to the rows."""
-        for item in filters:
-            name = item.attribute[0] if len(getattr(item, "attribute", ())) == 1 else None
-            if name not in HEADERS:
-                yield item
-            elif isinstance(item, (EqualTo, In)):
-                self.tests.append((name, "in", item.value if isinstance(item, In) else (item.value,)))
-            elif isinstance(item, StringStartsWith):
-                self.tests.append((name, "starts", item.value))
-            elif isinstance(item, IsNotNull):
-                self.tests.append((name, "given", None))
-            else:
-                yield item
+        # Spark 4.1 keeps filters that a source takes over for later queries on the same
+        # DataFrame, which then miss rows. So conditions come as an option instead.
+        self.where = {name: ([v for v in values if not v.endswith("*")],
+                             tuple(v[:-1] for v in values if v.endswith("*")))
+                      for name, values in json.loads(options.get("where", "{}")).items()}
 
     def wanted(self, record: dict) -> bool:
-        return all(record[name] is not None and (
-            kind == "given" or (record[name] in value if kind == "in" else record[name].startswith(value)))
-            for name, kind, value in self.tests)
+        return all(record[name] is not None and (record[name] in values or record[name].startswith(starts))
+                   for name, (values, starts) in self.where.items())
 
     def partitions(self):
         """Files in the order of their names, small ones together."""
@@ -277,7 +266,8 @@ class WarcDataSource(DataSource):
         return _Writer(self.options)
 
 
-def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None,
+              where: dict[str, list[str]] | None = None) -> DataFrame:
     """Records of the ``.warc`` and ``.warc.gz`` files below ``path``, or of one such file.
 
     Columns, of which ``columns`` chooses some: ``record_id``, ``record_type``,
@@ -285,16 +275,22 @@ def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None)
     headers give them (null if they don't), ``payload_bytes`` and ``payload``.
     The payload of an HTTP record is its body as stored, that of other records
     the whole block. A revisit has no payload; its ``payload_bytes`` are those
-    of the payload it stands for. Payloads are only read if ``payload`` is
-    asked for. Filters on the header columns are applied before that.
+    of the payload it stands for.
+
+    ``where`` names the wanted values of header columns; a value ending in
+    ``*`` stands for all that start like it. ``{"record_type": ["response"],
+    "target_uri": ["https://a.org/*"]}`` reads the responses of one site. A
+    record without such a header is not wanted. Payloads are only read if
+    ``payload`` is asked for and the headers fit.
 
     A folder without archives gives no rows. A damaged record fails the job.
     """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    if unknown := set(where or {}) - set(HEADERS):
+        raise ValueError(f"no headers: {sorted(unknown)}")
     spark.dataSource.register(WarcDataSource)
     kinds = dict(part.split() for part in SCHEMA.split(", "))
     chosen = ", ".join(f"{name} {kinds[name]}" for name in columns or kinds)
-    return spark.read.format("warc").schema(chosen).load(path)
+    return spark.read.format("warc").schema(chosen).option("where", json.dumps(where or {})).load(path)
 
 
 def write_warc(records: DataFrame, path: str) -> None:
