@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from vistagrid.llm import near_vectors as near_vectors_module
 from vistagrid.llm import repeated_text
 from vistagrid.llm.chat import (ChatTemplate, digest_conversations, escape, format_conversations,
                                 unescape)
@@ -75,7 +76,23 @@ def components(ids, linked):
     return label
 
 
-def test_near_duplicates_equal_all_pairs(spark, documents):
+@pytest.fixture(scope="module")
+def long_documents():
+    """Copies with more and more edits of texts whose shingles exceed every sketch, and of one short text."""
+    draw, rows = random.Random(6), []
+    for i in range(6):
+        words = prose(600 + i, 700 if i else 150).split() + prose(99, 60).split()
+        for k in range(12):
+            copy = list(words)
+            for _ in range(draw.choice([6, 14, 19, 22, 30]) if i else draw.choice([2, 4, 6])):
+                copy[draw.randrange(len(copy))] = prose(draw.randrange(9999), 1) + "x"
+            rows.append((100 * i + k, " ".join(copy)))
+    return rows
+
+
+@pytest.mark.parametrize("given", ["documents", "long_documents"])
+def test_near_duplicates_equal_all_pairs(spark, request, given):
+    documents = request.getfixturevalue(given)
     sets = {i: shingles(t) for i, t in documents if i is not None}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
               and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
@@ -129,12 +146,15 @@ def test_runs_do_not_depend_on_block_size(monkeypatch):
     assert covered() == whole == set(range(len(text) - 199))
 
 
-def test_near_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("pivots", [near_vectors_module.PIVOT_SHARE, 3.0])
+def test_near_vectors_equal_all_pairs(spark, monkeypatch, pivots):
+    monkeypatch.setattr(near_vectors_module, "PIVOT_SHARE", pivots)
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 8))
     rows = [(i, (base[i % 40] * (1 + i % 3) + draw.normal(size=8) * (0.25 if i >= 40 else 0)).tolist())
             for i in range(60)]
     rows += [(100, rows[0][1]), (101, rows[0][1])]
+    rows += [(300 + i, [x * (3 + i % 2) for x in rows[i % 15][1]]) for i in range(45)]  # equal directions
     odd = [(200, None), (201, []), (202, [0.0] * 8), (203, [float("nan")] * 8), (204, [None] + [1.0] * 7),
            (205, [float("inf")] + [1.0] * 7), (206, rows[0][1][:4])]
     units = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}

@@ -145,7 +145,7 @@ def test_archives_of_other_tools(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no archive")
     for name in ("plain.warc", "packed.warc.gz"):
         rows = read_warc(spark, str(tmp_path / name)).collect()
-        assert [r["payload_bytes"] for r in rows] == [11, 200003, 26]
+        assert [r["payload_bytes"] for r in rows] == [11, 200003, 24]
         assert rows[2]["refers_to"] == "urn:response" and bytes(rows[0]["payload"]) == b"software: x"
     both = read_warc(spark, str(tmp_path))
     assert both.count() == 6

@@ -4,8 +4,8 @@ Cosine similarity of at least c between unit vectors is a distance of at most
 ``sqrt(2 - 2c)``, so close pairs can be found with the triangle inequality.
 
 1. Equal vectors are merged and counted; each distinct vector is compared once.
-2. A bounded number of vectors become pivots. Every vector belongs to the cell
-   of its nearest pivot. It is also sent to another cell if it may lie within
+2. Some vectors become pivots, their number growing with the square root of all
+   vectors. Every vector belongs to the cell of its nearest pivot. It is also sent to another cell if it may lie within
    reach of a vector there: the border between two cells is the plane halfway
    between their pivots, and only vectors within reach of it can have
    partners beyond.
@@ -30,9 +30,10 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 from vistagrid.operators.graph import connected_components
 from vistagrid.session import cut_lineage
 
-#: Distinct vectors per pivot, and the largest number of pivots.
-CELL_ROWS = 8192
-MAX_PIVOTS = 1024
+#: A pivot's share of the square root of all distinct vectors.
+PIVOT_SHARE = 1 / 32
+#: Allowance for rounding in differences of squared distances.
+ROUNDING = 1e-7
 #: Vectors on each side of one comparison task.
 BLOCK_ROWS = 4096
 
@@ -67,7 +68,7 @@ def _place(pivots: dict[int, np.ndarray], reach: float):
                     nearest = square.argmin(axis=1)
                     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[nearest]
                     gap = square - square[np.arange(len(units)), nearest][:, None]
-                    near = gap <= 2 * apart * (reach + 1e-6)
+                    near = gap <= 2 * apart * (reach + 1e-6) + ROUNDING
                     near[np.arange(len(units)), nearest] = True
                     rows, cells = np.nonzero(near)
                     own = cells == nearest[rows]
@@ -144,12 +145,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     classes = cut_lineage(usable.groupBy("vector").agg(F.min("id").alias("class"), F.count("*").alias("copies")))
     distinct = classes.select(F.size("vector").alias("size"), F.col("class").alias("id"), "copies", "vector")
 
-    wanted = min(MAX_PIVOTS, distinct.count() // CELL_ROWS + 1)
+    wanted = int(PIVOT_SHARE * math.sqrt(distinct.count())) + 1
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(wanted).select("size", "vector").collect()
     by_size: dict[int, list] = {}
     for row in sample:
         by_size.setdefault(row["size"], []).append(row["vector"])
-    pivots = {size: _units(np.array(v, dtype=np.float64)) for size, v in by_size.items()}
+    # Of pivots that point the same way, one is enough.
+    pivots = {size: np.unique(_units(np.array(v, dtype=np.float64)).round(9), axis=0) for size, v in by_size.items()}
     reach = math.sqrt(2 - 2 * cosine)
     cells = cut_lineage(distinct.mapInArrow(_place(pivots, reach), StructType([
         StructField("size", IntegerType()), StructField("cell", IntegerType()), StructField("own", BooleanType()),
