@@ -106,7 +106,5 @@ def extract_frame_embeddings(spark: SparkSession, tables_dir: str, output_dir: s
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     rows = frames.select("id", "shard", IM.image_embedder(weights)("image").alias("embedding"),
                          F.lit(name).alias("encoder"), F.lit(now).cast("timestamp").alias("extracted_at"))
-    vector_store.merge_into_store(spark, rows, f"{out}/vectors")
-    if not frames_store.path_exists(spark, f"{out}/vectors"):
-        return rows
-    return vector_store.read_store(spark, f"{out}/vectors").filter(F.col("encoder") == name)
+    vector_store.merge_into_store(spark, rows, out)
+    return vector_store.read_store(spark, out).filter(F.col("encoder") == name)

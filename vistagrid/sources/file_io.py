@@ -7,11 +7,18 @@ import uuid
 import pyarrow.fs as pafs
 
 
+#: Hadoop's names of file systems that Arrow knows by another name.
+SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     """The file system of ``path`` and the path within it."""
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    scheme, rest = path.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}://{rest}")
 
 
 class Replacement:

@@ -3,11 +3,10 @@
 Rows are partitioned by ``geo_part`` (the first characters of the shard).
 A merge reads the stored rows of the partitions that the new rows belong to or
 that hold their ids so far, keeps the newest row per id across both, and
-overwrites only those partitions, so other shards keep their stored vectors and
-an empty batch writes nothing. A partition whose last vector moved elsewhere
-keeps one row without an id, since an overwrite cannot empty it; reading skips
-such rows. The merged rows are checkpointed before the overwrite, so the
-write never reads the files it replaces.
+replaces only those partitions, so other shards keep their stored vectors and
+an empty batch writes nothing. The table is versioned
+(:mod:`vistagrid.sources.versions`): a merge that stops half-way changes
+nothing, and readers never see one half-done.
 """
 
 from __future__ import annotations
@@ -18,49 +17,41 @@ from pyspark.sql import functions as F
 from vistagrid.operators.vectors import VECTOR_COLUMNS, upsert_frame_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
+from vistagrid.sources.versions import Change, commit, read_version
 
+TABLE = "vectors"
 STORE_DDL = ("id string, shard string, embedding array<float>, encoder string, "
              "extracted_at timestamp, geo_part string")
 
 
 def read_store(spark: SparkSession, path: str, keep_part: bool = False) -> DataFrame:
-    df = spark.read.schema(STORE_DDL).parquet(path).filter("id is not null")
+    """Stored vectors; none if nothing was stored yet."""
+    df = read_version(spark, path, TABLE, STORE_DDL).drop("write")
     return df if keep_part else df.drop("geo_part")
 
 
+def by_part(rows: DataFrame) -> DataFrame:
+    """Rows laid out for writing: few folders per task, a crowded shard over several tasks."""
+    return rows.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("geo_part", "shard", "id")
+
+
 def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
                      part_length: int = frames_store.DEFAULT_PART_LENGTH) -> bool:
     """Merge extraction rows into the stored table by id; False when there was nothing to merge.
 
     The newest extraction wins (latest ``extracted_at``, then the greater
     encoder), so replaying a row or merging an older one changes nothing.
-    The merged rows are checkpointed before the overwrite, so the write never
-    reads the files it replaces and the range partitioning does not recompute
-    the merge.
     """
-    new = frames_store.with_geo_part(rows.select(*VECTOR_COLUMNS), part_length)
-    exists = frames_store.path_exists(spark, path)
-    if exists:
-        # geo_part has at most 32 ** part_length values, so the touched ones are
-        # listed as a literal filter and only those partitions are read.
-        new = cut_lineage(new)
-        held = read_store(spark, path, keep_part=True)
-        moved = held.select("id", "geo_part").join(new.select("id"), "id", "left_semi").select("geo_part")
-        touched = [r[0] for r in new.select("geo_part").union(moved).distinct().collect()]
-        if not touched:
-            return False
-        stored = held.filter(F.col("geo_part").isin(touched))
-        new = new.unionByName(stored)
-    elif new.limit(1).count() == 0:
+    new = cut_lineage(upsert_frame_vectors(rows.select(*VECTOR_COLUMNS)))
+    new = frames_store.with_geo_part(new, part_length)
+    held = read_store(spark, path, keep_part=True)
+    moved = held.select("id", "geo_part").join(new.select("id"), "id", "left_semi").select("geo_part")
+    # geo_part has at most 32 ** part_length values, so the touched ones are
+    # listed as a literal filter and only those partitions are read.
+    touched = [r[0] for r in new.select("geo_part").union(moved).distinct().collect()]
+    if not touched:
         return False
-    merged = frames_store.with_geo_part(upsert_frame_vectors(new.drop("geo_part")), part_length)
-    merged = cut_lineage(merged)
-    if exists:
-        filled = {r[0] for r in merged.select("geo_part").distinct().collect()}
-        emptied = [(None,) * 5 + (part,) for part in touched if part not in filled]
-        if emptied:
-            merged = merged.unionByName(spark.createDataFrame(emptied, STORE_DDL))
-    (merged.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("shard", "id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("geo_part").parquet(path))
+    stored = held.filter(F.col("geo_part").isin(touched))
+    merged = upsert_frame_vectors(new.unionByName(stored).drop("geo_part"))
+    commit(spark, path, Change(TABLE, by_part(frames_store.with_geo_part(merged, part_length)), "geo_part", touched))
     return True

@@ -21,6 +21,7 @@ from vistagrid.operators import files as FF
 from vistagrid.session import cut_lineage, work_dir
 from vistagrid.sources import frames_store, vector_store
 from vistagrid.sources.tables import TABLE_SCHEMAS, table_path
+from vistagrid.sources.versions import Change, commit, read_version
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -140,12 +141,10 @@ def stream_upsert_frame_vectors(spark: SparkSession, tables_dir: str,
     stream = read_stream(spark, tables_dir, "frame_vectors", files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        vector_store.merge_into_store(spark, batch, f"{out}/vectors")
+        vector_store.merge_into_store(spark, batch, out)
 
     _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
-    if not frames_store.path_exists(spark, f"{out}/vectors"):
-        return spark.createDataFrame([], vector_store.STORE_DDL).drop("geo_part")
-    return vector_store.read_store(spark, f"{out}/vectors")
+    return vector_store.read_store(spark, out)
 
 
 STEPS_DDL = ("run_id string, epoch int, rank int, step int, world_size int, batch_size int, "
@@ -154,32 +153,17 @@ METRICS_DDL = ("run_id string, epoch int, world_size int, batch_size int, batche
                "images bigint, avg_loss double, epoch_time_sec double, throughput double")
 
 
-# Up to this many touched partition values are listed as a literal filter, so
-# the scan reads only their partitions; beyond it a semi-join is used.
-MAX_LISTED_PARTITIONS = 10_000
+# Rows of stored tables lie in this many buckets, by a hash of their key. A
+# micro-batch lists the buckets that it touches and reads only those.
+BUCKETS = 256
 
 
-def _touched(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """Stored rows whose partition ``column`` value occurs in ``new``."""
-    values = new.select(column).distinct()
-    listed = values.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        return stored.filter(F.col(column).isin([r[0] for r in listed]))
-    return stored.join(values, column, "left_semi")
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
 
 
-def _merge_by_run(spark: SparkSession, new: DataFrame, path: str, ddl: str, combine) -> DataFrame:
-    """Replace the stored rows of the runs in ``new`` with ``combine(stored ∪ new)``."""
-    if frames_store.path_exists(spark, path):
-        new = cut_lineage(new)
-        stored = _touched(spark.read.schema(ddl).parquet(path), new, "run_id")
-        new = new.unionByName(stored)
-    merged = cut_lineage(combine(new))
-    # Range partitioning spreads one very long run over several writing tasks.
-    (merged.repartitionByRange(*[c for c in ("run_id", "epoch", "rank", "step")
-                                 if c in merged.columns]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
-    return merged
+def _buckets(df: DataFrame) -> list[int]:
+    return [r[0] for r in df.select("bucket").distinct().collect()]
 
 
 def stream_epoch_metrics(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -190,25 +174,29 @@ def stream_epoch_metrics(spark: SparkSession, tables_dir: str, output_dir: str |
     Each micro-batch merges its steps into the stored step table of the runs
     it touches (the newest log of a step wins, so late, repeated and rerun
     steps settle the same way in any order) and recomputes those runs'
-    epochs into the metrics table.
+    epochs into the metrics table. Both tables change in one step, so a stop
+    at any point leaves them as they were before the batch.
     """
     out = output_dir or work_dir(spark, "stream_epoch_metrics")
     stream = read_stream(spark, tables_dir, "train_steps", files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        steps = _merge_by_run(spark, batch.select(*STEPS_DDL_COLUMNS), f"{out}/steps", STEPS_DDL,
-                              lambda df: R.latest_steps(df).select(*STEPS_DDL_COLUMNS))
-        # ``steps`` holds every stored step of the touched runs, so their
-        # metrics are recomputed whole and replace the runs' partitions.
-        metrics = R.epoch_metrics_from_steps(steps).select(*METRICS_COLUMNS)
-        (metrics.repartition("run_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-         .parquet(f"{out}/metrics"))
+        new = cut_lineage(_bucketed(batch.select(*STEPS_DDL_COLUMNS), "run_id"))
+        touched = _buckets(new)
+        if not touched:
+            return
+        stored = read_version(spark, out, "steps", f"{STEPS_DDL}, bucket int").filter(F.col("bucket").isin(touched))
+        steps = cut_lineage(R.latest_steps(new.unionByName(stored.drop("write"))).select(*STEPS_DDL_COLUMNS))
+        # ``steps`` holds every stored step of the touched buckets, so their metrics are whole.
+        metrics = _bucketed(R.epoch_metrics_from_steps(steps).select(*METRICS_COLUMNS), "run_id")
+        # Range partitioning spreads one very long run over several writing tasks.
+        steps = _bucketed(steps, "run_id").repartitionByRange("bucket", "run_id", "epoch", "rank", "step")
+        replaced = [str(b) for b in touched]
+        commit(spark, out, Change("steps", steps, "bucket", replaced),
+               Change("metrics", metrics.repartition("bucket"), "bucket", replaced))
 
     _run(stream, handle, checkpoint_dir or f"{out}/_progress", trigger)
-    if not frames_store.path_exists(spark, f"{out}/metrics"):
-        return spark.createDataFrame([], METRICS_DDL)
-    return spark.read.schema(METRICS_DDL).parquet(f"{out}/metrics").select(*METRICS_COLUMNS)
+    return read_version(spark, out, "metrics", f"{METRICS_DDL}, bucket int").select(*METRICS_COLUMNS)
 
 
 STEPS_DDL_COLUMNS = [c.split()[0] for c in STEPS_DDL.split(", ")]
@@ -216,9 +204,6 @@ METRICS_COLUMNS = [c.split()[0] for c in METRICS_DDL.split(", ")]
 
 
 ANSWER_DDL = "query_id bigint, shard string, rank int, id string, distance double"
-# Answers and seen requests are partitioned by a hash bucket of the query id,
-# so a micro-batch reads only the buckets of its own requests.
-QUERY_BUCKETS = 256
 
 
 def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -239,21 +224,18 @@ def stream_geo_search(spark: SparkSession, tables_dir: str, output_dir: str | No
     answers = f"{out}/answers"
     done = f"{out}/requests_seen"
 
-    def bucketed(df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("query_id"), F.lit(QUERY_BUCKETS)))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = cut_lineage(bucketed(
-            geo_requests.answerable(batch.dropDuplicates(["query_id"]))))
+        requests = cut_lineage(_bucketed(
+            geo_requests.answerable(batch.dropDuplicates(["query_id"])), "query_id"))
+        touched = F.col("bucket").isin(_buckets(requests))
         if frames_store.path_exists(spark, done):
-            seen = _touched(spark.read.schema("query_id bigint, bucket int").parquet(done),
-                            requests, "bucket")
+            seen = spark.read.schema("query_id bigint, bucket int").parquet(done).filter(touched)
             requests = cut_lineage(requests.join(seen.select("query_id"), "query_id",
                                                  "left_anti"))
-        res = bucketed(answer_in_shard(requests.drop("bucket"), vectors))
+        res = _bucketed(answer_in_shard(requests.drop("bucket"), vectors), "query_id")
         if frames_store.path_exists(spark, answers):
-            answered = _touched(spark.read.schema(ANSWER_DDL + ", bucket int").parquet(answers),
-                                requests, "bucket").select("query_id").distinct()
+            answered = spark.read.schema(ANSWER_DDL + ", bucket int").parquet(answers).filter(
+                touched).select("query_id").distinct()
             res = res.join(answered, "query_id", "left_anti")
         res = cut_lineage(res)
         res.write.mode("append").partitionBy("bucket").parquet(answers)
