@@ -36,7 +36,7 @@ def test_rerun_with_fewer_partitions_leaves_no_old_frames(spark, tmp_path):
         rows = spark.createDataFrame([(s, s, "accepted", None) for s in shards],
                                      "id string, shard string, outcome string, pose_reason string")
         frames_store.write_classified(rows, str(tmp_path), ["id"])
-        return {r["id"] for r in frames_store.read_frames(spark, f"{tmp_path}/frames", "id string, shard string").collect()}
+        return {r["id"] for r in frames_store.read_frames(spark, str(tmp_path), "id string, shard string").collect()}
     assert run(["9q8yy", "u33db"]) == {"9q8yy", "u33db"}
     assert run(["u33db"]) == {"u33db"}
 

@@ -78,7 +78,7 @@ def ingest_frame_files(spark: SparkSession, tables_dir: str, output_dir: str | N
     out = output_dir or frames_store.job_output(spark, "file_frames")
     frames_store.write_classified(classified_file_pairs(spark, tables_dir, root), out,
                                   key_columns=["json_path", "id"], part_length=part_length)
-    return frames_store.read_frames(spark, f"{out}/frames", FF.FILE_FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, out, FF.FILE_FRAME_COLUMNS_DDL)
 
 
 def frames_in_bbox(spark: SparkSession, tables_dir: str, bbox: tuple = BBOX) -> DataFrame:

@@ -91,7 +91,7 @@ def ingest_segment_frames(spark: SparkSession, tables_dir: str, output_dir: str
     classified = classified_segment_frames(spark, tables_dir, camera, limit, prefix_length)
     frames_store.write_classified(classified, out, key_columns=["id", "segment", "frame_no"],
                                   part_length=part_length)
-    return frames_store.read_frames(spark, f"{out}/frames", S.FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, out, S.FRAME_COLUMNS_DDL)
 
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,13 +30,16 @@ class Replacement:
         self.fs.create_dir(folder, recursive=True)
         self.attempt = f"{folder}/.{name}-{uuid.uuid4().hex}"
         self.stream = self.fs.open_output_stream(self.attempt)
+        self.published = False
 
     def publish(self) -> None:
         self.stream.close()
         self.fs.move(self.attempt, self.path)
+        self.published = True
 
-    def discard(self) -> None:
-        """Remove what this attempt wrote; a published file stays."""
+    def discard(self, published: bool = False) -> None:
+        """Remove what this attempt wrote; what it has published stays unless ``published``."""
         self.stream.close()
-        if self.fs.get_file_info(self.attempt).is_file:
-            self.fs.delete_file(self.attempt)
+        for path in (self.attempt, *([self.path] if published and self.published else [])):
+            if self.fs.get_file_info(path).is_file:
+                self.fs.delete_file(path)

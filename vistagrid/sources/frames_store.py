@@ -3,8 +3,8 @@
 A shard is a 5-character geohash prefix, so there can be tens of millions of
 them; one folder per shard would flood the file system. Frames are therefore
 partitioned by ``geo_part``, the first ``part_length`` characters of the
-shard, and written with dynamic partition overwrite so a rerun replaces the
-partitions it touches and leaves the others alone.
+shard. The tables are versioned (:mod:`vistagrid.sources.versions`), so a run
+that stops half-way leaves the stored frames as they were.
 
 Partition values are read back with a declared schema: without it Spark would
 turn a folder such as ``geo_part=00`` into the integer 0.
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from vistagrid.session import work_dir
 from vistagrid.sources.file_io import Replacement
+from vistagrid.sources.versions import PRESENT, Change, commit, read_version
 
+TABLE = "frames"
 DEFAULT_PART_LENGTH = 2
 
 
@@ -33,47 +35,45 @@ def with_geo_part(df: DataFrame, part_length: int = DEFAULT_PART_LENGTH,
     return df.withColumn("geo_part", F.substring(F.col(shard), 1, part_length))
 
 
-def write_partitioned(df: DataFrame, path: str, part_length: int = DEFAULT_PART_LENGTH,
-                      order: tuple[str, ...] = ("geohash",), whole: bool = False) -> None:
-    """Write rows partitioned by ``geo_part``, replacing only the partitions present.
+def laid_out(df: DataFrame, part_length: int = DEFAULT_PART_LENGTH,
+             order: tuple[str, ...] = ("geohash",)) -> DataFrame:
+    """Rows with ``geo_part``, range-partitioned for writing.
 
-    With ``whole`` the new rows replace the entire table.
-
-    Rows are range-partitioned on (geo_part, shard, ...) before the write, so a
-    crowded shard is split across several tasks by its finer geohash digits
+    A crowded shard is split across several tasks by its finer geohash digits
     instead of landing in one task, and each task writes to few folders.
     """
     staged = df if "geo_part" in df.columns else with_geo_part(df, part_length)
     keys = ["geo_part", "shard", *[c for c in order if c in staged.columns]]
-    (staged.repartitionByRange(*keys)
-     .sortWithinPartitions(*keys)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("geo_part")
-     .parquet(path))
+    return staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_partitioned(df: DataFrame, path: str, part_length: int = DEFAULT_PART_LENGTH) -> None:
+    """Write frames partitioned by ``geo_part``, replacing only the partitions present."""
+    commit(df.sparkSession, path, Change(TABLE, laid_out(df, part_length), "geo_part", PRESENT))
 
 
 def read_frames(spark: SparkSession, path: str, columns_ddl: str,
                 keep_part: bool = False) -> DataFrame:
-    """Read a partitioned frame table back with its declared schema."""
-    df = spark.read.schema(f"{columns_ddl}, geo_part string").parquet(path)
+    """Stored frames with their declared schema; none if nothing was stored yet."""
+    df = read_version(spark, path, TABLE, f"{columns_ddl}, geo_part string").drop("write")
     return df if keep_part else df.drop("geo_part")
 
 
 def write_classified(classified: DataFrame, out: str, key_columns: list[str],
                      part_length: int = DEFAULT_PART_LENGTH) -> None:
-    """Store accepted frames under ``out/frames`` and rejected ones under ``out/rejected``.
+    """Store accepted frames as ``frames`` and rejected ones as ``rejected`` below ``out``.
 
     ``classified`` carries ``outcome`` ('accepted' or a reason) and
     ``pose_reason``. It is persisted so the two writes share one computation.
+    Both tables are replaced in one step.
     """
     cached = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = cached.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
-        write_partitioned(accepted, f"{out}/frames", part_length, whole=True)
         rejected = cached.filter(F.col("outcome") != "accepted").select(
             *key_columns, F.col("outcome").alias("reason"), "pose_reason")
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+        commit(cached.sparkSession, out, Change(TABLE, laid_out(accepted, part_length), "geo_part"),
+               Change("rejected", rejected))
     finally:
         cached.unpersist()
 
@@ -133,9 +133,10 @@ def _write_pairs(batches):
                     out.append((path, row.id, kind, len(data)))
                 for file in files:
                     file.publish()
-            finally:
+            except BaseException:
                 for file in files:
-                    file.discard()
+                    file.discard(published=True)
+                raise
         yield pd.DataFrame(out, columns=["path", "id", "kind", "bytes"])
 
 

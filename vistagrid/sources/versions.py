@@ -22,26 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Folders in use: table name and the path below it.
 FOLDERS_DDL = "name string, folder string"
+#: Replace the partitions that the new rows fill, whichever they are.
+PRESENT = "present"
 
 
 @dataclass(frozen=True)
 class Change:
     """New rows of a table.
 
-    With ``part``, rows are stored by that column and replace only the
-    partitions named in ``replaced``; None replaces the whole table. With
-    ``add``, all earlier rows stay.
+    They replace the whole table, or are added to it with ``add``. With
+    ``part``, rows are stored by that column; ``replaced`` then names the
+    partitions to replace, or is PRESENT for those that the new rows fill.
     """
     name: str
     rows: DataFrame
     part: str | None = None
-    replaced: list[str] | None = None
+    replaced: list[str] | str | None = None
     add: bool = False
 
-    def keeps(self, folder: str) -> bool:
-        if self.add:
-            return True
-        return self.replaced is not None and folder.rsplit(f"{self.part}=", 1)[-1] not in self.replaced
+    def merged(self, earlier: list[str], new: list[str]) -> list[str]:
+        """Folders in use after this change, given those before and the new ones."""
+        if self.add or self.replaced is None:
+            return (earlier if self.add else []) + new
+        value = lambda folder: folder.rsplit("=", 1)[-1]
+        gone = {value(f) for f in new} if self.replaced == PRESENT else set(self.replaced)
+        return [f for f in earlier if value(f) not in gone] + new
 
 
 def _files(spark: SparkSession, path: str) -> list[str]:
@@ -79,6 +84,11 @@ def read_version(spark: SparkSession, root: str, name: str, ddl: str) -> DataFra
         *[f"{root}/{name}/{folder}" for folder in folders])
 
 
+def writes_in_use(spark: SparkSession, root: str, name: str) -> int:
+    """How many writes the current rows of a table come from."""
+    return len({folder.split("/")[0] for folder in _latest(spark, root)[1].get(name, [])})
+
+
 def _write(change: Change, root: str, write: str) -> list[str]:
     """Store a change's rows; returns the new folders below the table's own."""
     path = f"{root}/{change.name}/write={write}"
@@ -100,8 +110,7 @@ def commit(spark: SparkSession, root: str, *changes: Change, write: str | None =
     """Store all changes as one new version; returns the id of the write."""
     number, folders = _latest(spark, root)
     write = write or uuid.uuid4().hex[:12]
-    new = {change.name: [f for f in folders.get(change.name, []) if change.keeps(f)] + _write(change, root, write)
-           for change in changes}
+    new = {change.name: change.merged(folders.get(change.name, []), _write(change, root, write)) for change in changes}
     _publish(spark, root, number + 1, {**folders, **new})
     return write
 

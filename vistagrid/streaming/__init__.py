@@ -3,9 +3,9 @@
 Each job reads its input table as a file stream and merges every micro-batch
 into stored Parquet tables inside ``foreachBatch``. Progress is kept in a
 checkpoint folder, so a stopped job resumes where it left off. A replayed
-micro-batch changes nothing: rows are appended only when their key is not
+micro-batch changes nothing: rows are added only when their key is not
 stored yet, and merges keep the newest row per key, so restarts neither lose
-nor repeat output. Each function drains what has arrived (``availableNow``)
+nor repeat output. Versioned tables change in one step per micro-batch. Each function drains what has arrived (``availableNow``)
 and returns the output table as stored; run it again, or pass a
 ``processingTime`` trigger, to keep the tables current.
 """
@@ -47,44 +47,34 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> N
         query.awaitTermination()
 
 
-def append_new(batch: DataFrame, path: str, key: list[str], partitioned: bool = True,
-               part_length: int = frames_store.DEFAULT_PART_LENGTH) -> None:
-    """Append rows whose key is not stored yet; repeated keys in the batch count once.
+def new_rows(batch: DataFrame, out: str, name: str, key: list[str],
+             part_length: int = frames_store.DEFAULT_PART_LENGTH) -> Change:
+    """The rows of a batch whose key the stored table ``name`` lacks, as a change that adds them.
 
-    The batch is checkpointed before the stored table is read, so the append
-    never reads files it is writing, and a replayed batch finds its rows
-    already stored and appends nothing.
+    Repeated keys in the batch count once. A replayed batch finds its rows
+    already stored and adds nothing.
     """
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates(key)
-    if partitioned:
-        rows = cut_lineage(frames_store.with_geo_part(rows, part_length))
-    if frames_store.path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        if partitioned:
-            # Only the partitions this batch touches can hold its keys. There are at
-            # most 32 ** part_length geo_part values, so they are listed as a
-            # literal filter and the scan reads those partitions only.
-            touched = [r[0] for r in rows.select("geo_part").distinct().collect()]
-            stored = stored.filter(F.col("geo_part").isin(touched))
-        rows = rows.join(stored.select(*key), key, "left_anti")
-    rows = cut_lineage(rows)
-    if rows.limit(1).count() == 0:
-        return
-    writer = rows.write.mode("append")
-    if partitioned:
-        writer = writer.partitionBy("geo_part")
-    writer.parquet(path)
+    rows, part = batch.dropDuplicates(key), None
+    stored = read_version(batch.sparkSession, out, name, ", ".join(f"`{n}` {t}" for n, t in [
+        *rows.dtypes, *([("geo_part", "string")] if "shard" in rows.columns else [])]))
+    if "shard" in rows.columns:
+        # Only the partitions this batch touches can hold its keys. There are at
+        # most 32 ** part_length geo_part values, so they are listed as a
+        # literal filter and the scan reads those partitions only.
+        rows, part = frames_store.with_geo_part(rows, part_length), "geo_part"
+        stored = stored.filter(F.col(part).isin([r[0] for r in rows.select(part).distinct().collect()]))
+    return Change(name, rows.join(stored.select(*key), key, "left_anti"), part, add=True)
 
 
 def _ingest_handler(classify, out: str, key: list[str], reject_key: list[str]):
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = cut_lineage(classify(batch))
         accepted = classified.filter(F.col("outcome") == "accepted").drop("outcome", "pose_reason")
-        append_new(accepted, f"{out}/frames", key)
         rejected = classified.filter(F.col("outcome") != "accepted").select(
             *reject_key, F.col("outcome").alias("reason"), "pose_reason")
-        append_new(rejected, f"{out}/rejected", reject_key, partitioned=False)
+        changes = [new_rows(accepted, out, "frames", key), new_rows(rejected, out, "rejected", reject_key)]
+        if not all(change.rows.isEmpty() for change in changes):
+            commit(batch.sparkSession, out, *changes)
     return handle
 
 
@@ -98,9 +88,7 @@ def stream_ingest_segment_frames(spark: SparkSession, tables_dir: str,
     handler = _ingest_handler(lambda b: S.classify_segment_frames(b), out, ["id"],
                               ["id", "segment", "frame_no"])
     _run(stream, handler, checkpoint_dir or f"{out}/_progress", trigger)
-    if not frames_store.path_exists(spark, f"{out}/frames"):
-        return spark.createDataFrame([], S.FRAME_COLUMNS_DDL)
-    return frames_store.read_frames(spark, f"{out}/frames", S.FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, out, S.FRAME_COLUMNS_DDL)
 
 
 def stream_ingest_frame_files(spark: SparkSession, tables_dir: str,
@@ -127,9 +115,7 @@ def stream_ingest_frame_files(spark: SparkSession, tables_dir: str,
 
     handler = _ingest_handler(classify, out, ["json_path"], ["json_path", "id"])
     _run(pairs, handler, checkpoint_dir or f"{out}/_progress", trigger)
-    if not frames_store.path_exists(spark, f"{out}/frames"):
-        return spark.createDataFrame([], FF.FILE_FRAME_COLUMNS_DDL)
-    return frames_store.read_frames(spark, f"{out}/frames", FF.FILE_FRAME_COLUMNS_DDL)
+    return frames_store.read_frames(spark, out, FF.FILE_FRAME_COLUMNS_DDL)
 
 
 def stream_upsert_frame_vectors(spark: SparkSession, tables_dir: str,
