@@ -6,6 +6,8 @@ A round assigns each vector to its nearest centroid of the same shard (the
 block kernel with k = 1, ties to the lower cell) and recomputes each cell's
 mean by exploding vectors into (shard, cell, dimension) partial sums, so a
 crowded shard is spread over many tasks and pre-aggregated before shuffling.
+Sums are of whole numbers, so that a shard's cells only depend on its vectors
+and not on the order or partitioning of the rows.
 Only cells that end with members are kept, renumbered from 0 in order, which
 keeps every vector's cell its nearest kept centroid.
 
@@ -24,6 +26,8 @@ from vistagrid.session import cut_lineage
 
 DEFAULT_ROUNDS = 4
 DEFAULT_SEED = 17
+# Components are summed in units of this size: exact in any order, with room for 2**33 unit vectors.
+SUM_UNIT = 2.0 ** -30
 
 
 def _nearest_cells(vectors: DataFrame, centroids: DataFrame, k: int = 1,
@@ -42,7 +46,8 @@ def _nearest_cells(vectors: DataFrame, centroids: DataFrame, k: int = 1,
 def _means(assigned: DataFrame) -> DataFrame:
     """Mean vector of each (shard, cell), summed per dimension with partial aggregation."""
     parts = assigned.select("shard", "cell", F.posexplode("embedding").alias("i", "x"))
-    sums = parts.groupBy("shard", "cell", "i").agg(F.avg(F.col("x").cast("double")).alias("m"))
+    units = F.round(F.col("x").cast("double") / SUM_UNIT).cast("long")
+    sums = parts.groupBy("shard", "cell", "i").agg((F.sum(units) * SUM_UNIT / F.count("*")).alias("m"))
     return sums.groupBy("shard", "cell").agg(
         F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_c")).select(
         "shard", "cell", F.transform("_c", lambda s: s["m"]).alias("centroid"))
@@ -77,6 +82,12 @@ def build_cells(vectors: DataFrame, rounds: int = DEFAULT_ROUNDS,
     return cells, assignment
 
 
+def shard_states(vectors: DataFrame) -> DataFrame:
+    """Per shard: number of vectors and a digest of ids and embeddings, whatever their order."""
+    digest = [F.expr(f"bit_xor(xxhash64(id, embedding, {salt}))") for salt in (0, 1)]
+    return vectors.groupBy("shard").agg(F.count("*").alias("vectors"), F.array(*digest).alias("digest"))
+
+
 def approx_search(queries: DataFrame, members: DataFrame, centroids: DataFrame,
                   k: int | str = 10, n_probe: int = 0, query_id_type: str = "string") -> DataFrame:
     """Top k of each query among members of its ``n_probe`` nearest cells (0 = all cells).

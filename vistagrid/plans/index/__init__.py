@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vistagrid.operators import knn
 from vistagrid.operators import index as IX
+from vistagrid.operators import vectors as VO
 from vistagrid.plans.search import search_requests
 from vistagrid.plans.vectors import usable_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
+from vistagrid.sources.tables import read_table
+from vistagrid.sources.versions import Change, commit, read_version, writes_in_use
 
 LOG = logging.getLogger(__name__)
 
@@ -28,6 +32,10 @@ PER_SHARD_QUERIES = 100
 
 CENTROIDS_DDL = "shard string, cell int, centroid array<double>"
 MEMBERS_DDL = "shard string, cell int, id string, embedding array<float>"
+# One row per indexed shard; ``built`` is the write that holds its centroids and members.
+SHARDS_DDL = "shard string, vectors bigint, digest array<bigint>, built string"
+# Start of the extractions that refresh_shard_index adds to an earlier index.
+REFRESH_SINCE = "2026-06-01 00:00:00"
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +43,23 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_lineage(usable_vectors(spark, tables_dir))
 
 
+def _index_changes(vectors: DataFrame, rounds: int, add: bool) -> list[Change]:
+    """Centroids and members of the shards of ``vectors``, to store beside or instead of earlier ones."""
+    cells, assignment = IX.build_cells(vectors, rounds=rounds)
+    members = assignment.join(vectors.select("id", "embedding"), "id").select("shard", "cell", "id", "embedding")
+    return [Change("centroids", cells, add=add),
+            Change("members", members.repartitionByRange("shard", "cell", "id").sortWithinPartitions(
+                "shard", "cell", "id"), add=add)]
+
+
+def store_index(vectors: DataFrame, index_dir: str, rounds: int = IX.DEFAULT_ROUNDS) -> None:
+    """Build the index of all shards of ``vectors`` (id, shard, embedding) and store it as a whole."""
+    write = uuid.uuid4().hex[:12]
+    shards = IX.shard_states(vectors).withColumn("built", F.lit(write))
+    commit(vectors.sparkSession, index_dir, *_index_changes(vectors, rounds, add=False),
+           Change("shards", shards), write=write)
+
+
 def build_index(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                 rounds: int = IX.DEFAULT_ROUNDS) -> tuple[DataFrame, DataFrame, float]:
     """Build, store and reload the index: (centroids, members, build seconds).
@@ -44,20 +69,67 @@ def build_index(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     """
     out = output_dir or frames_store.job_output(spark, "shard_index")
     start = time.time()
-    vectors = _vectors(spark, tables_dir)
-    cells, assignment = IX.build_cells(vectors, rounds=rounds)
-    cells.write.mode("overwrite").parquet(f"{out}/centroids")
-    (assignment.join(vectors.select("id", "embedding"), "id").select("shard", "cell", "id", "embedding")
-     .repartitionByRange("shard", "cell", "id").sortWithinPartitions("shard", "cell", "id")
-     .write.mode("overwrite").parquet(f"{out}/members"))
+    store_index(_vectors(spark, tables_dir), out, rounds)
     seconds = time.time() - start
     return *read_index(spark, out), seconds
 
 
 def read_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFrame]:
     """Centroids and members of a stored index."""
-    return (spark.read.schema(CENTROIDS_DDL).parquet(f"{index_dir}/centroids"),
-            spark.read.schema(MEMBERS_DDL).parquet(f"{index_dir}/members"))
+    shards = read_version(spark, index_dir, "shards", SHARDS_DDL).select("shard", F.col("built").alias("write"))
+    refreshed = writes_in_use(spark, index_dir, "members") > 1
+
+    def current(name: str, ddl: str) -> DataFrame:
+        # After a refresh, earlier writes still hold the cells of shards that were built again or removed.
+        rows = read_version(spark, index_dir, name, ddl)
+        return (rows.join(shards, ["shard", "write"], "left_semi") if refreshed else rows).select(
+            *[column.split()[0] for column in ddl.split(", ")])
+    return current("centroids", CENTROIDS_DDL), current("members", MEMBERS_DDL)
+
+
+def refresh_index(vectors: DataFrame, index_dir: str, rounds: int = IX.DEFAULT_ROUNDS) -> DataFrame:
+    """Bring a stored index in line with ``vectors``, building only the shards that changed.
+
+    A digest of ids and embeddings tells which shards changed. Their cells are
+    stored in new files; the files of all other shards stay as they are.
+    Returns per shard ``vectors_before``, ``vectors_after`` and ``action``:
+    'added', 'removed', 'rebuilt' or 'kept'.
+    """
+    spark = vectors.sparkSession
+    vectors = cut_lineage(vectors.select("id", "shard", "embedding"))
+    before = read_version(spark, index_dir, "shards", SHARDS_DDL).select(
+        "shard", F.col("vectors").alias("vectors_before"), F.col("digest").alias("old"), "built")
+    after = IX.shard_states(vectors).withColumnsRenamed({"vectors": "vectors_after", "digest": "new"})
+    action = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when((F.col("old") == F.col("new")) & (F.col("vectors_before") == F.col("vectors_after")), "kept")
+              .otherwise("rebuilt"))
+    states = cut_lineage(before.join(after, "shard", "full_outer").withColumn("action", action))
+    changed = states.filter("action <> 'kept'")
+    if not changed.isEmpty():
+        write = uuid.uuid4().hex[:12]
+        shards = states.filter("action <> 'removed'").select(
+            "shard", F.col("vectors_after").alias("vectors"), F.col("new").alias("digest"),
+            F.when(F.col("action") == "kept", F.col("built")).otherwise(write).alias("built"))
+        commit(spark, index_dir, *_index_changes(vectors.join(changed, "shard", "left_semi"), rounds, add=True),
+               Change("shards", shards), write=write)
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return states.select("shard", count("vectors_before"), count("vectors_after"), "action")
+
+
+def refresh_shard_index(spark: SparkSession, tables_dir: str, since: str = REFRESH_SINCE,
+                        index_dir: str | None = None) -> DataFrame:
+    """Bring the stored search index up to date after new extractions.
+
+    ``index_dir`` is the folder of an earlier index. Without it, the index of
+    the vectors as they were before ``since`` is stored first. Returns what was
+    done to each shard.
+    """
+    if index_dir is None:
+        index_dir = frames_store.job_output(spark, "shard_index")
+        extracted = read_table(spark, tables_dir, "frame_vectors")
+        earlier = extracted.filter(F.col("extracted_at") < F.lit(since).cast("timestamp"))
+        store_index(cut_lineage(VO.usable_vectors(earlier)), index_dir)
+    return refresh_index(usable_vectors(spark, tables_dir), index_dir)
 
 
 def build_shard_index(spark: SparkSession, tables_dir: str,
