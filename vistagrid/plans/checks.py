@@ -6,7 +6,7 @@ from importlib import resources
 
 PACKAGES = ("vistagrid.plans.segments", "vistagrid.plans.files", "vistagrid.plans.search",
             "vistagrid.plans.vectors", "vistagrid.plans.index", "vistagrid.plans.training",
-            "vistagrid.plans.runs", "vistagrid.streaming")
+            "vistagrid.plans.runs", "vistagrid.plans.upkeep", "vistagrid.streaming")
 
 
 def all_sql() -> dict[str, str]:

@@ -87,13 +87,15 @@ def read_index(spark: SparkSession, index_dir: str) -> tuple[DataFrame, DataFram
     return current("centroids", CENTROIDS_DDL), current("members", MEMBERS_DDL)
 
 
-def refresh_index(vectors: DataFrame, index_dir: str, rounds: int = IX.DEFAULT_ROUNDS) -> DataFrame:
+def refresh_index(vectors: DataFrame, index_dir: str, rounds: int = IX.DEFAULT_ROUNDS,
+                  together: tuple[Change, ...] = ()) -> DataFrame:
     """Bring a stored index in line with ``vectors``, building only the shards that changed.
 
     A digest of ids and embeddings tells which shards changed. Their cells are
     stored in new files; the files of all other shards stay as they are.
-    Returns per shard ``vectors_before``, ``vectors_after`` and ``action``:
-    'added', 'removed', 'rebuilt' or 'kept'.
+    Changes of other tables of the same folder, given as ``together``, take
+    effect in the same step. Returns per shard ``vectors_before``,
+    ``vectors_after`` and ``action``: 'added', 'removed', 'rebuilt' or 'kept'.
     """
     spark = vectors.sparkSession
     vectors = cut_lineage(vectors.select("id", "shard", "embedding"))
@@ -111,7 +113,9 @@ def refresh_index(vectors: DataFrame, index_dir: str, rounds: int = IX.DEFAULT_R
             "shard", F.col("vectors_after").alias("vectors"), F.col("new").alias("digest"),
             F.when(F.col("action") == "kept", F.col("built")).otherwise(write).alias("built"))
         commit(spark, index_dir, *_index_changes(vectors.join(changed, "shard", "left_semi"), rounds, add=True),
-               Change("shards", shards), write=write)
+               Change("shards", shards), *together, write=write)
+    elif together:
+        commit(spark, index_dir, *together)
     count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return states.select("shard", count("vectors_before"), count("vectors_after"), "action")
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from vistagrid.functions import geo
 from vistagrid.operators import geo_requests, geosearch, knn
 from vistagrid.operators.files import one_row_per_frame_id
+from vistagrid.operators.nearest import nearest
 from vistagrid.plans.files import file_frames
 from vistagrid.plans.vectors import current_vectors, usable_vectors
+from vistagrid.session import cut_lineage
 from vistagrid.sources.tables import read_table
 
 DEFAULT_PREFIX_LENGTH = 5
@@ -90,6 +92,27 @@ def geo_radius_search(spark: SparkSession, tables_dir: str, radius_m: float = RA
     return geosearch.radius_top_k(requests, cand, radius_m, k="k")
 
 
+def locate_requests(spark: SparkSession, tables_dir: str, dim: int = DIM) -> DataFrame:
+    """Where each request's image was taken, judging by the most similar stored frame anywhere.
+
+    ``metres`` is the distance of that place from the position given with the
+    request, null without a valid one.
+    """
+    found = usable_vectors(spark, tables_dir, dim).join(
+        _positioned_frames(spark, tables_dir).select("id", "lat", "lon"), "id")
+    found = cut_lineage(found)
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    requests = _requests(spark, tables_dir).filter((F.size("embedding") == dim) & finite)
+    best = nearest(requests.select(F.col("query_id").alias("_qid"), F.col("embedding").alias("_qvec")),
+                   found.select(F.col("id").alias("_cid"), F.col("embedding").alias("_cvec")), k=1)
+    given = requests.select("query_id", F.col("lat").alias("given_lat"), F.col("lon").alias("given_lon"))
+    valid = geo.geohash_valid(F.col("given_lat"), F.col("given_lon"))
+    return best.join(found.select("id", "lat", "lon"), "id").join(given, "query_id").select(
+        "query_id", "id", "distance", "lat", "lon",
+        F.when(valid, geo.haversine_m(F.col("lat"), F.col("lon"), F.col("given_lat"), F.col("given_lon")))
+        .alias("metres"))
+
+
 def shard_rebalance_plan(spark: SparkSession, tables_dir: str,
                          max_vectors: int = MAX_VECTORS_PER_CELL,
                          start_length: int = DEFAULT_PREFIX_LENGTH,
