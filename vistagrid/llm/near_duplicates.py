@@ -14,13 +14,14 @@ both documents have estimates their Jaccard similarity.
    every member is compared with it. This ties a group of thousands of copies
    together with one comparison a member.
 4. Documents that a list still holds in different components get larger
-   sketches and new lists. There, only members of different components are
-   compared. Most documents drop out here: one with enough text of its own
-   cannot be similar to any other.
-
-There, comparisons pass two filters, set sizes and the estimate from both
-sketches, before the full shingle sets decide. Where two sketches hold their whole sets, the
-bounds are exact; elsewhere they keep a pair at the threshold with a
+   sketches and new lists. Most documents drop out here: one with enough text
+   of its own cannot be similar to any other. Of lists with the same members,
+   one is kept. Members of different components meet in blocks of bounded size,
+   together with their full shingle sets. A block only returns links that tie
+   components together, at most one a member.
+
+Every comparison passes the estimate from the union of both sketches before the
+full shingle sets decide. The estimate keeps a pair at the threshold with a
 probability above 0.99999.
 """
 
@@ -41,8 +42,14 @@ from vistagrid.session import cut_lineage
 #: similarity that a sample of so many values shows at least.
 RETAINED, LEAST_SEEN = 32, 0.5
 DETAILED, LEAST_DETAILED = 256, 0.8
-#: Members of a list on each side of one comparison task.
+#: Lists that a document enters by its smallest values in the second round. Of the smallest values
+#: of two similar documents, each is common to both with a probability of at least 0.75.
+LISTED = 12
+#: Members of a list on each side of one comparison task, and bytes of their shingle sets.
 BLOCK_ROWS = 2048
+BLOCK_BYTES = 8 << 20
+#: Values compared at a time within a block.
+BLOCK_VALUES = 8192
 
 
 def _profiler(width: int, retained: int):
@@ -106,11 +113,19 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in rows.columns])
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int, retained: int, least: float) -> DataFrame:
+    """Pairs ``a, b`` of which the smallest values of both together are often common to both."""
+    both = pairs.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b")
+    union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, retained)
+    common = F.size(F.array_intersect(F.array_intersect(union, "a_sketch"), "b_sketch"))
+    return both.filter(common * 100 >= F.size(union) * percent * least).select("a", "b")
+
+
 def _confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` whose full shingle sets are similar enough."""
     grams = sets.select("node", "grams")
     kind = pairs.schema["a"].dataType
-    return cut_lineage(pairs.select("a", "b").distinct().join(_side(grams, "a"), "a").join(
+    return cut_lineage(pairs.join(_side(grams, "a"), "a").join(
         _side(grams, "b"), "b").select("a", "b", "a_grams", "b_grams").mapInArrow(
         _confirm(percent), StructType([StructField("a", kind), StructField("b", kind)])))
 
@@ -152,14 +167,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                       F.count("*").alias("members")).filter("members > 1")
     to_hub = lists.join(hubs, "value").select(
         F.col("node").alias("a"), F.col("hub.node").alias("b")).filter("a <> b").distinct()
-    links = _confirmed_links(to_hub, sets, percent)
-    labels = connected_components(links, "a", "b")
+    links = _confirmed_links(_likely(to_hub, sketches, percent, retained, LEAST_SEEN), sets, percent)
+    labels = connected_components(links, "a", "b", rounds=2)  # enough to spare most comparisons
 
     undecided = _in_several_components(lists, labels).select("node").distinct()
-    detailed = cut_lineage(sets.join(undecided, "node", "left_semi").select("node", "n", "sketch"))
-    new_lists = _inverted_lists(detailed, percent, DETAILED, LEAST_DETAILED)
-    links = links.unionByName(_confirmed_links(
-        _pairs_between_components(new_lists, labels, detailed, percent), sets, percent))
+    detailed = sets.join(undecided, "node", "left_semi")
+    new_lists = _inverted_lists(detailed.select("node", "sketch"), percent, DETAILED, LEAST_DETAILED, LISTED)
+    links = links.unionByName(_links_between_components(new_lists, labels, detailed, percent))
     # An id that has several texts belongs to the class of each.
     several = members.groupBy("node").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter(
         "low <> high").select("node")
@@ -175,13 +189,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("component_id") == F.col("node"), F.lit(True)).alias("kept"))
 
 
-def _inverted_lists(sketches: DataFrame, percent: int, retained: int, least: float) -> DataFrame:
+def _inverted_lists(sketches: DataFrame, percent: int, retained: int, least: float,
+                    listed: int | None = None) -> DataFrame:
     """``value, node, spread``: each document under the rarest of its retained values.
 
     Values are ordered by how many documents retain them. Documents that share
     m of s values meet in one of the s - m + 1 rarest of each; values that no
-    other document has need no list. ``spread`` is the number of documents
-    sharing the document's values, summed.
+    other document has need no list, and a document with too few common values
+    needs none at all. ``spread`` is the number of documents sharing the
+    document's values, summed. With ``listed``, a document enters the lists of
+    so many of its smallest common values instead.
     """
     values = sketches.select("node", F.size("sketch").alias("s"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("holders")).filter("holders > 1")
@@ -190,8 +207,10 @@ def _inverted_lists(sketches: DataFrame, percent: int, retained: int, least: flo
         F.sum("holders").alias("spread"))
     # Sets this small, and all sets similar to them, are retained whole.
     needed = _needed(F.col("s"), F.col("s") * 100 < retained * percent, percent, least)
-    return per_doc.withColumn("most", (F.size("common") - needed + 1).cast("int")).filter("most > 0").select(
-        F.explode(F.slice("common.value", F.lit(1), F.col("most"))).alias("value"), "node", "spread")
+    found = per_doc.withColumn("most", (F.size("common") - needed + 1).cast("int")).filter("most > 0")
+    entered = (F.slice(F.array_sort("common.value"), 1, listed) if listed
+               else F.slice("common.value", F.lit(1), F.col("most")))
+    return found.select(F.explode(entered).alias("value"), "node", "spread")
 
 
 def _in_several_components(lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -203,60 +222,91 @@ def _in_several_components(lists: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed, "value")
 
 
-def _compare_members(percent: int):
-    """Arrow function: pairs of different components in the lists of one block that may be similar."""
-    def compare(nodes, labels, sizes, sketches, left, right):
-        values, at, seen = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-        rows = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
-        shared = seen[at] > 1
-        column = np.cumsum(seen > 1) - 1
-        holds = np.zeros((len(sketches), int((seen > 1).sum())), dtype=np.float32)
-        holds[rows[shared], column[at[shared]]] = 1
-        both = holds[left] @ holds[right].T
-        n, m = sizes[left][:, None], sizes[right][None, :]
-        whole = (n <= DETAILED) & (m <= DETAILED)
-        similar = np.where(whole, 100 * both >= percent * (n + m - both),
-                           100 * both >= percent * LEAST_DETAILED * np.minimum(np.minimum(n, m), DETAILED))
-        similar &= (100 * np.minimum(n, m) >= percent * np.maximum(n, m))
-        similar &= labels[left][:, None] != labels[right][None, :]
-        x, y = np.nonzero(similar)
-        return nodes[left[x]], nodes[right[y]]
+def _one_of_equal_lists(rows: DataFrame) -> DataFrame:
+    """Rows of one list for each set of members; near copies share many lists that say the same."""
+    digest = [F.expr(f"bit_xor(xxhash64(node, {salt}))").alias(f"digest{salt}") for salt in (0, 1)]
+    kept = rows.groupBy("value").agg(*digest, F.count("*").alias("members")).groupBy(
+        "digest0", "digest1", "members").agg(F.min("value").alias("value"))
+    return rows.join(kept.select("value", "members"), "value")
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets are similar enough, first by their union's sketch, then exactly."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    values, seen = np.unique(np.concatenate((a[:DETAILED], b[:DETAILED])), return_counts=True)
+    if 100 * (seen[:DETAILED] > 1).sum() < percent * LEAST_DETAILED * min(DETAILED, len(values)):
+        return False
+    both = len(a) + len(b) - len(np.union1d(a, b))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _tie_components(percent: int):
+    """Arrow function: links that tie components together in the lists of one block."""
+    def tie(component: np.ndarray, grams: list, left: np.ndarray, right: np.ndarray):
+        """Links between the list's rows, given the rows' components, which are merged in place."""
+        sketches = [g[:DETAILED] for g in grams]
+        _, at, seen = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+        rows = np.repeat(np.arange(len(grams)), [len(s) for s in sketches])[seen[at] > 1]
+        columns = (np.cumsum(seen > 1) - 1)[at[seen[at] > 1]]
+        both = np.zeros((len(left), len(right)), dtype=np.float32)
+        width = int(columns.max(initial=-1)) + 1
+        for start in range(0, width, BLOCK_VALUES):
+            here = (columns >= start) & (columns < start + BLOCK_VALUES)
+            holds = np.zeros((len(grams), min(BLOCK_VALUES, width - start)), dtype=np.float32)
+            holds[rows[here], columns[here] - start] = 1
+            both += holds[left] @ holds[right].T
+        n = np.array([len(g) for g in grams])
+        n, m = n[left][:, None], n[right][None, :]
+        # Where both sketches are whole sets, this decides; else it leaves out what the union's sketch would.
+        likely = np.where((n <= DETAILED) & (m <= DETAILED), 100 * both >= percent * (n + m - both),
+                          100 * both >= percent * LEAST_DETAILED * np.minimum(np.maximum(n, m), DETAILED))
+        x, y = np.nonzero(likely & (component[left][:, None] != component[right][None, :]))
+        for i in np.argsort(-both[x, y], kind="stable"):
+            a, b = left[x[i]], right[y[i]]
+            if component[a] != component[b] and _similar(grams[a], grams[b], percent):
+                component[component == component[b]] = component[a]
+                yield a, b
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("value").combine_chunks()
-        value, probe, node, label, n = (
-            np.asarray(table.column(c)) for c in ("value", "probe", "node", "label", "n"))
-        lists = table.column("sketch").chunk(0)
-        ends, flat = np.asarray(lists.offsets), np.asarray(lists.values)
+        value, probe, node = (np.asarray(table.column(c)) for c in ("value", "probe", "node"))
+        component = np.unique(np.asarray(table.column("label")), return_inverse=True)[1]
+        grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in table.column("grams")]
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(value)) + 1, [len(value)]))
         found = []
         for begin, end in zip(cuts[:-1], cuts[1:]):
-            left = np.flatnonzero(probe[begin:end])
-            right = np.flatnonzero(~probe[begin:end])
+            left, right = np.flatnonzero(probe[begin:end]), np.flatnonzero(~probe[begin:end])
             if len(left) and len(right):
-                found.append(compare(node[begin:end], label[begin:end], n[begin:end],
-                                     [flat[ends[i]:ends[i + 1]] for i in range(begin, end)], left, right))
-        a, b = (np.concatenate([f[i] for f in found]) if found else node[:0] for i in (0, 1))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                merged = component[begin:end].copy()
+                found += [(begin + a, begin + b) for a, b in tie(merged, grams[begin:end], left, right)]
+                # What one list ties together needs no comparison in the next ones.
+                for old, new in set(zip(component[begin:end].tolist(), merged.tolist())):
+                    if old != new:
+                        component[component == old] = new
+        a, b = node[np.array(found, dtype=np.int64).reshape(-1, 2).T]
+        return pa.table({"a": a, "b": b})
     return run
 
 
-def _pairs_between_components(lists: DataFrame, labels: DataFrame, detailed: DataFrame,
-                              percent: int) -> DataFrame:
-    """Possible links between members that a list holds in different components.
+def _links_between_components(lists: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between members that a list holds in different components.
 
     The members of each list's largest component already belong together, so
     each pair has at least one member outside it. Long lists are compared block
     by block, short ones are packed together.
     """
-    rows = cut_lineage(_in_several_components(lists.drop("spread"), labels))
-    packs = rows.count() // BLOCK_ROWS + 1
-    blocks = lambda condition: F.ceil(F.count_if(condition) / BLOCK_ROWS).cast("int")
+    rows = cut_lineage(_one_of_equal_lists(_in_several_components(lists.drop("spread"), labels)).join(
+        sets.select("node", "n"), "node"))
+    # A row's share of a block: by number or by the bytes of its set, whichever is more.
+    share = F.greatest(F.lit(1 / BLOCK_ROWS), F.col("n") * 8 / BLOCK_BYTES)
+    packs = int(rows.agg(F.sum(share)).first()[0] or 0) + 1
+    blocks = lambda condition: F.ceil(F.sum(F.when(condition, share).otherwise(0.0))).cast("int")
     extent = rows.groupBy("value").agg(
-        F.count("*").alias("members"), blocks(F.col("label") != F.col("main")).alias("probes"),
+        F.sum(share).alias("total"), blocks(F.col("label") != F.col("main")).alias("probes"),
         blocks(F.lit(True)).alias("targets"))
     placed = rows.join(extent, "value").withColumn(
-        "pack", F.when(F.col("members") > BLOCK_ROWS // 16, F.col("value")).otherwise(F.pmod("value", F.lit(packs))))
+        "pack", F.when(F.col("total") > 1 / 16, F.col("value")).otherwise(F.pmod("value", F.lit(packs))))
     slot = F.xxhash64("node")
     columns = ["value", "pack", "node", "label"]
     probes = placed.filter("label <> main").select(
@@ -266,5 +316,5 @@ def _pairs_between_components(lists: DataFrame, labels: DataFrame, detailed: Dat
         *columns, F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0), F.col("probes") - 1)).alias("i"),
         F.pmod(slot, "targets").cast("int").alias("j"))
     kind = lists.schema["node"].dataType
-    return probes.unionByName(targets).join(detailed, "node").groupBy("pack", "i", "j").applyInArrow(
-        _compare_members(percent), StructType([StructField("a", kind), StructField("b", kind)]))
+    return cut_lineage(probes.unionByName(targets).join(sets.select("node", "grams"), "node").groupBy(
+        "pack", "i", "j").applyInArrow(_tie_components(percent), StructType([StructField("a", kind), StructField("b", kind)])))
