@@ -45,3 +45,19 @@ def test_contaminated_texts_go_whatever_their_id(spark, tmp_path):
     rows = [(None, f"{prose(1, 30)} {ask}"), (5, f"{prose(2, 30)} {ask}"), (5, prose(3, 60)), (None, prose(4, 60))]
     got = texts(corpus_pipeline.drop_contaminated(spark, documents(spark, [(*r, "x", "a") for r in rows]), str(tmp_path)))
     assert got == Counter([prose(3, 60), prose(4, 60)])
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, prose(i, 60), "x", "a", 7, 8, 9, 10) for i in range(20)],
+                                 "doc_id long, text string, lang string, source string, row_key int, copies int, "
+                                 "copy int, _row_key int")
+    for alone in (True, False):
+        rows = docs
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            result = stage(spark, docs if alone else rows, str(tmp_path))
+            result.write.parquet(f"{tmp_path}/{name}-{alone}")
+            rows = spark.read.parquet(f"{tmp_path}/{name}-{alone}")
+            assert set(docs.columns) <= set(rows.columns) and rows.count() == 20
+            assert {tuple(r) for r in rows.select("row_key", "copies", "copy", "_row_key").collect()} == {(7, 8, 9, 10)}
+        assert rows.columns == docs.columns
