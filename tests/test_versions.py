@@ -58,3 +58,14 @@ def test_a_stopped_merge_changes_nothing(spark, small_dir, tmp_path, monkeypatch
     whole = vectors.upsert_frame_vectors(spark, small_dir, str(tmp_path / "whole"))
     assert vector_store.read_store(spark, root).exceptAll(whole).count() == 0
     assert vector_store.read_store(spark, root).count() == whole.count() > len(before)
+
+
+def test_vectors_without_a_shard_are_merged_like_others(spark, tmp_path):
+    def merge(*values):
+        vector_store.merge_into_store(spark, spark.sql("select * from values " + ", ".join(
+            f"('{i}', {shard}, array(cast({v} as float)), 'e', timestamp'2026-01-0{v}')" for i, shard, v in values)
+            + " as t(id, shard, embedding, encoder, extracted_at)"), str(tmp_path))
+        return sorted((r["id"], r["shard"], r["embedding"][0]) for r in vector_store.read_store(spark, str(tmp_path)).collect())
+    assert merge(("a", "null", 1), ("b", "null", 1), ("c", "'x y/z'", 1)) == [("a", None, 1), ("b", None, 1), ("c", "x y/z", 1)]
+    assert merge(("a", "null", 2), ("c", "'x y/z'", 2)) == [("a", None, 2), ("b", None, 1), ("c", "x y/z", 2)]
+    assert merge(("b", "'x y/z'", 3)) == [("a", None, 2), ("b", "x y/z", 3), ("c", "x y/z", 2)]

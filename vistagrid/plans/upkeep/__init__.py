@@ -16,7 +16,7 @@ from vistagrid.plans.files import BBOX
 from vistagrid.plans.index import refresh_index, store_index
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store, vector_store
-from vistagrid.sources.versions import Change
+from vistagrid.sources.versions import Change, in_parts
 
 
 def store_collection(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
@@ -38,7 +38,7 @@ def _without(rows: DataFrame, ids: DataFrame, part: str = "geo_part") -> tuple[D
     key = F.lower("id").alias("_id")
     touched = [r[0] for r in rows.select(key, part).join(ids, F.col("_id") == ids["id"], "left_semi")
                .select(part).distinct().collect()]
-    held = rows.filter(F.col(part).isin(touched)).withColumn("_id", F.lower("id"))
+    held = rows.filter(in_parts(part, touched)).withColumn("_id", F.lower("id"))
     return held.join(ids.select(F.col("id").alias("_id")), "_id", "left_anti").drop("_id"), touched
 
 

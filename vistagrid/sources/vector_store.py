@@ -12,12 +12,11 @@ nothing, and readers never see one half-done.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vistagrid.operators.vectors import VECTOR_COLUMNS, upsert_frame_vectors
 from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store
-from vistagrid.sources.versions import Change, commit, read_version
+from vistagrid.sources.versions import Change, commit, in_parts, read_version
 
 TABLE = "vectors"
 STORE_DDL = ("id string, shard string, embedding array<float>, encoder string, "
@@ -51,7 +50,7 @@ def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
     touched = [r[0] for r in new.select("geo_part").union(moved).distinct().collect()]
     if not touched:
         return False
-    stored = held.filter(F.col("geo_part").isin(touched))
+    stored = held.filter(in_parts("geo_part", touched))
     merged = upsert_frame_vectors(new.unionByName(stored).drop("geo_part"))
     commit(spark, path, Change(TABLE, by_part(frames_store.with_geo_part(merged, part_length)), "geo_part", touched))
     return True

@@ -16,12 +16,16 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Folders in use: table name and the path below it.
 FOLDERS_DDL = "name string, folder string"
+#: Folder value of rows whose partition column is null.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 #: Replace the partitions that the new rows fill, whichever they are.
 PRESENT = "present"
 
@@ -45,14 +49,20 @@ class Change:
         if self.add or self.replaced is None:
             return (earlier if self.add else []) + new
         value = lambda folder: folder.rsplit("=", 1)[-1]
-        gone = {value(f) for f in new} if self.replaced == PRESENT else set(self.replaced)
+        gone = {value(f) for f in new} if self.replaced == PRESENT else {
+            NULL_PART if part is None else part for part in self.replaced}
         return [f for f in earlier if value(f) not in gone] + new
 
 
+def in_parts(part: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions ``values``, of which one may be null."""
+    return F.col(part).isin([v for v in values if v is not None]) | (F.col(part).isNull() & F.lit(None in values))
+
+
 def _files(spark: SparkSession, path: str) -> list[str]:
     """Data files below ``path``; none if it does not exist."""
     try:
-        return spark.read.schema("none string").parquet(path).inputFiles()
+        return [unquote(file) for file in spark.read.schema("none string").parquet(path).inputFiles()]
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return []

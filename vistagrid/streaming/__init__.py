@@ -21,7 +21,7 @@ from vistagrid.operators import files as FF
 from vistagrid.session import cut_lineage, work_dir
 from vistagrid.sources import frames_store, vector_store
 from vistagrid.sources.tables import TABLE_SCHEMAS, table_path
-from vistagrid.sources.versions import Change, commit, read_version
+from vistagrid.sources.versions import Change, commit, in_parts, read_version
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -62,7 +62,7 @@ def new_rows(batch: DataFrame, out: str, name: str, key: list[str],
         # most 32 ** part_length geo_part values, so they are listed as a
         # literal filter and the scan reads those partitions only.
         rows, part = frames_store.with_geo_part(rows, part_length), "geo_part"
-        stored = stored.filter(F.col(part).isin([r[0] for r in rows.select(part).distinct().collect()]))
+        stored = stored.filter(in_parts(part, [r[0] for r in rows.select(part).distinct().collect()]))
     return Change(name, rows.join(stored.select(*key), key, "left_anti"), part, add=True)
 
 
