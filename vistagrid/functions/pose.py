@@ -93,10 +93,6 @@ def compose_flat(vehicle: Column | str, extrinsic: Column | str) -> Column:
     return F.array(*rows)
 
 
-def flat_to_nested(flat: Column | str) -> Column:
-    return F.array(*[F.array(*[flat_cell(flat, r, c) for c in range(4)]) for r in range(4)])
-
-
 def pinhole(intrinsic: Column | str) -> Column:
     """[[f_u, 0, c_u], [0, f_v, c_v], [0, 0, 1]] from [f_u, f_v, c_u, c_v, distortion...]."""
     v = _col(intrinsic)

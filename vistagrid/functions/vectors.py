@@ -26,12 +26,6 @@ def dot(a: Column | str, b: Column | str) -> Column:
         F.lit(0.0), lambda acc, x: acc + x)
 
 
-def squared_l2(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(
-        F.zip_with(_col(a), _col(b), lambda x, y: F.pow(x.cast("double") - y.cast("double"), 2)),
-        F.lit(0.0), lambda acc, x: acc + x)
-
-
 def scale_to_unit(v: Column | str, norm: Column) -> Column:
     """Each element divided by max(norm, 1e-12), in double, returned as float.
 
@@ -40,7 +34,3 @@ def scale_to_unit(v: Column | str, norm: Column) -> Column:
     """
     return F.transform(
         _col(v), lambda x: (x.cast("double") / F.greatest(norm, F.lit(NORM_FLOOR))).cast("float"))
-
-
-def add_vectors(a: Column | str, b: Column | str) -> Column:
-    return F.zip_with(_col(a), _col(b), lambda x, y: x.cast("double") + y.cast("double"))

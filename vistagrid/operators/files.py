@@ -22,11 +22,6 @@ SIDECAR_JSON_SCHEMA = (
     "intrinsics array<array<double>>"
 )
 
-# Outcomes of the file ingest, in the order they are tested.
-FILE_OUTCOMES = ("bad_json", "bad_position", "bad_pose", "empty_image")
-# Sidecar statuses, in the order they are tested.
-SIDECAR_STATUSES = ("bad_json", "missing_field", "bad_position", "bad_pose", "id_mismatch",
-                    "geohash_mismatch", "shard_mismatch")
 
 
 def _directory(path: str) -> F.Column:

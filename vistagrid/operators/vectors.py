@@ -14,7 +14,6 @@ from vistagrid.functions import vectors as V
 
 DEFAULT_DIM = 64
 UNIT_TOLERANCE = 1e-3
-QUALITY_STATUSES = ("null", "wrong_dim", "non_finite", "zero", "not_unit")
 VECTOR_COLUMNS = ("id", "shard", "embedding", "encoder", "extracted_at")
 
 
@@ -77,11 +76,6 @@ def l2_normalize_vectors(vectors: DataFrame) -> DataFrame:
     return l2_normalize(current).select("id", "shard", "embedding")
 
 
-def normalized_usable_vectors(vectors: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Unit-scaled current vectors whose stored embedding is 'ok'."""
-    return l2_normalize(usable_vectors(vectors, dim))
-
-
 def reextraction_drift(vectors: DataFrame, old_encoder: str = "enc-2026.01",
                        new_encoder: str = "enc-2026.04", dim: int = DEFAULT_DIM) -> DataFrame:
     """Per shard: how far a newer encoder moved the embeddings of frames extracted by both."""
