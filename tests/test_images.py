@@ -10,8 +10,12 @@ import numpy as np
 import pytest
 
 from vistagrid.operators import images as IM
-from vistagrid.plans.images import (extract_frame_embeddings, latest_image_encoder, prepare_training_samples,
-                                    preprocess_image_rows, preprocess_images)
+from vistagrid.operators.vectors import with_quality
+from vistagrid.plans.images import (extract_frame_embeddings, frames_with_image_times, latest_image_encoder,
+                                    prepare_training_samples, preprocess_image_rows, preprocess_images,
+                                    refresh_frame_embeddings)
+from vistagrid.plans.vectors import current_vectors
+from vistagrid.sources import vector_store
 
 
 def _png(rgb: np.ndarray) -> bytes:
@@ -79,3 +83,46 @@ def test_every_path_gets_a_row_and_photos_decode(spark, small_dir):
     assert sorted(r["path"] for r in rows) == sorted(paths)
     decoded = [r["tensor"] for r in rows if r["status"] == "ok"]
     assert len(decoded) >= 30 and all(len(t) == 3 * 224 * 224 for t in decoded)
+
+
+def test_own_encoder_gives_its_vectors(spark, small_dir):
+    def load():
+        return lambda images: np.stack([images.mean(axis=(1, 2, 3)), np.full(len(images), 2.0)], axis=1)
+
+    encoder = IM.ImageEncoder("brightness", load, lambda rgb: IM.stretched(rgb, 32))
+    got = {r["id"]: r for r in extract_frame_embeddings(spark, small_dir, encoder=encoder).collect()}
+    samples = sorted(prepare_training_samples(spark, small_dir).collect(), key=lambda r: r["json_path"], reverse=True)
+    want = {r["id"]: np.array([np.mean(r["image"]), 2.0]) for r in samples}
+    assert set(got) == set(want) and {r["encoder"] for r in got.values()} == {"brightness"}
+    for i, v in want.items():
+        assert np.asarray(got[i]["embedding"]) == pytest.approx(v / np.linalg.norm(v), abs=1e-5)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_refresh_encodes_what_is_due_and_keeps_the_rest(spark, request, tmp_path, tables):
+    tables_dir, store = request.getfixturevalue(tables), str(tmp_path)
+    stored = {r["id"]: r for r in with_quality(current_vectors(spark, tables_dir)).collect()}
+    decoded = {r["path"][:-4] + ".json" for r in preprocess_images(spark, tables_dir).filter(
+        "status = 'ok' and path like '%.jpg'").select("path").collect()}
+    newest = {}
+    for r in frames_with_image_times(spark, tables_dir).collect():
+        if r["json_path"] in decoded:
+            newest.setdefault(r["id"], []).append(r)
+    want = {}
+    for i, rows in newest.items():
+        last = max(r["modified_at"] for r in rows)
+        held = stored.get(i)
+        if held is None or held["status"] != "ok" or last > held["extracted_at"]:
+            want[i] = min((r["json_path"], r["shard"]) for r in rows if r["modified_at"] == last)[1]
+    assert want
+    vector_store.merge_into_store(spark, current_vectors(spark, tables_dir), store)
+    got = refresh_frame_embeddings(spark, tables_dir, store).collect()
+    assert len(got) == len({r["id"] for r in got}) and {r["id"] for r in got} == set(stored) | set(want)
+    assert {r["id"]: r["shard"] for r in got if r["encoded"]} == want
+    for r in got:
+        if r["encoded"]:
+            assert np.linalg.norm(r["embedding"]) == pytest.approx(1, abs=1e-5)
+        else:
+            assert repr((r["shard"], r["embedding"])) == repr((stored[r["id"]]["shard"], stored[r["id"]]["embedding"]))
+    again = refresh_frame_embeddings(spark, tables_dir, store)
+    assert again.filter("encoded").isEmpty() and again.count() == len(got)

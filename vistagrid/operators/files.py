@@ -39,7 +39,8 @@ def shard_from_path(path: str, root: str = DEFAULT_FRAMES_ROOT) -> F.Column:
                   F.split(F.substring(F.col(path), len(prefix) + 1, 1 << 30), "/").getItem(0))
 
 
-def _json_path_of_jpg() -> F.Column:
+def sidecar_path() -> F.Column:
+    """The path of the sidecar that the '.jpg' file ``path`` pairs with."""
     return F.concat(F.expr("substring(path, 1, length(path) - 4)"), F.lit(".json"))
 
 
@@ -51,7 +52,7 @@ def jpg_listing(images: DataFrame, *columns: str) -> DataFrame:
     follows reuses the same hash partitioning instead of shuffling again.
     """
     return images.filter(F.col("path").endswith(".jpg")).select(
-        F.col("path").alias("image_path"), _json_path_of_jpg().alias("json_path"),
+        F.col("path").alias("image_path"), sidecar_path().alias("json_path"),
         *columns).dropDuplicates(["json_path"])
 
 

@@ -14,14 +14,14 @@ mean and divide by the standard deviation, channels first.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, FloatType
 
 from vistagrid.sources.file_io import Replacement
 
@@ -33,6 +33,9 @@ STD = (0.229, 0.224, 0.225)
 SQUARES = 7
 ROWS_PER_BATCH = 64
 
+#: The model that this Python worker has loaded, by the key of its encoder.
+_loaded: dict[str, Callable[[np.ndarray], np.ndarray]] = {}
+
 
 def _resample_matrix(n_in: int, n_out: int) -> np.ndarray:
     """Weights of an antialiased bilinear (triangle) resampling from n_in to n_out samples."""
@@ -99,41 +102,62 @@ def decode_files(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
 
 
-def _tensors(transform):
+@dataclass(frozen=True)
+class ImageEncoder:
+    """An image model under a name that is stored with its vectors.
+
+    ``load`` returns a function from a batch of images, as ``transform`` makes
+    them from RGB pixels (height, width, 3), to one vector per image. It runs
+    once per Python worker, so it may read a large model from a file that all
+    executors reach. ``transform`` must give all images one shape.
+    """
+    name: str
+    load: Callable[[], Callable[[np.ndarray], np.ndarray]]
+    transform: Callable[[np.ndarray], np.ndarray] = normalised
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def unit_vectors(self, images: np.ndarray) -> np.ndarray:
+        """The vectors of a batch, scaled to unit length."""
+        if self.key not in _loaded:
+            _loaded.clear()
+            _loaded[self.key] = self.load()
+        vectors = np.asarray(_loaded[self.key](images), dtype=np.float64)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def linear_encoder(name: str, weights: dict[str, np.ndarray]) -> ImageEncoder:
+    """The trained image head: one linear layer over the square means of an image."""
+    w, b = weights["image_head.weight"], weights["image_head.bias"]
+    return ImageEncoder(name, lambda: lambda squares: squares.reshape(len(squares), -1).astype(np.float64) @ w.T + b,
+                        square_means)
+
+
+def _transformed(transform, encoder: ImageEncoder | None):
     def run(batches):
         for big in batches:
             for start in range(0, big.num_rows, ROWS_PER_BATCH):
                 batch = big.slice(start, ROWS_PER_BATCH)
-                tensors = [np.asarray(transform(to_rgb(r["data"], r["height"], r["width"], r["channels"])),
-                                      dtype=np.float32).ravel()
-                           if r["data"] and r["height"] > 0 else None for r in batch.to_pylist()]
-                status = ["undecodable" if t is None else "ok" for t in tensors]
+                made = [np.asarray(transform(to_rgb(r["data"], r["height"], r["width"], r["channels"])),
+                                   dtype=np.float32)
+                        if r["data"] and r["height"] > 0 else None for r in batch.to_pylist()]
+                good = [i for i, image in enumerate(made) if image is not None]
+                if encoder and good:
+                    for i, vector in zip(good, encoder.unit_vectors(np.stack([made[i] for i in good]))):
+                        made[i] = vector.astype(np.float32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("path"), pa.array(status, pa.string()),
-                     pa.array(tensors, pa.list_(pa.float32()))], names=["path", "status", "tensor"])
+                    [batch.column("path"), pa.array(["undecodable" if t is None else "ok" for t in made], pa.string()),
+                     pa.array([None if t is None else t.ravel() for t in made], pa.list_(pa.float32()))],
+                    names=["path", "status", "tensor"])
     return run
 
 
-def preprocess(decoded: DataFrame, transform=normalised) -> DataFrame:
+def preprocess(decoded: DataFrame, transform=normalised, encoder: ImageEncoder | None = None) -> DataFrame:
     """(path, status, tensor): 'ok' with what ``transform`` makes of the image, or 'undecodable'.
 
     ``transform`` takes the RGB pixels (height, width, 3) and returns an array
-    or list of numbers, which is stored flattened.
+    or list of numbers, which is stored flattened. With an ``encoder``, its own
+    transform is used and ``tensor`` is the image's unit vector.
     """
     return decoded.select("path", "height", "width", "channels", "data").mapInArrow(
-        _tensors(transform), "path string, status string, tensor array<float>")
-
-
-def image_embedder(weights: dict[str, np.ndarray]):
-    """A vectorised column function: square means of an image to its unit embedding."""
-    w, b = weights["image_head.weight"], weights["image_head.bias"]
-
-    @pandas_udf(ArrayType(FloatType()))
-    def embed(squares: pd.Series) -> pd.Series:
-        if squares.empty:
-            return pd.Series([], dtype=object)
-        y = np.stack(squares.to_list()).astype(np.float64) @ w.T + b
-        y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
-        return pd.Series(list(y.astype(np.float32)))
-
-    return embed
+        _transformed(encoder.transform if encoder else transform, encoder),
+        "path string, status string, tensor array<float>")

@@ -11,29 +11,38 @@ from pyspark.sql import functions as F
 from vistagrid.operators import checkpoints as C
 from vistagrid.operators import files as FF
 from vistagrid.operators import images as IM
+from vistagrid.operators.vectors import DEFAULT_DIM, with_quality
+from vistagrid.session import cut_lineage
 from vistagrid.sources import frames_store, vector_store
 from vistagrid.sources.tables import read_table
 
 SAMPLE_SIZE = 32
 
 
-def preprocess_image_rows(spark: SparkSession, images: DataFrame,
-                          work_folder: str | None = None, transform=IM.normalised) -> DataFrame:
-    """(path, status, tensor) for rows of (path, content) holding encoded image bytes."""
+def preprocess_image_rows(spark: SparkSession, images: DataFrame, work_folder: str | None = None,
+                          transform=IM.normalised, encoder: IM.ImageEncoder | None = None) -> DataFrame:
+    """(path, status, tensor) for rows of (path, content) holding encoded image bytes.
+
+    With an ``encoder``, ``tensor`` is the unit vector that it gives the image.
+    """
     folder = work_folder or frames_store.job_output(spark, "staged_images")
     staged = frames_store.materialize(IM.stage_image_bytes(images, folder), f"{folder}-index")
     if staged.isEmpty():
         return spark.createDataFrame([], "path string, status string, tensor array<float>")
+    # Pixels become tensors where they are decoded, so they are never shuffled.
+    made = IM.preprocess(IM.decode_files(spark, folder).withColumnRenamed("file", "path"), transform, encoder)
     # The image source skips empty files; they still get a row.
-    decoded = staged.join(IM.decode_files(spark, folder), "file", "left")
-    return IM.preprocess(decoded, transform)
+    return staged.join(made.withColumnRenamed("path", "file"), "file", "left").select(
+        "path", F.coalesce("status", F.lit("undecodable")).alias("status"), "tensor")
+
+
+def _image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "frame_images").unionByName(read_table(spark, tables_dir, "frame_photos"))
 
 
 def newest_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest image file of every path; files sent again later replace the earlier ones."""
-    files = read_table(spark, tables_dir, "frame_images").unionByName(
-        read_table(spark, tables_dir, "frame_photos"))
-    newest = files.groupBy("path").agg(F.max_by(
+    newest = _image_files(spark, tables_dir).groupBy("path").agg(F.max_by(
         F.struct("modified_at", "length", "content"), F.struct("modified_at", "length", "content")).alias("f"))
     return newest.select("path", "f.*")
 
@@ -46,25 +55,49 @@ def preprocess_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preprocess_image_rows(spark, newest_images(spark, tables_dir))
 
 
-def frame_tensors(spark: SparkSession, tables_dir: str, transform,
-                  output_dir: str | None = None) -> DataFrame:
-    """Accepted image and sidecar pairs with what ``transform`` makes of their newest image.
+def frames_with_image_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted image and sidecar pairs and when their image changed, without reading images.
 
-    Returns json_path, id, shard, geohash, pose and ``image``. Pairs whose image does not
+    Returns json_path, id, shard, geohash, pose and modified_at.
+    """
+    listing = _image_files(spark, tables_dir).groupBy("path").agg(
+        F.max(F.struct("modified_at", "length")).alias("f")).select("path", "f.*", F.lit(b"").alias("content"))
+    frames = FF.accepted_file_frames(FF.classify_file_pairs(
+        read_table(spark, tables_dir, "frame_sidecars"), listing))
+    return frames.select("json_path", "id", "shard", "geohash", "pose").join(
+        FF.jpg_listing(listing, "modified_at").drop("image_path"), "json_path")
+
+
+def with_images(spark: SparkSession, tables_dir: str, frames: DataFrame, transform=IM.normalised,
+                encoder: IM.ImageEncoder | None = None, output_dir: str | None = None) -> DataFrame:
+    """``frames`` with ``image``: what ``transform`` or ``encoder`` makes of their newest image.
+
+    Only the images of these frames are read and decoded. Frames whose image does not
     decode are left out and listed in ``{output_dir}/undecodable``.
     """
     out = output_dir or frames_store.job_output(spark, "frame_tensors")
-    frames = FF.accepted_file_frames(FF.classify_file_pairs(
-        read_table(spark, tables_dir, "frame_sidecars"), newest_images(spark, tables_dir)))
-    tensors = frames_store.materialize(preprocess_image_rows(spark, frames.select(
-        F.col("json_path").alias("path"), F.col("image").alias("content")), transform=transform), f"{out}/tensors")
+    frames = cut_lineage(frames)
+    wanted = newest_images(spark, tables_dir).filter(F.col("path").endswith(".jpg")).select(
+        FF.sidecar_path().alias("path"), "content").join(
+        frames.select(F.col("json_path").alias("path")), "path", "left_semi")
+    tensors = frames_store.materialize(preprocess_image_rows(
+        spark, wanted, transform=transform, encoder=encoder), f"{out}/tensors")
     tensors.filter("status <> 'ok'").select(F.col("path").alias("json_path")).write.mode(
         "overwrite").parquet(f"{out}/undecodable")
-    return frames.select("json_path", "id", "shard", "geohash", "pose").join(
+    return frames.join(
         tensors.filter("status = 'ok'").select(F.col("path").alias("json_path"), F.col("tensor").alias("image")),
         "json_path")
 
 
+def frame_tensors(spark: SparkSession, tables_dir: str, transform, output_dir: str | None = None) -> DataFrame:
+    """Accepted image and sidecar pairs with what ``transform`` makes of their newest image.
+
+    Returns json_path, id, shard, geohash, pose and ``image``.
+    """
+    frames = frames_with_image_times(spark, tables_dir).drop("modified_at")
+    return with_images(spark, tables_dir, frames, transform, output_dir=output_dir)
+
+
 def small_image(rgb: np.ndarray) -> np.ndarray:
     """The whole image stretched to 32x32, values from 0 to 1."""
     return IM.stretched(rgb, SAMPLE_SIZE)
@@ -91,20 +124,68 @@ def latest_image_encoder(spark: SparkSession, tables_dir: str) -> tuple[str, dic
     return f"{first}/{rows[0]['epoch']}", {r["name"]: np.asarray(r["values"]).reshape(r["shape"]) for r in rows}
 
 
+def _default_encoder(spark: SparkSession, tables_dir: str) -> IM.ImageEncoder:
+    return IM.linear_encoder(*latest_image_encoder(spark, tables_dir))
+
+
+def _now() -> F.Column:
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    return F.lit(now).cast("timestamp")
+
+
 def extract_frame_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                             encoder: tuple[str, dict[str, np.ndarray]] | None = None) -> DataFrame:
+                             encoder: IM.ImageEncoder | None = None) -> DataFrame:
     """Encode frame images with a trained encoder and merge the unit vectors into the per-shard store.
 
     An id with several frame files gets the embedding of the smallest json_path whose
-    image decodes. ``encoder`` is a name and its weights (default: the latest stored
-    one). Returns the stored rows of that encoder.
+    image decodes. ``encoder`` is any image model (default: the latest stored one).
+    Returns the stored rows of that encoder.
     """
     out = output_dir or frames_store.job_output(spark, "extracted_vectors")
-    name, weights = encoder or latest_image_encoder(spark, tables_dir)
-    frames = FF.one_row_per_frame_id(
-        frame_tensors(spark, tables_dir, IM.square_means, out).select("json_path", "id", "shard", "image"))
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    rows = frames.select("id", "shard", IM.image_embedder(weights)("image").alias("embedding"),
-                         F.lit(name).alias("encoder"), F.lit(now).cast("timestamp").alias("extracted_at"))
+    encoder = encoder or _default_encoder(spark, tables_dir)
+    now = _now()
+    frames = FF.one_row_per_frame_id(with_images(
+        spark, tables_dir, frames_with_image_times(spark, tables_dir).select("json_path", "id", "shard"),
+        encoder=encoder, output_dir=out))
+    rows = frames.select("id", "shard", F.col("image").alias("embedding"),
+                         F.lit(encoder.name).alias("encoder"), now.alias("extracted_at"))
     vector_store.merge_into_store(spark, rows, out)
-    return vector_store.read_store(spark, out).filter(F.col("encoder") == name)
+    return vector_store.read_store(spark, out).filter(F.col("encoder") == encoder.name)
+
+
+def refresh_frame_embeddings(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                             encoder: IM.ImageEncoder | None = None, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Bring stored embeddings up to date, encoding only frames whose image is new, changed or badly embedded.
+
+    A frame is due if its id has no stored vector, if that vector fails the quality
+    check for ``dim`` values, or if its image changed after the vector was extracted.
+    Image times and vectors decide this before any image is read. Of several due
+    frames of one id, the one whose image changed last is taken, then the smallest
+    json_path. An image that does not decode changes nothing.
+
+    ``store_dir`` holds the stored vectors; without it, the extractions of
+    ``tables_dir`` are stored first. Returns every stored id with its shard, its
+    embedding and whether this run ``encoded`` it.
+    """
+    if store_dir is None:
+        store_dir = frames_store.job_output(spark, "refreshed_vectors")
+        vector_store.merge_into_store(spark, read_table(spark, tables_dir, "frame_vectors"), store_dir)
+    encoder = encoder or _default_encoder(spark, tables_dir)
+    # Taken before the images are listed, so that a change during this run is seen by the next one.
+    now = _now()
+    known = with_quality(vector_store.read_store(spark, store_dir), dim).select(
+        "id", (F.col("status") == "ok").alias("usable"), "extracted_at")
+    due = frames_with_image_times(spark, tables_dir).select("json_path", "id", "shard", "modified_at").join(
+        known, "id", "left").filter("usable is null or not usable or modified_at > extracted_at").drop(
+        "usable", "extracted_at")
+    # Greatest first by time, then by the smallest path.
+    made = with_images(spark, tables_dir, due, encoder=encoder).withColumn("age", -F.unix_micros("modified_at"))
+    latest = made.groupBy("id").agg(F.min_by(
+        F.struct("shard", "image", "modified_at"), F.struct(F.coalesce("age", F.lit((1 << 63) - 1)), "json_path")).alias("r"))
+    taken = cut_lineage(latest.select(
+        "id", "r.shard", F.col("r.image").alias("embedding"), F.lit(encoder.name).alias("encoder"),
+        F.greatest(now, "r.modified_at").alias("extracted_at")))
+    vector_store.replace_in_store(spark, taken, store_dir)
+    return vector_store.read_store(spark, store_dir).join(
+        taken.select("id", F.lit(True).alias("encoded")), "id", "left").select(
+        "id", "shard", "embedding", F.coalesce("encoded", F.lit(False)).alias("encoded"))

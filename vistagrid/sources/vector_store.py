@@ -34,14 +34,8 @@ def by_part(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("geo_part", "shard", "id").sortWithinPartitions("geo_part", "shard", "id")
 
 
-def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
-                     part_length: int = frames_store.DEFAULT_PART_LENGTH) -> bool:
-    """Merge extraction rows into the stored table by id; False when there was nothing to merge.
-
-    The newest extraction wins (latest ``extracted_at``, then the greater
-    encoder), so replaying a row or merging an older one changes nothing.
-    """
-    new = cut_lineage(upsert_frame_vectors(rows.select(*VECTOR_COLUMNS)))
+def _change_store(spark: SparkSession, new: DataFrame, path: str, part_length: int, merge) -> bool:
+    """Store ``merge(new, stored)`` for the partitions that ``new`` or its ids' stored rows belong to."""
     new = frames_store.with_geo_part(new, part_length)
     held = read_store(spark, path, keep_part=True)
     moved = held.select("id", "geo_part").join(new.select("id"), "id", "left_semi").select("geo_part")
@@ -50,7 +44,25 @@ def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
     touched = [r[0] for r in new.select("geo_part").union(moved).distinct().collect()]
     if not touched:
         return False
-    stored = held.filter(in_parts("geo_part", touched))
-    merged = upsert_frame_vectors(new.unionByName(stored).drop("geo_part"))
+    merged = merge(new.drop("geo_part"), held.filter(in_parts("geo_part", touched)).drop("geo_part"))
     commit(spark, path, Change(TABLE, by_part(frames_store.with_geo_part(merged, part_length)), "geo_part", touched))
     return True
+
+
+def merge_into_store(spark: SparkSession, rows: DataFrame, path: str,
+                     part_length: int = frames_store.DEFAULT_PART_LENGTH) -> bool:
+    """Merge extraction rows into the stored table by id; False when there was nothing to merge.
+
+    The newest extraction wins (latest ``extracted_at``, then the greater
+    encoder), so replaying a row or merging an older one changes nothing.
+    """
+    new = cut_lineage(upsert_frame_vectors(rows.select(*VECTOR_COLUMNS)))
+    return _change_store(spark, new, path, part_length,
+                         lambda new, stored: upsert_frame_vectors(new.unionByName(stored)))
+
+
+def replace_in_store(spark: SparkSession, rows: DataFrame, path: str,
+                     part_length: int = frames_store.DEFAULT_PART_LENGTH) -> bool:
+    """Store rows, one per id, in place of those ids' stored rows, whatever their age; False without rows."""
+    return _change_store(spark, rows.select(*VECTOR_COLUMNS), path, part_length,
+                         lambda new, stored: new.unionByName(stored.join(new.select("id"), "id", "left_anti")))
