@@ -9,6 +9,7 @@ import pytest
 
 from vistagrid.operators import alignment as A
 from vistagrid.operators import checkpoints as C
+from vistagrid.operators import training as T
 from vistagrid.plans import training
 from vistagrid.sources.tables import read_table
 
@@ -51,3 +52,35 @@ def test_stored_run_continues_after_its_checkpoint(spark, small_dir):
     log = training.train_alignment(spark, small_dir, output_dir=tempfile.mkdtemp(prefix="align-"),
                                    run_id=latest["run_id"], epochs=start + 1).collect()
     assert [r["epoch"] for r in log] == [start] and log[0]["pairs"] > 0
+
+
+def test_an_epoch_equals_its_steps_done_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"f{i:03}", rng.normal(size=16).tolist(), rng.normal(size=147).tolist()) for i in range(75)]
+    samples = spark.createDataFrame(rows, "id string, x array<double>, squares array<double>")
+    start, out = A.flatten(A.init_weights(2)), tempfile.mkdtemp(prefix="align-")
+    training._train_epochs(samples, out, "run", (start, A.Adam(start.size, 0.01), 0), 1, 8, 6, 0)
+    batches = {}
+    for r in T.assign_batches(samples.select("id"), "id", 8, 6, 1, 0).collect():
+        batches.setdefault(r["batch_id"] // 6, {}).setdefault(r["batch_id"], []).append(int(r["id"][1:]))
+    params, opt = start, A.Adam(start.size, 0.01)
+    for step in sorted(batches):
+        grads = [A.flatten(A.loss_and_grad(*(np.array([rows[i][c] for i in sorted(ids)]) for c in (1, 2)),
+                                           A.unflatten(params))[1]) for ids in batches[step].values()]
+        params = opt.step(params, np.mean(grads, axis=0))
+    got, state, epoch = training._own_checkpoint(spark, out, "run", 0.01)
+    assert epoch == 1 and state.t == len(batches) == 2
+    assert got == pytest.approx(params, abs=1e-9)
+
+
+def test_launched_runs_continue_to_their_last_epoch(spark, small_dir, tmp_path):
+    plan = training.resume_training(spark, small_dir, str(tmp_path)).collect()
+    left = {r["run_id"]: list(range(r["resume_epoch"], r["resume_epoch"] + r["remaining"])) for r in plan}
+    assert any(left.values())
+    log = spark.read.parquet(f"{tmp_path}/run_log")
+    done = {}
+    for r in log.orderBy("epoch").collect():
+        done.setdefault(r["run_id"], []).append(r["epoch"])
+    assert done == {run: epochs for run, epochs in left.items() if epochs}
+    training.resume_training(spark, small_dir, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/run_log").count() == sum(map(len, left.values()))

@@ -1,16 +1,21 @@
 """Data-parallel contrastive training of the pose encoder and the image encoder.
 
 Every step takes one batch per rank (the batches of ``assign_batches`` with
-the same local number), computes each batch's loss and gradient on the
-executors in a grouped Arrow function, sums the gradients (one small vector
-per batch) and applies an Adam update on the driver. Only gradients and
-weights, a few thousand numbers each, cross between driver and executors.
+the same local number). An epoch is one Spark job: its tasks run at the same
+time as a barrier stage, each with the batches of its ranks in the order of the
+steps. After each step they exchange the sums of their gradients, some ten thousand
+numbers, and all apply the same Adam update, so every task holds the same weights.
 """
 
 from __future__ import annotations
 
+import base64
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import BarrierTaskContext
 
 from vistagrid.operators.checkpoints import IMAGE_TENSORS, MODEL_TENSORS, OPTIMIZER_PREFIXES
 from vistagrid.operators.training import NORM_FLOOR, TEMPERATURE
@@ -86,19 +91,6 @@ def loss_and_grad(x: np.ndarray, squares: np.ndarray, w: dict[str, np.ndarray],
     return float(loss), grads
 
 
-def batch_gradients(weights: dict[str, np.ndarray], temperature: float = TEMPERATURE):
-    """Grouped function: one batch of (x, squares) rows to (n, loss, flattened gradient)."""
-    w = {k: np.array(v) for k, v in weights.items()}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["x"]])
-        squares = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["squares"]])
-        loss, g = loss_and_grad(x, squares, w, temperature)
-        return pd.DataFrame({"n": [len(pdf)], "loss": [loss], "grad": [flatten(g)]})
-
-    return run
-
-
 class Adam:
     """Adam state over the flattened parameters."""
 
@@ -117,6 +109,50 @@ class Adam:
         return params - self.lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
 
 
+#: What an epoch returns: batches and pairs seen, sum of the batches' losses, weights and Adam state.
+EPOCH_DDL = "batches double, pairs double, loss double, params array<double>, m array<double>, v array<double>, t long"
+
+
+def _batches_in_order(rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Step, poses and image inputs of each training batch, from Arrow batches sorted by step and batch_id."""
+    columns = ("step", "batch_id", "x", "squares")
+    found = (row for part in rows for row in zip(*(part.column(c).to_pylist() for c in columns)))
+    for (step, _), group in groupby(found, key=lambda row: row[:2]):
+        group = list(group)
+        yield step, np.array([row[2] for row in group]), np.array([row[3] for row in group])
+
+
+def train_epoch(params: np.ndarray, opt: Adam, steps: int):
+    """Arrow function for a barrier stage: apply ``steps`` updates; one task returns the outcome.
+
+    Each task gets (step, batch_id, x, squares), sorted by step and batch_id.
+    """
+    def run(rows):
+        context = BarrierTaskContext.get()
+        state, flat = Adam(params.size, opt.lr, opt.m, opt.v, opt.t), params
+        batches = _batches_in_order(rows)
+        held = next(batches, None)
+        seen = np.zeros(3)
+        for step in range(steps):
+            # Number of batches and pairs, loss and gradient, summed over this task's ranks.
+            own = np.zeros(3 + flat.size)
+            while held and held[0] == step:
+                loss, gradient = loss_and_grad(held[1], held[2], unflatten(flat))
+                own += np.concatenate(([1, len(held[1]), loss], flatten(gradient)))
+                held = next(batches, None)
+            sums = sum(np.frombuffer(base64.b64decode(part))
+                       for part in context.allGather(base64.b64encode(own.tobytes()).decode()))
+            if sums[0]:
+                flat = state.step(flat, sums[3:] / sums[0])
+                seen += sums[:3]
+        if context.partitionId() == 0:
+            yield pa.RecordBatch.from_pylist([{
+                "batches": seen[0], "pairs": seen[1], "loss": seen[2], "params": flat.tolist(),
+                "m": state.m.tolist(), "v": state.v.tolist(), "t": state.t}])
+
+    return run
+
+
 def checkpoint_rows(run_id: str, epoch: int, w: dict, opt: Adam, loss: float) -> list[tuple]:
     """Model and optimizer tensors as rows of the checkpoint table."""
     rows = [(run_id, epoch, "model", n, list(SHAPES[n]), w[n].ravel().tolist(), loss, opt.t)

@@ -37,19 +37,12 @@ SEED = 0
 TOP_K = 10
 # Runs whose weights are handled by one pass over the frames.
 RUNS_PER_PASS = 64
-# Optimizer steps stored together in one partition of an epoch's batches.
-STEPS_PER_BLOCK = 64
 
 
 def _tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_tensors")
 
 
-def resume_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every launched run: the checkpoint to restart from and the epoch to continue with."""
-    return C.resume_plan(read_table(spark, tables_dir, "bench_runs"), _tensors(spark, tables_dir))
-
-
 def checkpoint_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, malformed and repeated tensors of every stored checkpoint."""
     return C.checkpoint_integrity(_tensors(spark, tables_dir))
@@ -200,6 +193,72 @@ TRAIN_LOG_DDL = ("run_id string, epoch int, steps int, pairs bigint, avg_loss do
                  "epoch_time_sec double, throughput double")
 
 
+def _alignment_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File frames, one per id, whose image decodes: id, flattened pose and the image encoder's inputs."""
+    frames = one_row_per_frame_id(frame_tensors(spark, tables_dir, square_means).select(
+        "id", "json_path", "pose", "image"))
+    return cut_lineage(frames.select("id", F.flatten("pose").alias("x"),
+                                     F.col("image").cast("array<double>").alias("squares")))
+
+
+def _restore(tensors: DataFrame, run_id: str, lr: float, names: tuple[str, ...] = A.TENSORS,
+             others: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, A.Adam, int] | None:
+    """Weights, Adam state and next epoch of a run's latest checkpoint that is complete in ``names``.
+
+    Tensors that are not in the checkpoint are taken from ``others``, with a new Adam state.
+    """
+    rows = tensors.filter(F.col("run_id") == run_id)
+    latest = C.latest_complete(rows, names).first()
+    if latest is None:
+        return None
+    epoch = latest["checkpoint_epoch"]
+    arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in C.distinct_tensors(
+        rows.filter(F.col("epoch") == epoch)).filter("good_length").collect()}
+    params = np.concatenate([arrays[n] if n in arrays else others[n].ravel() for n in A.TENSORS])
+    m, v = (np.concatenate([arrays.get(prefix + n, np.zeros(np.prod(A.SHAPES[n]))) for n in A.TENSORS])
+            for prefix in C.OPTIMIZER_PREFIXES)
+    return params, A.Adam(m.size, lr, m, v, int(latest["step"])), epoch + 1
+
+
+def _own_checkpoint(spark: SparkSession, out: str, run_id: str, lr: float):
+    """What a run stored below ``out`` before it stopped, or None."""
+    path = f"{out}/checkpoints"
+    if not frames_store.path_exists(spark, path):
+        return None
+    return _restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(path), run_id, lr)
+
+
+def _train_epochs(samples: DataFrame, out: str, run_id: str, state: tuple[np.ndarray, A.Adam, int], epochs: int,
+                  batch_size: int, world_size: int, seed: int) -> None:
+    """Train from ``state`` to the end of ``epochs``; each epoch adds a checkpoint and a row of the run log."""
+    spark = samples.sparkSession
+    params, opt, start_epoch = state
+    n = samples.count()
+    steps = -(-n // (world_size * batch_size))
+    # All tasks of an epoch run at once, so there are no more of them than cores; a task may take several ranks.
+    tasks = min(world_size, spark.sparkContext.defaultParallelism)
+    for epoch in range(start_epoch, epochs):
+        t0 = time.time()
+        batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size,
+                                   epoch + 1, seed, first_epoch=epoch)
+        dealt = batches.join(samples, "id").select(
+            F.floor(F.col("batch_id") / world_size).alias("step"), "batch_id", "id", "x", "squares",
+            (F.col("rank") % tasks).alias("task"))
+        avg_loss, pairs = 0.0, 0
+        if n:
+            done = dealt.repartitionById(tasks, "task").sortWithinPartitions("step", "batch_id", "id").mapInArrow(
+                A.train_epoch(params, opt, steps), A.EPOCH_DDL, barrier=True).collect()[0]
+            params = np.asarray(done["params"])
+            opt = A.Adam(params.size, opt.lr, np.asarray(done["m"]), np.asarray(done["v"]), done["t"])
+            avg_loss, pairs = done["loss"] / done["batches"], int(done["pairs"])
+        ckpt = A.checkpoint_rows(run_id, epoch, A.unflatten(params), opt, avg_loss)
+        spark.createDataFrame(ckpt, CHECKPOINT_DDL).write.mode("append").parquet(f"{out}/checkpoints")
+        seconds = time.time() - t0
+        spark.createDataFrame(
+            [(run_id, epoch, steps, pairs, avg_loss, seconds, pairs / seconds if seconds else 0.0)],
+            TRAIN_LOG_DDL).write.mode("append").parquet(f"{out}/run_log")
+
+
 def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     run_id: str = "alignment", epochs: int = EPOCHS,
                     batch_size: int = BATCH_SIZE, world_size: int = WORLD_SIZE,
@@ -214,73 +273,49 @@ def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None
     stored tensor tables (weights and optimizer state), at the next epoch. A new run
     starts from the smallest stored run's weights, or from seeded random weights
     when none is stored. Returns the run log (one row per epoch) as stored.
+
+    An epoch is one barrier stage, which Spark does not run with dynamic allocation.
     """
     out = output_dir or frames_store.job_output(spark, "alignment")
-    ckpt_path, log_path = f"{out}/checkpoints", f"{out}/run_log"
     stored = _tensors(spark, tables_dir).unionByName(read_table(spark, tables_dir, "image_head_tensors"))
-
-    def restore(tensors: DataFrame, run: str):
-        """Weights, Adam state and next epoch of the run's latest complete checkpoint."""
-        rows = tensors.filter(F.col("run_id") == run)
-        latest = C.latest_complete(rows, A.TENSORS).first()
-        if latest is None:
-            return None
-        epoch = latest["checkpoint_epoch"]
-        arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64)
-                  for r in C.distinct_tensors(rows.filter(F.col("epoch") == epoch)).collect()}
-        w = {n: arrays[n].reshape(A.SHAPES[n]) for n in A.TENSORS}
-        m, v = (np.concatenate([arrays[prefix + n] for n in A.TENSORS]) for prefix in C.OPTIMIZER_PREFIXES)
-        return w, A.Adam(m.size, lr, m, v, int(latest["step"])), epoch + 1
-
-    restored = None
-    if frames_store.path_exists(spark, ckpt_path):
-        restored = restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(ckpt_path), run_id)
-    restored = restored or restore(stored, run_id)
-    if restored is None:
+    state = _own_checkpoint(spark, out, run_id, lr) or _restore(stored, run_id, lr)
+    if state is None:
         base = C.latest_complete(stored, A.TENSORS).agg(F.min("run_id")).first()[0]
-        weights = restore(stored, base)[0] if base else A.init_weights(seed)
-        restored = weights, A.Adam(A.flatten(weights).size, lr), 0
-    weights, opt, start_epoch = restored
-    params = A.flatten(weights)
-
-    frames = one_row_per_frame_id(frame_tensors(spark, tables_dir, square_means).select(
-        "id", "json_path", "pose", "image"))
-    samples = cut_lineage(frames.select("id", F.flatten("pose").alias("x"),
-                                        F.col("image").cast("array<double>").alias("squares")))
-    for epoch in range(start_epoch, epochs):
-        t0 = time.time()
-        batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size,
-                                   epoch + 1, seed, first_epoch=epoch)
-        # The epoch's batches are stored partitioned by blocks of consecutive steps,
-        # so each step reads one small partition instead of the whole epoch.
-        epoch_path = f"{out}/epoch_batches/epoch={epoch}"
-        step = F.floor(F.col("batch_id") / world_size)
-        (batches.join(samples, "id").select(
-            "batch_id", step.alias("step"), F.floor(step / STEPS_PER_BLOCK).alias("block"),
-            "x", "squares").write.mode("overwrite").partitionBy("block").parquet(epoch_path))
-        staged = spark.read.schema(
-            "batch_id bigint, step bigint, x array<double>, squares array<double>, block bigint"
-        ).parquet(epoch_path)
-        last_step = staged.agg(F.max("step")).first()[0]
-        n_steps = 0 if last_step is None else last_step + 1
-        losses, pairs = [], 0
-        for step in range(n_steps):
-            w = A.unflatten(params)
-            this_step = staged.filter((F.col("block") == step // STEPS_PER_BLOCK)
-                                      & (F.col("step") == step))
-            res = this_step.groupBy("batch_id").applyInPandas(
-                A.batch_gradients(w), "n long, loss double, grad array<double>").collect()
-            grad = np.mean([np.asarray(r["grad"]) for r in res], axis=0)
-            params = opt.step(params, grad)
-            losses += [r["loss"] for r in res]
-            pairs += sum(r["n"] for r in res)
-        avg_loss = float(np.mean(losses)) if losses else 0.0
-        ckpt = A.checkpoint_rows(run_id, epoch, A.unflatten(params), opt, avg_loss)
-        spark.createDataFrame(ckpt, CHECKPOINT_DDL).write.mode("append").parquet(ckpt_path)
-        seconds = time.time() - t0
-        spark.createDataFrame(
-            [(run_id, epoch, n_steps, pairs, avg_loss, seconds, pairs / seconds if seconds else 0.0)],
-            TRAIN_LOG_DDL).write.mode("append").parquet(log_path)
-    if not frames_store.path_exists(spark, log_path):
+        params = _restore(stored, base, lr)[0] if base else A.flatten(A.init_weights(seed))
+        state = params, A.Adam(params.size, lr), 0
+    if state[2] < epochs:
+        _train_epochs(_alignment_samples(spark, tables_dir), out, run_id, state, epochs, batch_size, world_size, seed)
+    if not frames_store.path_exists(spark, f"{out}/run_log"):
         return spark.createDataFrame([], TRAIN_LOG_DDL)
-    return spark.read.schema(TRAIN_LOG_DDL).parquet(log_path)
+    return spark.read.schema(TRAIN_LOG_DDL).parquet(f"{out}/run_log")
+
+
+def resume_training(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    batch_size: int = BATCH_SIZE, world_size: int = WORLD_SIZE,
+                    seed: int = SEED, lr: float = 1e-4) -> DataFrame:
+    """Continue every launched run that has epochs left, from its latest complete checkpoint.
+
+    A run takes up its stored weights and optimizer state and trains to its last
+    epoch; one without a complete checkpoint starts at epoch 0 with seeded random weights.
+    So does the image encoder of a checkpoint that lacks it. Checkpoints and the run log go to
+    ``output_dir``, and a second call with it continues from there.
+
+    Returns, per run, the stored checkpoint it restarted from, the epoch it
+    continued with and how many epochs were left.
+    """
+    out = output_dir or frames_store.job_output(spark, "resumed")
+    stored = _tensors(spark, tables_dir)
+    plan = cut_lineage(C.resume_plan(read_table(spark, tables_dir, "bench_runs"), stored))
+    both = stored.unionByName(read_table(spark, tables_dir, "image_head_tensors"))
+    fresh = A.init_weights(seed)
+    start = A.flatten(fresh)
+    samples = None
+    # One row per launched run; each is a training job of its own.
+    for run in plan.filter("remaining > 0").orderBy("run_id").collect():
+        last = run["resume_epoch"] + run["remaining"]
+        state = (_own_checkpoint(spark, out, run["run_id"], lr)
+                 or _restore(both, run["run_id"], lr, C.MODEL_TENSORS, fresh) or (start, A.Adam(start.size, lr), 0))
+        if state[2] < last:
+            samples = samples or _alignment_samples(spark, tables_dir)
+            _train_epochs(samples, out, run["run_id"], state, last, batch_size, world_size, seed)
+    return plan
