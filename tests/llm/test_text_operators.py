@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vistagrid.llm import near_vectors as near_vectors_module
 from vistagrid.llm import repeated_text
@@ -138,6 +139,18 @@ def test_repeated_text_equals_counting_all_strings(spark, documents, monkeypatch
     assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
 
 
+def test_repeated_rows_of_one_id_are_cut_like_others(spark):
+    # One text 3,000 times under one id, and a document that shares only a part of it.
+    base = prose(8, 300)
+    part = base[200:1200]
+    rows = spark.range(3000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(base).alias("text")).unionByName(
+        table(spark, [(2, f"{prose(9, 60)} {part} {prose(10, 60)}")]).select("doc_id", "text"))
+    got = remove_repeated_text(rows).groupBy("doc_id", "n_removed", "n_spans").count().collect()
+    removed = {r["doc_id"]: (r["n_removed"], r["n_spans"], r["count"]) for r in got}
+    assert len(got) == 2 and removed[1] == (len(base), 1, 3000)
+    assert len(part) <= removed[2][0] <= len(part) + 2 and removed[2][1:] == (1, 1)
+
+
 def test_runs_do_not_depend_on_block_size(monkeypatch):
     text = prose(3, 600).encode()
     covered = lambda: {int(p) for a, n in zip(*repeated_text.runs_of(text)[:2]) for p in range(a, a + n)}

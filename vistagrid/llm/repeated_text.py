@@ -234,10 +234,10 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     documents with the same text and lose whatever is long enough. Other
     columns of ``docs`` are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("node"), F.hash(text_col).alias("mark"),
+    texts = docs.select(F.col(id_col).alias("node"), F.xxhash64(text_col).alias("mark"),
                         F.col(text_col).cast("binary").alias("text"))
     kind = texts.schema["node"].dataType
-    key = [StructField("node", kind), StructField("mark", IntegerType())]
+    key = [StructField("node", kind), StructField("mark", LongType())]
     runs = _stored(texts.filter(F.octet_length("text") >= length).mapInArrow(
         _list_runs(length, ANCHOR), StructType(key + [
             StructField("at", LongType()), StructField("starts", IntegerType()),
@@ -271,17 +271,18 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             StructField("after", BinaryType()), StructField("spans", ArrayType(IntegerType()))])).filter(
         F.size("spans") > 0)
     # ``spans`` alternates starts and ends of repeated start positions.
+    # Repeated rows gave the same pieces, which must not meet each other's runs again.
     found = pieces.join(judged, ["core", "before", "after"]).select(
         "anchor", "run", F.explode(F.transform(
             F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)),
             lambda i: F.struct((F.get("spans", i) + F.col("offset")).alias("lo"),
-                               (F.get("spans", i + 1) + F.col("offset")).alias("hi")))).alias("span"))
+                               (F.get("spans", i + 1) + F.col("offset")).alias("hi")))).alias("span")).distinct()
     edges = mixed.join(found, ["anchor", "run"]).select(
         "node", "mark", (F.col("at") + F.col("span.lo")).alias("start"),
         (F.col("at") + F.col("span.hi") + length - 1).alias("stop"))
 
     spans = certain.unionByName(edges).groupBy("node", "mark").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans"))
+        F.collect_set(F.struct("start", "stop")).alias("spans"))
     return packed.join(spans, same_text(packed, spans), "left").select(
         packed["node"], "text", "size", "spans").mapInArrow(_remove(length), StructType([
             StructField("node", kind), StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
