@@ -9,6 +9,9 @@ record column, so malformed files are classified rather than failing the job.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,35 +96,35 @@ REQUIRED_KEYS = ("id", "lat", "lon", "geohash", "pose")
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
 
-def _is_json_object(body: str) -> F.Column:
-    """Whether the whole text is one JSON object; NaN and infinities count as numbers."""
+def _json_items(body: str) -> F.Column:
+    """A JSON text as the items of an array; NaN and infinities become 0, null if it is not JSON.
+
+    Inside brackets, text after an object is an error or a second item.
+    """
     finite = F.regexp_replace(body, r"\bNaN\b|-?\bInfinity\b", "0")
-    # Inside brackets, text after the object is an error or a second item.
-    items = F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]")))
-    return F.coalesce(F.schema_of_variant(items).startswith("ARRAY<OBJECT")
-                      & F.try_variant_get(items, "$[1]", "variant").isNull(), F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), finite, F.lit("]")))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the sidecar's JSON fields, ``parsed``, ``pose_given`` and ``pose_reason``.
+    """Add the sidecar's JSON fields, ``parsed``, ``has_keys``, ``pose_given`` and ``pose_reason``.
 
     A body that is not a JSON object sets ``parsed`` to false instead of
     failing the job. A field of the wrong type is null and leaves the others
     as they are; a pose that is given but is no array of number arrays has the
     reason 'shape'.
     """
+    field = lambda path: F.try_variant_get("_items", path, "variant")
     parsed = df.withColumns({
-        "_j": F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS),
-        "_texts": F.from_json(body, "map<string,string>", JSON_OPTIONS)})
-    has_keys = F.coalesce(F.forall(F.array(*[F.lit(k) for k in REQUIRED_KEYS]),
-                                   lambda k: F.map_contains_key("_texts", k)), F.lit(False))
+        "_j": F.from_json(body, SIDECAR_JSON_SCHEMA, JSON_OPTIONS), "_items": _json_items(body)})
+    is_object = F.schema_of_variant(field("$[0]")).startswith("OBJECT") & field("$[1]").isNull()
+    has_keys = reduce(and_, [field(f"$[0].{key}").isNotNull() for key in REQUIRED_KEYS])
     cols = parsed.select(
-        "*", _is_json_object(body).alias("parsed"), has_keys.alias("has_keys"),
-        F.try_element_at("_texts", F.lit("pose")).isNotNull().alias("pose_given"),
+        "*", F.coalesce(is_object, F.lit(False)).alias("parsed"), has_keys.alias("has_keys"),
+        (field("$[0].pose").isNotNull() & ~F.is_variant_null(field("$[0].pose"))).alias("pose_given"),
         *[F.col(f"_j.{c}").alias(c) for c in ("id", "lat", "lon", "geohash", "pose", "intrinsics")],
-    ).drop("_j", "_texts", body)
+    ).drop("_j", "_items", body)
     return P.with_pose_check(cols, "pose", "pose_reason").withColumn(
-        "pose_reason", F.when(F.col("pose").isNull() & F.coalesce("pose_given", F.lit(False)), F.lit("shape"))
+        "pose_reason", F.when(F.col("pose").isNull() & F.col("pose_given"), F.lit("shape"))
         .otherwise(F.col("pose_reason")))
 
 
