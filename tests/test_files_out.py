@@ -56,3 +56,28 @@ def test_exported_tree_reads_back(spark, small_dir):
     one = want.select("shard").first()["shard"]
     assert read_frame_pairs(spark, root, shard=one).count() == want.filter(
         F.col("shard") == one).count()
+
+
+def test_matrices_hold_every_vector_of_a_shard_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from vistagrid.session import cut_lineage
+    from vistagrid.sources.embedding_files import read_embedding_matrices, write_embedding_matrices
+    root = tempfile.mkdtemp(prefix="matrices-")
+    vectors = cut_lineage(spark.range(0, 4000, 1, 8).select(
+        F.col("id").cast("string").alias("id"), F.concat(F.lit("s"), F.col("id") % 3).alias("shard"),
+        F.array_repeat(F.col("id").cast("float"), 4).alias("embedding")))
+    # Plans a few rows as Spark plans many, which it joins and reads anew when it knows their size.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "10KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert write_embedding_matrices(vectors, root, dim=4) == 3
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    back = read_embedding_matrices(spark, root).collect()
+    assert sorted((r["id"], r["shard"], r["embedding"]) for r in back) == sorted(
+        (str(i), f"s{i % 3}", [float(i)] * 4) for i in range(4000))

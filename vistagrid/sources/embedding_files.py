@@ -15,7 +15,7 @@ import io
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vistagrid.sources.file_io import Replacement, filesystem
@@ -171,7 +171,9 @@ def write_embedding_matrices(vectors: DataFrame, root: str, dim: int = 64) -> in
     Every embedding has ``dim`` values. A rerun replaces the files of the
     shards it holds. A task that fails publishes no matrix without its ids.
     """
-    sizes = vectors.groupBy("shard").agg(F.count("*").alias("vectors"))
-    rows = vectors.join(sizes, "shard").select("shard", "id", "embedding", "vectors")
-    return rows.repartition("shard").sortWithinPartitions("shard", "id").mapInArrow(
+    # The window keeps a shard in one task. After a join, Spark may drop a repartition by the same column
+    # and then spread a shard over several tasks, each of which would replace the others' files.
+    size = F.count("*").over(Window.partitionBy("shard"))
+    rows = vectors.select("shard", "id", "embedding", size.alias("vectors"))
+    return rows.sortWithinPartitions("shard", "id").mapInArrow(
         _write_shards(root.rstrip("/"), dim), "shard string").count()
