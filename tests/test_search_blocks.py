@@ -22,3 +22,17 @@ def test_a_large_key_has_few_blocks(spark):
     row = spark.range(1).selectExpr("1000000L as rows").select(
         knn._blocks("rows", knn.DEFAULT_BLOCK_SIZE).alias("n")).first()
     assert row["n"] <= 8
+
+
+def test_close_pairs_meet_across_cells(spark):
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(60, 6)), 4, axis=0)
+    points = (points + rng.normal(scale=0.012, size=points.shape)).astype(np.float32)
+    shards = ["a:b" if i % 8 < 4 else "c" for i in range(len(points))]
+    df = spark.createDataFrame([(f"{i:03d}", s, p.tolist()) for i, (s, p) in enumerate(zip(shards, points))],
+                               "id string, shard string, embedding array<float>")
+    exact = points.astype(float)
+    want = {(s, f"{i:03d}", f"{j:03d}") for i, s in enumerate(shards) for j in range(i + 1, len(points))
+            if s == shards[j] and ((exact[i] - exact[j]) ** 2).sum() <= 0.001}
+    found = [(r["shard"], r["id_a"], r["id_b"]) for r in knn.range_pairs(df, 0.001).collect()]
+    assert want and len(found) == len(want) and set(found) == want
