@@ -84,3 +84,22 @@ def test_launched_runs_continue_to_their_last_epoch(spark, small_dir, tmp_path):
     assert done == {run: epochs for run, epochs in left.items() if epochs}
     training.resume_training(spark, small_dir, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/run_log").count() == sum(map(len, left.values()))
+
+
+def test_tasks_exchange_many_times_a_second(spark, tmp_path):
+    import time
+
+    from pyspark import BarrierTaskContext
+
+    def run(rows):
+        exchange = A.Exchange(BarrierTaskContext.get(), str(tmp_path))
+        own, begin = np.array([1.0, sum(rows)]), time.time()
+        sums = [exchange.sum(own * step).tolist() for step in range(20)]
+        took = time.time() - begin
+        exchange.close()
+        yield sums, took
+
+    found = spark.sparkContext.parallelize([1, 2, 3], 3).barrier().mapPartitions(run).collect()
+    assert [sums for sums, _ in found] == [[[3.0 * step, 6.0 * step] for step in range(20)]] * 3
+    assert max(took for _, took in found) < 10
+    assert not [file for file in tmp_path.rglob("*") if file.is_file()]

@@ -5,11 +5,13 @@ the same local number). An epoch is one Spark job: its tasks run at the same
 time as a barrier stage, each with the batches of its ranks in the order of the
 steps. After each step they exchange the sums of their gradients, some ten thousand
 numbers, and all apply the same Adam update, so every task holds the same weights.
+They exchange them as small files in a folder that all executors share, because
+Spark's own exchange between the tasks of a barrier stage takes a second each time.
 """
 
 from __future__ import annotations
 
-import base64
+import time
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -19,6 +21,7 @@ from pyspark import BarrierTaskContext
 
 from vistagrid.operators.checkpoints import IMAGE_TENSORS, MODEL_TENSORS, OPTIMIZER_PREFIXES
 from vistagrid.operators.training import NORM_FLOOR, TEMPERATURE
+from vistagrid.sources.file_io import Replacement
 
 SHAPES = {"pose_mlp.0.weight": (32, 16), "pose_mlp.0.bias": (32,),
           "pose_mlp.2.weight": (64, 32), "pose_mlp.2.bias": (64,),
@@ -122,13 +125,54 @@ def _batches_in_order(rows) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield step, np.array([row[2] for row in group]), np.array([row[3] for row in group])
 
 
-def train_epoch(params: np.ndarray, opt: Adam, steps: int):
+class Exchange:
+    """Arrays that the tasks of a barrier stage show each other, one of each task a step.
+
+    Every task removes its own files: that of a step once all tasks have come to
+    the next, so have read it, and the last one when all are done.
+    """
+
+    def __init__(self, context: BarrierTaskContext, folder: str):
+        self.context, self.tasks = context, len(context.getTaskInfos())
+        # A repeated attempt of the stage must not read files of the one that failed.
+        attempt = min(context.allGather(str(context.taskAttemptId())))
+        self.folder, self.step, self.last = f"{folder}/{attempt}", 0, None
+
+    def sum(self, own: np.ndarray) -> np.ndarray:
+        """The sum of all tasks' arrays of this step, the same in every task."""
+        file = Replacement(f"{self.folder}/{self.step}-{self.context.partitionId()}")
+        file.stream.write(own.tobytes())
+        file.publish()
+        total = np.zeros_like(own)
+        for task in range(self.tasks):
+            path, pause = f"{file.path.rsplit('/', 1)[0]}/{self.step}-{task}", 0.0005
+            while not file.fs.get_file_info(path).is_file:
+                time.sleep(pause)
+                pause = min(2 * pause, 0.05)
+            with file.fs.open_input_file(path) as shown:
+                total += np.frombuffer(shown.read())
+        self._remove_last()
+        self.step, self.last = self.step + 1, file
+        return total
+
+    def _remove_last(self) -> None:
+        if self.last:
+            self.last.discard(published=True)
+
+    def close(self) -> None:
+        self.context.barrier()
+        self._remove_last()
+
+
+def train_epoch(params: np.ndarray, opt: Adam, steps: int, folder: str):
     """Arrow function for a barrier stage: apply ``steps`` updates; one task returns the outcome.
 
-    Each task gets (step, batch_id, x, squares), sorted by step and batch_id.
+    Each task gets (step, batch_id, x, squares), sorted by step and batch_id. They
+    exchange gradients below ``folder``.
     """
     def run(rows):
         context = BarrierTaskContext.get()
+        exchange = Exchange(context, folder)
         state, flat = Adam(params.size, opt.lr, opt.m, opt.v, opt.t), params
         batches = _batches_in_order(rows)
         held = next(batches, None)
@@ -140,11 +184,11 @@ def train_epoch(params: np.ndarray, opt: Adam, steps: int):
                 loss, gradient = loss_and_grad(held[1], held[2], unflatten(flat))
                 own += np.concatenate(([1, len(held[1]), loss], flatten(gradient)))
                 held = next(batches, None)
-            sums = sum(np.frombuffer(base64.b64decode(part))
-                       for part in context.allGather(base64.b64encode(own.tobytes()).decode()))
+            sums = exchange.sum(own)
             if sums[0]:
                 flat = state.step(flat, sums[3:] / sums[0])
                 seen += sums[:3]
+        exchange.close()
         if context.partitionId() == 0:
             yield pa.RecordBatch.from_pylist([{
                 "batches": seen[0], "pairs": seen[1], "loss": seen[2], "params": flat.tolist(),

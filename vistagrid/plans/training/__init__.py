@@ -26,7 +26,7 @@ from vistagrid.operators.images import square_means
 from vistagrid.plans.files import file_frames
 from vistagrid.plans.images import frame_tensors
 from vistagrid.plans.vectors import current_vectors
-from vistagrid.session import cut_lineage
+from vistagrid.session import cut_lineage, work_dir
 from vistagrid.sources import frames_store
 from vistagrid.sources.tables import read_table, TABLE_SCHEMAS
 
@@ -247,7 +247,7 @@ def _train_epochs(samples: DataFrame, out: str, run_id: str, state: tuple[np.nda
         avg_loss, pairs = 0.0, 0
         if n:
             done = dealt.repartitionById(tasks, "task").sortWithinPartitions("step", "batch_id", "id").mapInArrow(
-                A.train_epoch(params, opt, steps), A.EPOCH_DDL, barrier=True).collect()[0]
+                A.train_epoch(params, opt, steps, work_dir(spark, "gradients")), A.EPOCH_DDL, barrier=True).collect()[0]
             params = np.asarray(done["params"])
             opt = A.Adam(params.size, opt.lr, np.asarray(done["m"]), np.asarray(done["v"]), done["t"])
             avg_loss, pairs = done["loss"] / done["batches"], int(done["pairs"])
