@@ -37,6 +37,8 @@ SEED = 0
 TOP_K = 10
 # Runs whose weights are handled by one pass over the frames.
 RUNS_PER_PASS = 64
+# Numbers below this one can be multiplied through the pose encoder without overflow.
+MODERATE = 1e30
 
 
 def _tensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,57 +136,44 @@ def pose_to_image_retrieval(spark: SparkSession, tables_dir: str,
                       F.col("distance").alias("score"))
 
 
-def _pose_embeddings_of_runs(spark: SparkSession, tables_dir: str, runs: dict) -> DataFrame:
-    """(run_id, id, shard, p): each run's embedding of each frame id (smallest json_path)."""
-    frames = one_row_per_frame_id(_pose_rows(spark, tables_dir))
-    parts = None
-    for run_id, (_, weights) in runs.items():
-        embed = T.pose_embedder(weights)
-        part = frames.select(F.lit(run_id).alias("run_id"), "id", "shard",
-                             embed(F.flatten("pose")).alias("p"))
-        parts = part if parts is None else parts.unionByName(part)
-    return parts
+def _sample_batches(samples: DataFrame) -> DataFrame:
+    """Samples gathered in batches of 16 ids per shard by code point."""
+    numbered = with_positions(samples, ["id"], ["shard"])
+    return T.gathered_batches(numbered.withColumn("batch_id", F.concat_ws(
+        ":", F.col("shard"), F.floor(F.col("pos") / BATCH_SIZE).cast("string"))), "v", "x")
 
 
 def checkpoint_validation_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contrastive loss between stored image embeddings and each run's pose embeddings.
 
-    Runs are handled ``RUNS_PER_PASS`` at a time so the weights shipped with
-    a task stay bounded whatever the number of runs.
+    Frames are matched and put in batches once for all runs; only their poses
+    are embedded per run, ``RUNS_PER_PASS`` runs at a time so that the weights
+    shipped with a task stay bounded. A run that embeds other frames in finite
+    values than most, because of very large numbers, gets batches of its own.
     """
     ck = C.latest_complete(_tensors(spark, tables_dir)).select("run_id", "checkpoint_epoch")
     run_ids = sorted(r["run_id"] for r in ck.select("run_id").collect())
-    images = _normalized_usable(spark, tables_dir).select(
-        "id", "shard", F.col("embedding").alias("v"))
-    results = None
+    results = spark.createDataFrame([], "run_id string, batches bigint, pairs bigint, mean_loss double")
+    if run_ids:
+        images = _normalized_usable(spark, tables_dir).select("id", "shard", F.col("embedding").alias("v"))
+        frames = one_row_per_frame_id(_pose_rows(spark, tables_dir).select("json_path", "id", "pose"))
+        samples = cut_lineage(frames.select("id", F.flatten("pose").alias("x")).join(images, "id"))
+        # With such poses and weights no embedding overflows.
+        moderate = F.forall("x", lambda v: F.coalesce(F.abs(v) < MODERATE, F.lit(False)))
+        odd = samples.filter(~moderate)
+        batches = cut_lineage(_sample_batches(samples.filter(moderate)))
     for start in range(0, len(run_ids), RUNS_PER_PASS):
-        runs = load_weights(spark, tables_dir, run_ids[start:start + RUNS_PER_PASS])
-        poses = _pose_embeddings_of_runs(spark, tables_dir, runs).filter(_finite("p"))
-        matched = poses.select("run_id", "id", "p").join(images, "id").select(
-            "run_id", "id", "shard", F.col("v").alias("embedding"), "p")
-        pairs = _run_pairs(matched)
-        losses = T.contrastive_loss(T.batch_logits(pairs, ["run_id"]), ["run_id"])
-        part = losses.groupBy("run_id").agg(
-            F.count("*").alias("batches"), F.sum("n").cast("long").alias("pairs"),
-            F.avg("loss").alias("mean_loss"))
-        results = part if results is None else results.unionByName(part)
-    if results is None:
-        return spark.createDataFrame([], "run_id string, epoch int, batches bigint, "
-                                         "pairs bigint, mean_loss double")
+        loaded = load_weights(spark, tables_dir, run_ids[start:start + RUNS_PER_PASS])
+        runs = {run_id: weights for run_id, (_, weights) in loaded.items()}
+        own = {r["run_id"] for r in T.finite_poses(odd, runs).select("run_id").distinct().collect()}
+        own |= {r for r, w in runs.items() if not all((np.abs(a) < MODERATE).all() for a in w.values())}
+        results = results.unionByName(T.run_losses(batches, {r: w for r, w in runs.items() if r not in own}))
+        for run_id in sorted(own):
+            alone = {run_id: runs[run_id]}
+            usable = samples.join(T.finite_poses(samples, alone).select("id"), "id", "left_semi")
+            results = results.unionByName(T.run_losses(_sample_batches(usable), alone))
     return results.join(ck, "run_id").select(
-        "run_id", F.col("checkpoint_epoch").cast("int").alias("epoch"),
-        F.col("batches").cast("long"), "pairs", "mean_loss")
-
-
-def _run_pairs(matched: DataFrame) -> DataFrame:
-    """Batches of 16 ids per (run, shard) by code point, with the stored (v, p)."""
-    numbered = with_positions(matched, ["id"], ["run_id", "shard"])
-    return numbered.select(
-        "run_id",
-        F.concat_ws(":", F.col("shard"), F.floor(F.col("pos") / BATCH_SIZE).cast("string"))
-        .alias("batch_id"),
-        "id", F.transform("embedding", lambda x: x.cast("double")).alias("v"),
-        F.transform("p", lambda x: x.cast("double")).alias("p"))
+        "run_id", F.col("checkpoint_epoch").cast("int").alias("epoch"), "batches", "pairs", "mean_loss")
 
 
 CHECKPOINT_DDL = ("run_id string, epoch int, kind string, name string, shape array<int>, "
