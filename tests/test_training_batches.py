@@ -2,10 +2,37 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from vistagrid.functions import vectors as V
 from vistagrid.operators import training as T
 
 
+def _pairs(spark):
+    # Vectors made up for the test: batches of 1, 2 and 16 pairs.
+    rng = np.random.default_rng(5)
+    rows = [(f"b{n}", f"{i:02d}", rng.normal(size=4).tolist(), rng.normal(size=4).tolist())
+            for n in (1, 2, 16) for i in range(n)]
+    return spark.createDataFrame(rows, "batch_id string, id string, v array<double>, p array<double>")
+
+
+def test_batches_need_no_row_per_logit(spark):
+    pairs = _pairs(spark)
+    losses = T.pair_losses(pairs)
+    assert "Join" not in losses._jdf.queryExecution().optimizedPlan().toString()
+    expected = {r["batch_id"]: (r["n"], r["loss"]) for r in T.contrastive_loss(T.batch_logits(pairs)).collect()}
+    found = {r["batch_id"]: (r["n"], r["loss"]) for r in losses.collect()}
+    assert found.keys() == expected.keys()
+    for batch, (n, loss) in expected.items():
+        assert found[batch] == (n, pytest.approx(loss, rel=1e-9, abs=1e-12))
+
+
+def test_a_norm_is_worked_out_once_per_vector(spark):
+    # Vectors made up for the test; the counter column changes each time it is worked out.
+    df = spark.createDataFrame([([1.0] * 8,)], "v array<double>").withColumn("n", F.rand(1) + 1)
+    assert len(set(df.select(V.each_over("v", F.col("n")).alias("v")).first()["v"])) == 1
+
+
 def test_runs_share_the_batches_of_a_checkpoint_loss(spark):
     rng = np.random.default_rng(6)
     rows = [(f"b{i // 16}", f"{i:02d}", rng.normal(size=64).tolist(), rng.normal(size=16).tolist()) for i in range(20)]

@@ -121,7 +121,7 @@ def batch_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contrastive_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symmetric contrastive loss of each training batch of stored vector pairs."""
-    return T.contrastive_loss(T.batch_logits(_pairs(spark, tables_dir)))
+    return T.pair_losses(_pairs(spark, tables_dir))
 
 
 def pose_to_image_retrieval(spark: SparkSession, tables_dir: str,
