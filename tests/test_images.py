@@ -49,6 +49,19 @@ def test_red_ends_in_channel_zero(spark):
     assert np.all(np.diff(g[0], axis=1) >= -1e-6) and np.all(np.diff(g[1], axis=0) >= -1e-6)
 
 
+def test_only_image_data_is_staged_and_no_tensor_is_shuffled(spark, tmp_path, capsys):
+    deep = "/frames/" + "söme folder/" * 30 + "a+b.png"
+    # Made up for the test: two images, an empty file, and a JPEG file that ends before its pixels.
+    rows = [(deep, _png(np.zeros((224, 224, 3)))), ("b.png", _png(np.zeros((9, 5, 3)))), ("empty.jpg", b""),
+            ("cut.jpg", b"\xff\xd8\xff\xe0\x00\x10JFIF\x00")]
+    made = preprocess_image_rows(spark, spark.createDataFrame(rows, "path string, content binary"), f"{tmp_path}/staged")
+    assert {r["path"]: r["status"] for r in made.collect()} == {
+        deep: "ok", "b.png": "ok", "empty.jpg": "undecodable", "cut.jpg": "undecodable"}
+    assert len([f for f in (tmp_path / "staged").rglob("*") if f.is_file() and f.suffix != ".crc"]) == 2
+    made.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_resample_rows_sum_to_one():
     for n_in, n_out in [(30, 224), (1280, 224), (224, 224)]:
         w = IM._resample_matrix(n_in, n_out)

@@ -13,10 +13,10 @@ mean and divide by the standard deviation, channels first.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +32,18 @@ STD = (0.229, 0.224, 0.225)
 # Squares per side whose means the image encoder takes.
 SQUARES = 7
 ROWS_PER_BATCH = 64
+# First bytes of a JPEG file, and the marker that starts its pixels.
+JPEG_START, JPEG_SCAN = b"\xff\xd8", b"\xff\xda"
+# Characters of a staged file's name; file systems allow 255.
+NAME_LENGTH = 200
+# Staged files are decoded by at least so many tasks a core, and in larger sets by one for so many files.
+TASKS_PER_CORE, FILES_PER_TASK = 3, 1024
 
 #: The model that this Python worker has loaded, by the key of its encoder.
 _loaded: dict[str, Callable[[np.ndarray], np.ndarray]] = {}
 
 
+@lru_cache(maxsize=64)
 def _resample_matrix(n_in: int, n_out: int) -> np.ndarray:
     """Weights of an antialiased bilinear (triangle) resampling from n_in to n_out samples."""
     scale = n_in / n_out
@@ -72,34 +79,53 @@ def square_means(rgb: np.ndarray) -> np.ndarray:
     return normalised(rgb).reshape(3, SQUARES, side, SQUARES, side).mean(axis=(2, 4))
 
 
+def holds_image_data(data: bytes | None) -> bool:
+    """False for bytes that no decoder takes: none at all, or a JPEG file without a start of scan."""
+    return bool(data) and (data[:2] != JPEG_START or JPEG_SCAN in data)
+
+
+def _file_name(path: str) -> str:
+    """A file name that ``decode_files`` turns back into ``path``; long ones lie in folders."""
+    text = path.encode().hex()
+    return "+/".join(text[i:i + NAME_LENGTH] for i in range(0, len(text), NAME_LENGTH))
+
+
 def stage_image_bytes(images: DataFrame, folder: str, path: str = "path",
                       content: str = "content") -> DataFrame:
     """Write each row's bytes to ``folder`` so the image source can decode them.
 
-    Returns (path, file) pairs; file names are a hash of path and bytes, so a
-    retried task rewrites the same file.
+    Returns (path, staged); bytes that hold no image data are not written. File
+    names are made from the path, so a retried task rewrites the same file.
     """
     def write(batches):
         for batch in batches:
-            names = []
+            staged = []
             for p, data in zip(batch.column(path).to_pylist(), batch.column(content).to_pylist()):
-                data = data or b""
-                names.append(hashlib.md5(p.encode() + b"\0" + data).hexdigest())
-                file = Replacement(f"{folder}/{names[-1]}")
-                file.stream.write(data)
-                file.publish()
+                staged.append(holds_image_data(data))
+                if staged[-1]:
+                    file = Replacement(f"{folder}/{_file_name(p)}")
+                    file.stream.write(data)
+                    file.publish()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(path), pa.array(names, pa.string())], names=["path", "file"])
+                [batch.column(path), pa.array(staged, pa.bool_())], names=["path", "staged"])
+
+    return images.select(path, content).mapInArrow(write, "path string, staged boolean")
 
-    return images.select(path, content).mapInArrow(write, "path string, file string")
 
+def decode_files(spark: SparkSession, folder: str, files: int) -> DataFrame:
+    """Decoded images of the ``files`` files staged in ``folder``: path, height, width, channels, BGR bytes.
 
-def decode_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded images of a folder: file name, height, width, channels, BGR bytes."""
-    img = spark.read.format("image").option("dropInvalid", False).load(folder.rstrip("/"))
-    return img.select(F.regexp_extract("image.origin", r"([^/]*)$", 1).alias("file"),
-                      F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-                      F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
+    Spark reads about thirty small files in a task, which take less time than the
+    task's start, so tasks are put together.
+    """
+    img = spark.read.format("image").option("dropInvalid", False).option(
+        "recursiveFileLookup", True).load(folder.rstrip("/"))
+    tasks = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, files // FILES_PER_TASK)
+    name = F.regexp_extract("image.origin", r"((?:[0-9a-f]+\+/)*[0-9a-f]+)$", 1)
+    return img.coalesce(tasks).select(
+        F.unhex(F.regexp_replace(name, r"\+/", "")).cast("string").alias("path"),
+        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
 
 
 @dataclass(frozen=True)

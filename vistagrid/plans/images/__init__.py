@@ -21,19 +21,19 @@ SAMPLE_SIZE = 32
 
 def preprocess_image_rows(spark: SparkSession, images: DataFrame, work_folder: str | None = None,
                           transform=IM.normalised, encoder: IM.ImageEncoder | None = None) -> DataFrame:
-    """(path, status, tensor) for rows of (path, content) holding encoded image bytes.
+    """(path, status, tensor) for rows of (path, content) holding encoded image bytes, one row a path.
 
     With an ``encoder``, ``tensor`` is the unit vector that it gives the image.
     """
     folder = work_folder or frames_store.job_output(spark, "staged_images")
-    staged = frames_store.materialize(IM.stage_image_bytes(images, folder), f"{folder}-index")
-    if staged.isEmpty():
-        return spark.createDataFrame([], "path string, status string, tensor array<float>")
-    # Pixels become tensors where they are decoded, so they are never shuffled.
-    made = IM.preprocess(IM.decode_files(spark, folder).withColumnRenamed("file", "path"), transform, encoder)
-    # The image source skips empty files; they still get a row.
-    return staged.join(made.withColumnRenamed("path", "file"), "file", "left").select(
-        "path", F.coalesce("status", F.lit("undecodable")).alias("status"), "tensor")
+    listed = frames_store.materialize(IM.stage_image_bytes(images, folder), f"{folder}-index")
+    files = listed.filter("staged").count()
+    rest = listed.filter("not staged").select(
+        "path", F.lit("undecodable").alias("status"), F.lit(None).cast("array<float>").alias("tensor"))
+    if not files:
+        return rest
+    # Pixels become tensors where they are decoded, and no join follows, so neither is ever shuffled.
+    return IM.preprocess(IM.decode_files(spark, folder, files), transform, encoder).unionByName(rest)
 
 
 def _image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
