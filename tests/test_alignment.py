@@ -73,6 +73,26 @@ def test_an_epoch_equals_its_steps_done_one_by_one(spark):
     assert got == pytest.approx(params, abs=1e-9)
 
 
+def test_runs_trained_together_equal_a_run_alone(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [(f"f{i:03}", rng.normal(size=16).tolist(), rng.normal(size=147).tolist()) for i in range(75)]
+    samples = spark.createDataFrame(rows, "id string, x array<double>, squares array<double>")
+    fresh, together, alone = A.init_weights(2), f"{tmp_path}/together", f"{tmp_path}/alone"
+    runs = spark.createDataFrame([(f"run{i}", i, 0, None) for i in range(9)],
+                                 "run_id string, pos long, t long, tensors array<struct<name: string, values: array<double>>>")
+    training._train_together(samples, together, runs, 0, fresh, 8, 6, 0, 0.01)
+    start = A.flatten(fresh)
+    training._train_epochs(samples, alone, "run", (start, A.Adam(start.size, 0.01), 0), 1, 8, 6, 0)
+    want, opt, epoch = training._own_checkpoint(spark, alone, "run", 0.01)
+    for run in ("run0", "run8"):
+        got, state, after = training._own_checkpoint(spark, together, run, 0.01)
+        assert after == epoch == 1 and state.t == opt.t == 2
+        assert got == pytest.approx(want, abs=1e-9) and state.v == pytest.approx(opt.v, abs=1e-9)
+    logs = [spark.read.parquet(f"{out}/run_log").select("epoch", "steps", "pairs").distinct().collect()
+            for out in (together, alone)]
+    assert logs[0] == logs[1] and spark.read.parquet(f"{together}/run_log").count() == 9
+
+
 def test_launched_runs_continue_to_their_last_epoch(spark, small_dir, tmp_path):
     plan = training.resume_training(spark, small_dir, str(tmp_path)).collect()
     left = {r["run_id"]: list(range(r["resume_epoch"], r["resume_epoch"] + r["remaining"])) for r in plan}

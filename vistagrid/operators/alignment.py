@@ -7,6 +7,9 @@ steps. After each step they exchange the sums of their gradients, some ten thous
 numbers, and all apply the same Adam update, so every task holds the same weights.
 They exchange them as small files in a folder that all executors share, because
 Spark's own exchange between the tasks of a barrier stage takes a second each time.
+
+Many runs are trained side by side without any exchange: each task takes some
+of the runs and leads them through all batches.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import BarrierTaskContext
 
 from vistagrid.operators.checkpoints import IMAGE_TENSORS, MODEL_TENSORS, OPTIMIZER_PREFIXES
@@ -112,6 +117,15 @@ class Adam:
         return params - self.lr * m_hat / (np.sqrt(v_hat) + ADAM_EPS)
 
 
+def restored(tensors: dict[str, np.ndarray], others: dict[str, np.ndarray], lr: float, t: int
+             ) -> tuple[np.ndarray, Adam]:
+    """Weights and Adam state after ``t`` updates from stored tensors; a model tensor not stored is taken from ``others``."""
+    params = np.concatenate([(tensors[n] if n in tensors else others[n]).ravel() for n in TENSORS])
+    m, v = (np.concatenate([tensors.get(prefix + n, np.zeros(np.prod(SHAPES[n]))) for n in TENSORS])
+            for prefix in OPTIMIZER_PREFIXES)
+    return params, Adam(m.size, lr, m, v, t)
+
+
 #: What an epoch returns: batches and pairs seen, sum of the batches' losses, weights and Adam state.
 EPOCH_DDL = "batches double, pairs double, loss double, params array<double>, m array<double>, v array<double>, t long"
 
@@ -206,3 +220,43 @@ def checkpoint_rows(run_id: str, epoch: int, w: dict, opt: Adam, loss: float) ->
             rows.append((run_id, epoch, "optimizer", prefix + n, list(SHAPES[n]),
                          a.ravel().tolist(), loss, opt.t))
     return rows
+
+
+CHECKPOINT_SCHEMA = pa.schema([
+    ("run_id", pa.string()), ("epoch", pa.int32()), ("kind", pa.string()), ("name", pa.string()),
+    ("shape", pa.list_(pa.int32())), ("values", pa.list_(pa.float64())), ("loss", pa.float64()), ("step", pa.int64())])
+
+
+def train_runs(epoch: int, fresh: dict[str, np.ndarray], lr: float):
+    """Arrow function: take the runs of a task through one epoch and return their checkpoints.
+
+    A task first gets its runs (run_id, t, tensors) and then all samples (step,
+    batch_id, x, squares), sorted by step and batch_id, without a run_id.
+    """
+    def run(rows):
+        runs = {}
+
+        def samples():
+            for part in rows:
+                is_run = pc.is_valid(part.column("run_id"))
+                for r in part.filter(is_run).select(["run_id", "t", "tensors"]).to_pylist():
+                    stored = {x["name"]: np.asarray(x["values"], dtype=np.float64) for x in r["tensors"] or []}
+                    runs[r["run_id"]] = [*restored(stored, fresh, lr, r["t"]), 0.0]
+                yield part.filter(pc.invert(is_run))
+
+        n = 0
+        for _, step in groupby(_batches_in_order(samples()), key=itemgetter(0)):
+            step = list(step)
+            n += len(step)
+            for state in runs.values():
+                weights, total = unflatten(state[0]), np.zeros(state[0].size)
+                for _, x, squares in step:
+                    loss, gradient = loss_and_grad(x, squares, weights)
+                    state[2] += loss
+                    total += flatten(gradient)
+                state[0] = state[1].step(state[0], total / len(step))
+        for run_id, (params, opt, loss) in runs.items():
+            made = checkpoint_rows(run_id, epoch, unflatten(params), opt, loss / max(n, 1))
+            yield pa.RecordBatch.from_pylist([dict(zip(CHECKPOINT_SCHEMA.names, r)) for r in made], CHECKPOINT_SCHEMA)
+
+    return run

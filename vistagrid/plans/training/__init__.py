@@ -203,18 +203,29 @@ def _restore(tensors: DataFrame, run_id: str, lr: float, names: tuple[str, ...]
     epoch = latest["checkpoint_epoch"]
     arrays = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in C.distinct_tensors(
         rows.filter(F.col("epoch") == epoch)).filter("good_length").collect()}
-    params = np.concatenate([arrays[n] if n in arrays else others[n].ravel() for n in A.TENSORS])
-    m, v = (np.concatenate([arrays.get(prefix + n, np.zeros(np.prod(A.SHAPES[n]))) for n in A.TENSORS])
-            for prefix in C.OPTIMIZER_PREFIXES)
-    return params, A.Adam(m.size, lr, m, v, int(latest["step"])), epoch + 1
+    return *A.restored(arrays, others or {}, lr, int(latest["step"])), epoch + 1
 
 
-def _own_checkpoint(spark: SparkSession, out: str, run_id: str, lr: float):
-    """What a run stored below ``out`` before it stopped, or None."""
+def _own_tensors(spark: SparkSession, out: str) -> DataFrame:
+    """The checkpoints stored below ``out``; none if nothing was stored yet."""
     path = f"{out}/checkpoints"
     if not frames_store.path_exists(spark, path):
-        return None
-    return _restore(spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(path), run_id, lr)
+        return spark.createDataFrame([], TABLE_SCHEMAS["model_tensors"])
+    return spark.read.schema(TABLE_SCHEMAS["model_tensors"]).parquet(path)
+
+
+def _own_checkpoint(spark: SparkSession, out: str, run_id: str, lr: float):
+    """What a run stored below ``out`` before it stopped, or None."""
+    return _restore(_own_tensors(spark, out), run_id, lr)
+
+
+def _run_states(tensors: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """(run_id, next_epoch, t, tensors): each run's latest checkpoint that is complete in ``names``."""
+    latest = C.latest_complete(tensors, names).select(
+        "run_id", F.col("checkpoint_epoch").alias("epoch"), F.col("step").alias("t"))
+    return C.distinct_tensors(tensors).filter("good_length").drop("step").join(latest, C.CKPT).groupBy("run_id").agg(
+        (F.max("epoch") + 1).alias("next_epoch"), F.max("t").alias("t"),
+        F.collect_list(F.struct("name", "values")).alias("tensors"))
 
 
 def _train_epochs(samples: DataFrame, out: str, run_id: str, state: tuple[np.ndarray, A.Adam, int], epochs: int,
@@ -248,6 +259,28 @@ def _train_epochs(samples: DataFrame, out: str, run_id: str, state: tuple[np.nda
             TRAIN_LOG_DDL).write.mode("append").parquet(f"{out}/run_log")
 
 
+def _train_together(samples: DataFrame, out: str, runs: DataFrame, epoch: int, fresh: dict[str, np.ndarray],
+                    batch_size: int, world_size: int, seed: int, lr: float) -> None:
+    """Take ``runs`` (run_id, pos, t, tensors) through one epoch; each adds a checkpoint and a row of the run log."""
+    spark = samples.sparkSession
+    t0, n = time.time(), samples.count()
+    tasks = min(runs.count(), spark.sparkContext.defaultParallelism)
+    batches = T.assign_batches(samples.select("id"), "id", batch_size, world_size, epoch + 1, seed, first_epoch=epoch)
+    dealt = batches.join(samples, "id").select(
+        F.floor(F.col("batch_id") / world_size).alias("step"), "batch_id", "id", "x", "squares",
+        F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"))
+    heads = runs.select("run_id", "t", "tensors", F.lit(-1).cast("long").alias("step"),
+                        (F.col("pos") % tasks).cast("int").alias("task"))
+    dealt.unionByName(heads, allowMissingColumns=True).repartitionById(tasks, "task").sortWithinPartitions(
+        "step", "batch_id", "id").mapInArrow(A.train_runs(epoch, fresh, lr), CHECKPOINT_DDL).write.mode(
+        "append").parquet(f"{out}/checkpoints")
+    seconds = time.time() - t0
+    _own_tensors(spark, out).filter(F.col("epoch") == epoch).join(runs, "run_id", "left_semi").groupBy("run_id", "epoch").agg(
+        F.lit(-(-n // (world_size * batch_size))).alias("steps"), F.lit(n).cast("long").alias("pairs"),
+        F.max("loss").alias("avg_loss"), F.lit(seconds).alias("epoch_time_sec"),
+        F.lit(n / seconds).alias("throughput")).write.mode("append").parquet(f"{out}/run_log")
+
+
 def train_alignment(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     run_id: str = "alignment", epochs: int = EPOCHS,
                     batch_size: int = BATCH_SIZE, world_size: int = WORLD_SIZE,
@@ -287,7 +320,8 @@ def resume_training(spark: SparkSession, tables_dir: str, output_dir: str | None
     A run takes up its stored weights and optimizer state and trains to its last
     epoch; one without a complete checkpoint starts at epoch 0 with seeded random weights.
     So does the image encoder of a checkpoint that lacks it. Checkpoints and the run log go to
-    ``output_dir``, and a second call with it continues from there.
+    ``output_dir``, and a second call with it continues from there. Runs at the same epoch are
+    trained side by side, each by one task.
 
     Returns, per run, the stored checkpoint it restarted from, the epoch it
     continued with and how many epochs were left.
@@ -295,16 +329,19 @@ def resume_training(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = output_dir or frames_store.job_output(spark, "resumed")
     stored = _tensors(spark, tables_dir)
     plan = cut_lineage(C.resume_plan(read_table(spark, tables_dir, "bench_runs"), stored))
-    both = stored.unionByName(read_table(spark, tables_dir, "image_head_tensors"))
-    fresh = A.init_weights(seed)
-    start = A.flatten(fresh)
-    samples = None
-    # One row per launched run; each is a training job of its own.
-    for run in plan.filter("remaining > 0").orderBy("run_id").collect():
-        last = run["resume_epoch"] + run["remaining"]
-        state = (_own_checkpoint(spark, out, run["run_id"], lr)
-                 or _restore(both, run["run_id"], lr, C.MODEL_TENSORS, fresh) or (start, A.Adam(start.size, lr), 0))
-        if state[2] < last:
-            samples = samples or _alignment_samples(spark, tables_dir)
-            _train_epochs(samples, out, run["run_id"], state, last, batch_size, world_size, seed)
-    return plan
+    runs = with_positions(plan.filter("remaining > 0").select(
+        "run_id", (F.col("resume_epoch") + F.col("remaining")).alias("end")), ["run_id"])
+    before = cut_lineage(_run_states(
+        stored.unionByName(read_table(spark, tables_dir, "image_head_tensors")), C.MODEL_TENSORS))
+    fresh, samples, epoch = A.init_weights(seed), None, 0
+    while True:
+        own = _run_states(_own_tensors(spark, out), A.TENSORS)
+        states = runs.join(own.unionByName(before.join(own, "run_id", "left_anti")), "run_id", "left").withColumns({
+            "next_epoch": F.coalesce("next_epoch", F.lit(0)), "t": F.coalesce("t", F.lit(0))})
+        # Runs that are at the same epoch go through it together.
+        due = cut_lineage(states.filter("next_epoch < end"))
+        epoch = due.agg(F.min("next_epoch")).first()[0]
+        if epoch is None:
+            return plan
+        samples = samples or _alignment_samples(spark, tables_dir)
+        _train_together(samples, out, due.filter(F.col("next_epoch") == epoch), epoch, fresh, batch_size, world_size, seed, lr)
