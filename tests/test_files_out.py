@@ -58,6 +58,20 @@ def test_exported_tree_reads_back(spark, small_dir):
         F.col("shard") == one).count()
 
 
+def test_a_tree_of_many_folders_is_read_in_few_tasks(spark, tmp_path):
+    from vistagrid.sources.frame_tree import list_tree
+    for i in range(150):
+        (tmp_path / f"s{i}").mkdir()
+        (tmp_path / f"s{i}" / "a.json").write_text(f"body {i}")
+        (tmp_path / f"s{i}" / "a.jpg").write_bytes(bytes([i]))
+    (tmp_path / "_written").mkdir()
+    (tmp_path / "_written" / "b.json").write_text("not a frame")
+    sidecars, images = list_tree(spark, str(tmp_path))
+    assert sorted(r["body"] for r in sidecars.collect()) == sorted(f"body {i}" for i in range(150))
+    assert {(bytes(r["content"]), r["length"]) for r in images.collect()} == {(bytes([i]), 1) for i in range(150)}
+    assert images.rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_matrices_hold_every_vector_of_a_shard_spread_over_partitions(spark):
     from pyspark.sql import functions as F
 

@@ -63,8 +63,11 @@ def to_rgb(bgr: bytes, height: int, width: int, channels: int) -> np.ndarray:
 
 def stretched(rgb: np.ndarray, size: int) -> np.ndarray:
     """The whole image resized to (3, size, size), values from 0 to 1."""
-    wy, wx = _resample_matrix(rgb.shape[0], size), _resample_matrix(rgb.shape[1], size)
-    return np.stack([wy @ (rgb[:, :, c] / 255.0) @ wx.T for c in range(3)])
+    image = rgb.transpose(2, 0, 1) / 255.0
+    # A side that has the size already stays as it is.
+    if rgb.shape[0] != size:
+        image = _resample_matrix(rgb.shape[0], size) @ image
+    return image if rgb.shape[1] == size else image @ _resample_matrix(rgb.shape[1], size).T
 
 
 def normalised(rgb: np.ndarray, size: int = SIZE) -> np.ndarray:

@@ -15,12 +15,10 @@ import io
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vistagrid.sources.file_io import Replacement, filesystem
-from vistagrid.sources.frame_tree import qualified
+from vistagrid.sources.file_io import Replacement, filesystem, list_files
 
 MATRIX_FILE = "embeddings.npy"
 IDS_FILE = "embedding_ids.txt"
@@ -93,39 +91,6 @@ def _id_lines(batches):
             names=["path", "row", "id"])
 
 
-def _listed(folder: str, recursive: bool):
-    """(path, is a folder) of what lies in ``folder``, without names that start with '_' or '.'."""
-    fs, inner = filesystem(folder)
-    for info in fs.get_file_info(pafs.FileSelector(inner, recursive=recursive)):
-        below = info.path[len(inner):].lstrip("/")
-        if not any(part[0] in "_." for part in below.split("/")):
-            yield f"{folder}/{below}", info.type == pafs.FileType.Directory
-
-
-def _top_level(batches):
-    for batch in batches:
-        for root in batch.column("path").to_pylist():
-            found = list(_listed(root, False))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path for path, _ in found], pa.string()), pa.array([folder for _, folder in found], pa.bool_())],
-                names=["path", "is_folder"])
-
-
-def _all_files(batches):
-    for batch in batches:
-        for row in batch.to_pylist():
-            found = ([path for path, is_folder in _listed(row["path"], True) if not is_folder]
-                     if row["is_folder"] else [row["path"]])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["path"])
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The path of every file below ``root``. Tasks list many folders each, as there may be one for every shard."""
-    top = spark.createDataFrame([(qualified(spark, root),)], "path string").mapInArrow(
-        _top_level, "path string, is_folder boolean")
-    return top.repartition(max(1, spark.sparkContext.defaultParallelism)).mapInArrow(_all_files, "path string")
-
-
 def _folder(path_col: str) -> F.Column:
     return F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1)
 

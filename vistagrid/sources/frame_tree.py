@@ -1,10 +1,10 @@
 """Reading a folder tree of frame files: ``{root}/{shard}/{stem}.json`` beside ``{stem}.jpg``.
 
-Spark lists the tree recursively with the ``binaryFile`` source; sidecars
-become (path, modified_at, body) rows and images (path, modified_at, length,
-content) rows, the same listings the file-ingest jobs take, so pairing,
-parsing and validation are shared. The frame id comes from the JSON, not
-from the file name. Pass ``shard`` to read one shard folder only.
+Sidecars become (path, modified_at, body) rows and images (path, modified_at,
+length, content) rows, the same listings the file-ingest jobs take, so pairing,
+parsing and validation are shared. A tree holds two small files a frame, so a
+task lists many folders and reads many files. The frame id comes from the JSON,
+not from the file name. Pass ``shard`` to read one shard folder only.
 """
 
 from __future__ import annotations
@@ -13,32 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vistagrid.operators import files as FF
+from vistagrid.sources.file_io import list_files, qualified, read_files
 
 IMAGE_SUFFIXES = (".jpg", ".JPG", ".jpeg")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the file system writes it in listings (scheme included)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
 def list_tree(spark: SparkSession, root: str, shard: str | None = None
               ) -> tuple[DataFrame, DataFrame]:
     """(sidecar listing, image listing) of the tree under ``root`` (or one shard)."""
-    base = qualified(spark, root)
-    where = f"{base}/{shard}" if shard else base
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(where)
-             .select("path", F.col("modificationTime").alias("modified_at"), "length", "content"))
-    sidecars = files.filter(F.col("path").endswith(".json")).select(
-        "path", "modified_at", F.col("content").cast("string").alias("body"))
+    files = list_files(spark, f"{root.rstrip('/')}/{shard}" if shard else root)
     is_image = F.lit(False)
     for suffix in IMAGE_SUFFIXES:
         is_image = is_image | F.col("path").endswith(suffix)
-    images = files.filter(is_image).select("path", "modified_at", "length", "content")
-    return sidecars, images
+    sidecars = read_files(files.filter(F.col("path").endswith(".json"))).select(
+        "path", "modified_at", F.col("content").cast("string").alias("body"))
+    return sidecars, read_files(files.filter(is_image))
 
 
 def read_frame_pairs(spark: SparkSession, root: str, shard: str | None = None) -> DataFrame:
