@@ -10,6 +10,7 @@ before the shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,5 +108,10 @@ def export_frame_pairs(spark: SparkSession, tables_dir: str, root: str | None =
     Returns the written files (path, id, kind, bytes) as recorded when written.
     """
     out = root or frames_store.job_output(spark, "frame_pairs")
-    frames = S.accepted_frames(classified_segment_frames(spark, tables_dir))
-    return frames_store.export_frame_pairs(frames, out)
+    # Kept, so that the accepted frames are chosen by their outcome. Otherwise Spark chooses them before
+    # repeated frames are removed, by one condition that works out the camera pose anew for every use of it.
+    classified = classified_segment_frames(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return frames_store.export_frame_pairs(S.accepted_frames(classified), out)
+    finally:
+        classified.unpersist()
