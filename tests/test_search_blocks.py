@@ -36,3 +36,10 @@ def test_close_pairs_meet_across_cells(spark):
             if s == shards[j] and ((exact[i] - exact[j]) ** 2).sum() <= 0.001}
     found = [(r["shard"], r["id_a"], r["id_b"]) for r in knn.range_pairs(df, 0.001).collect()]
     assert want and len(found) == len(want) and set(found) == want
+
+
+def test_few_marks_are_found_eight_at_a_time():
+    for shape in ((3, 5), (7, 13), (16, 64), (1, 1)):
+        for share in (0.0, 0.02, 1.0):
+            marks = np.random.default_rng(5).random(shape) < share
+            assert knn._true_positions(marks).tolist() == np.flatnonzero(marks).tolist()
