@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pathlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from vistagrid.operators import index as IX
+from vistagrid.operators import knn
 from vistagrid.plans import index
 from vistagrid.plans.vectors import usable_vectors
 
@@ -39,3 +42,24 @@ def test_refreshed_index_equals_a_new_one(spark, small_dir, tmp_path):
     assert {r["action"] for r in again.collect()} == {"kept"} and files(refreshed) == after
     index.refresh_index(vectors.limit(0), refreshed)
     assert cells(spark, refreshed) == ([], [])
+
+
+def test_centroids_are_the_means_of_their_vectors(spark, monkeypatch):
+    monkeypatch.setattr(knn, "SPREAD_ROWS", 100)  # the large shard is cut into blocks
+    rng = np.random.default_rng(3)
+    points = np.round(rng.normal(size=(320, 3)), 2).astype(np.float32)
+    shards = ["large"] * 300 + ["small"] * 20
+    vectors = spark.createDataFrame([(f"{i:03d}", s, p.tolist()) for i, (s, p) in enumerate(zip(shards, points))],
+                                    "id string, shard string, embedding array<float>")
+    # Two centroids of a shard are equal: the lower cell gets the vectors.
+    starts = {"large": points[[0, 1, 1, 2]].astype(float), "small": points[[300, 301]].astype(float)}
+    centroids = spark.createDataFrame([(s, i, c.tolist()) for s, rows in starts.items() for i, c in enumerate(rows)],
+                                      "shard string, cell int, centroid array<double>")
+    found = {(r["shard"], r["cell"]): r["centroid"] for r in IX._means(vectors, centroids).collect()}
+    want = {}
+    for shard, rows in starts.items():
+        own = points[[s == shard for s in shards]].astype(float)
+        cells = ((own[:, None] - rows[None]) ** 2).sum(axis=2).argmin(axis=1)
+        want |= {(shard, int(cell)): own[cells == cell].mean(axis=0) for cell in np.unique(cells)}
+    assert found.keys() == want.keys() and ("large", 2) not in found
+    assert all(np.allclose(found[at], want[at], atol=1e-8) for at in want)

@@ -3,9 +3,9 @@
 Every shard gets its own cells: up to ceil(sqrt(n)) centroids seeded from
 the lowest-hashed ids of the shard and refined for a fixed number of rounds.
 A round assigns each vector to its nearest centroid of the same shard (the
-block kernel with k = 1, ties to the lower cell) and recomputes each cell's
-mean by exploding vectors into (shard, cell, dimension) partial sums, so a
-crowded shard is spread over many tasks and pre-aggregated before shuffling.
+block kernel with k = 1, ties to the lower cell) and sums each cell's vectors
+in the same task. A crowded shard is spread over many tasks, and only their
+sums per cell are shuffled.
 Sums are of whole numbers, so that a shard's cells only depend on its vectors
 and not on the order or partitioning of the rows.
 Only cells that end with members are kept, renumbered from 0 in order, which
@@ -17,6 +17,8 @@ their members exactly; probing every cell is the exact shard search.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,14 +45,34 @@ def _nearest_cells(vectors: DataFrame, centroids: DataFrame, k: int = 1,
         "distance", "rank")
 
 
-def _means(assigned: DataFrame) -> DataFrame:
-    """Mean vector of each (shard, cell), summed per dimension with partial aggregation."""
-    parts = assigned.select("shard", "cell", F.posexplode("embedding").alias("i", "x"))
-    units = F.round(F.col("x").cast("double") / SUM_UNIT).cast("long")
-    sums = parts.groupBy("shard", "cell", "i").agg((F.sum(units) * SUM_UNIT / F.count("*")).alias("m"))
-    return sums.groupBy("shard", "cell").agg(
-        F.array_sort(F.collect_list(F.struct("i", "m"))).alias("_c")).select(
-        "shard", "cell", F.transform("_c", lambda s: s["m"]).alias("centroid"))
+def _cell_sums(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Number and sum, in units, of the vectors nearest to each centroid of a group."""
+    schema = pa.schema([("shard", pa.string()), ("cell", pa.int32()), ("n", pa.int64()), ("sums", pa.list_(pa.int64()))])
+    out = []
+    for shard, vectors, cells in knn.nearest_of_each_key(left, right) if left.num_rows and right.num_rows else ():
+        order = np.argsort(cells, kind="stable")
+        used, starts, counts = np.unique(cells[order], return_index=True, return_counts=True)
+        units = np.trunc(vectors[order] / SUM_UNIT + np.copysign(0.5, vectors[order])).astype(np.int64)
+        out += zip([shard] * len(used), used.tolist(), counts.tolist(), np.add.reduceat(units, starts).tolist())
+    return pa.Table.from_arrays([pa.array(column, kind.type) for column, kind in zip(zip(*out) if out else [[]] * 4, schema)],
+                                schema=schema)
+
+
+def _means(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Mean of the vectors nearest to each centroid of their shard (shard, cell, centroid).
+
+    Vectors are summed where they are compared, so only sums are shuffled after that.
+    """
+    c = centroids.select(F.col("shard").alias("_key"), F.col("cell").alias("_cid"), F.col("centroid").alias("_cvec"))
+    # A shard has about as many centroids as the root of its vectors.
+    parts = knn.cogrouped_blocks(knn.vectors_as_queries(vectors, "shard"), c, whole_candidates=True).applyInArrow(
+        _cell_sums, "shard string, cell int, n bigint, sums array<bigint>")
+    # One row for each block of the shard's vectors.
+    whole = parts.groupBy("shard", "cell").agg(F.sum("n").alias("n"), F.collect_list("sums").alias("parts"))
+    total = F.reduce(F.slice("parts", 2, F.size("parts")), F.col("parts")[0],
+                     lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    return whole.select("shard", "cell", "n", total.alias("total")).select(
+        "shard", "cell", F.transform("total", lambda x: x * SUM_UNIT / F.col("n")).alias("centroid"))
 
 
 def build_cells(vectors: DataFrame, rounds: int = DEFAULT_ROUNDS,
@@ -67,9 +89,7 @@ def build_cells(vectors: DataFrame, rounds: int = DEFAULT_ROUNDS,
         F.transform("embedding", lambda x: x.cast("double")).alias("centroid"))
     centroids = cut_lineage(centroids)
     for _ in range(rounds):
-        assigned = _nearest_cells(v, centroids).select("shard", "id", "cell").join(
-            v.select("id", "embedding"), "id")
-        centroids = cut_lineage(_means(assigned))
+        centroids = cut_lineage(_means(v, centroids))
     final = cut_lineage(_nearest_cells(v, centroids).select("shard", "id", "cell"))
     used = final.select("shard", "cell").distinct()
     renumber = used.withColumn(
